@@ -30,9 +30,14 @@ def format_line(cols, sep: str) -> Column:
     return F.concat_ws(sep, *parts)
 
 
+def strip_space(c) -> Column:
+    """Remove leading and trailing white space (any Unicode white space, not only blanks)."""
+    return F.regexp_replace(_col(c), r"(?U)^\s+|\s+$", "")
+
+
 def name_key(c) -> Column:
     """Matching key for names and addresses: surrounding white space removed, lower-cased."""
-    return F.lower(F.trim(_col(c)))
+    return F.lower(strip_space(c))
 
 
 def type_key(c) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from rowsmith.functions.dates import (incident_hour, incident_instant, incident_month,
                                       lag_hours)
 from rowsmith.functions.geo import haversine_km
-from rowsmith.functions.text import type_key
+from rowsmith.functions.text import strip_space, type_key
 from rowsmith.operators.quantiles import approx_quantiles, exact_median
 from rowsmith.operators.relational import top_k, top_k_per_group
 from rowsmith.operators.sketches import approx_distinct_exact_when_small, heavy_hitters
@@ -102,7 +102,7 @@ def approx_report_lag_quantiles(current: DataFrame) -> DataFrame:
 
 
 def location_desc_normalized_counts(current: DataFrame) -> DataFrame:
-    key = F.coalesce(F.upper(F.regexp_replace("location_desc", r"(?U)^\s+|\s+$", "")), F.lit(""))
+    key = F.coalesce(F.upper(strip_space("location_desc")), F.lit(""))
     return (current.groupBy(key.alias("location_key"))
             .agg(F.count(F.lit(1)).alias("n_incidents"),
                  (F.count_distinct("location_desc")

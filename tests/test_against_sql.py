@@ -2,7 +2,9 @@
 
 import pytest
 
+from rowsmith.queries import feeds as qf
 from rowsmith.queries import incidents as qi
+from rowsmith.queries import quotes as qq
 from rowsmith.queries import retail as qr
 from tests.compare import assert_same_rows, duck, rows_of_duck, rows_of_spark
 
@@ -61,3 +63,28 @@ def test_query_matches_sql(spark, tables_dir, odd_dir, query, sql, ordered, whic
     got = rows_of_spark(query(spark, folder))
     want = rows_of_duck(duck(folder), sql)
     assert_same_rows(got, want, ordered)
+
+
+QUOTE_CASES = [
+    (qq.ticker_csv_to_parquet, qq.TICKER_CSV_TO_PARQUET_SQL),
+    (qq.ticker_parquet_readback, qq.TICKER_CSV_TO_PARQUET_SQL),
+    (qq.ticker_quarantine, qq.TICKER_QUARANTINE_SQL),
+    (qq.ticker_clean_quotes, qq.TICKER_CLEAN_QUOTES_SQL),
+    (qq.ticker_daily_returns, qq.TICKER_DAILY_RETURNS_SQL),
+    (qq.ticker_moving_average_20, qq.TICKER_MOVING_AVERAGE_20_SQL),
+    (qq.ticker_monthly_ohlc, qq.TICKER_MONTHLY_OHLC_SQL),
+    (qq.ticker_top_volume_by_year, qq.TICKER_TOP_VOLUME_BY_YEAR_SQL),
+    (qq.ticker_price_anomalies, qq.TICKER_PRICE_ANOMALIES_SQL),
+    (qq.ticker_yearly_volatility, qq.TICKER_YEARLY_VOLATILITY_SQL),
+    (qq.ticker_52_week_high, qq.TICKER_52_WEEK_HIGH_SQL),
+    (qf.crime_feed_ingest, qf.CRIME_FEED_INGEST_SQL),
+    (qf.crime_feed_quarantine, qf.CRIME_FEED_QUARANTINE_SQL),
+    (qf.crime_feed_upsert, qf.CRIME_FEED_UPSERT_SQL),
+]
+
+
+@pytest.mark.parametrize("query,sql", QUOTE_CASES, ids=[c[0].__name__ for c in QUOTE_CASES])
+@pytest.mark.parametrize("which", ["tables", "odd"])
+def test_quote_query_matches_sql(spark, tables_dir, odd_dir, query, sql, which):
+    folder = tables_dir if which == "tables" else odd_dir
+    assert_same_rows(rows_of_spark(query(spark, folder)), rows_of_duck(duck(folder), sql))
