@@ -82,21 +82,22 @@ def field_completeness(df: DataFrame) -> DataFrame:
             .select("column_name", "n_rows", "n_null", "n_empty", "n_distinct"))
 
 
-def _with_lag(current: DataFrame) -> DataFrame:
+def lag_records(current: DataFrame) -> DataFrame:
+    """(crime_type, lag_hours) of records whose incident date parses."""
     return (current.where(incident_instant("crime_date").isNotNull())
             .select(type_key("crime_type").alias("crime_type"),
                     lag_hours("crime_date", "updated_on").alias("lag_hours")))
 
 
 def report_lag_by_type(current: DataFrame) -> DataFrame:
-    return (_with_lag(current).groupBy("crime_type")
+    return (lag_records(current).groupBy("crime_type")
             .agg(F.count(F.lit(1)).alias("n_records"),
                  exact_median("lag_hours").cast("double").alias("median_lag_hours"),
                  F.max("lag_hours").alias("max_lag_hours")))
 
 
 def approx_report_lag_quantiles(current: DataFrame) -> DataFrame:
-    return (_with_lag(current).groupBy("crime_type")
+    return (lag_records(current).groupBy("crime_type")
             .agg(F.count(F.lit(1)).alias("n_records"),
                  *approx_quantiles("lag_hours", [0.5, 0.9, 0.99], ["p50", "p90", "p99"])))
 

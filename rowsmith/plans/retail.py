@@ -328,3 +328,28 @@ def validate_order_items(items: DataFrame, orders: DataFrame, products: DataFram
     ])
     return checked.select("order_item_id", "n_rows", "n_versions", reason.alias("reason"),
                           *cols[1:])
+
+
+# Approximate reports
+
+def approx_distinct_customers_per_month(orders: DataFrame) -> DataFrame:
+    """Distinct ordering customers per month by HyperLogLog++, exact for small months."""
+    from rowsmith.operators.sketches import approx_distinct_exact_when_small
+    o = (orders.where(F.col("order_date").isNotNull() & F.col("order_customer_id").isNotNull())
+         .select(month_key("order_date").alias("order_month"), "order_customer_id"))
+    return approx_distinct_exact_when_small(o, ["order_month"], "order_customer_id", "approx_customers")
+
+
+def approx_order_value_quantiles(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Approximate quartiles and 99th percentile of order totals per month of first order date."""
+    from rowsmith.operators.quantiles import approx_quantiles
+    totals = order_totals(orders, items).where(F.col("order_total").isNotNull())
+    first_day = (orders.where(F.col("order_date").isNotNull())
+                 .groupBy("order_id").agg(F.min("order_date").alias("first_date")))
+    dated = totals.join(first_day, "order_id").select(
+        month_key("first_date").alias("order_month"), "order_total")
+    qs = approx_quantiles("order_total", [0.25, 0.5, 0.75, 0.99], ["p25", "p50", "p75", "p99"])
+    return (dated.groupBy("order_month")
+            .agg(F.count(F.lit(1)).alias("n_orders"), *qs)
+            .select("order_month", "n_orders", *[F.col(c).cast(MONEY).alias(c)
+                                                 for c in ["p25", "p50", "p75", "p99"]]))

@@ -265,3 +265,8 @@ SELECT a.crime_type, a.crime_month, a.crime_count, CAST(SUM(b.crime_count) AS BI
 FROM i a JOIN i b ON b.crime_type = a.crime_type AND b.mi BETWEEN a.mi - 11 AND a.mi
 GROUP BY 1, 2, 3
 """
+
+ARRESTS_PER_DISTRICT_SQL = f"""
+SELECT district, COUNT(*) AS n_records, COUNT(*) FILTER (WHERE arrest) AS n_arrests
+FROM ({CURRENT_RECORDS_SQL}) GROUP BY 1
+"""

@@ -175,3 +175,9 @@ FROM ({TICKER_CLEAN_QUOTES_SQL})
 WINDOW w AS (PARTITION BY stockticker ORDER BY trade_date RANGE BETWEEN INTERVAL 364 DAYS PRECEDING AND CURRENT ROW),
        e AS (PARTITION BY stockticker ORDER BY trade_date RANGE BETWEEN INTERVAL 364 DAYS PRECEDING AND INTERVAL 1 DAY PRECEDING)
 """
+
+TICKER_LATEST_CLOSE_SQL = f"""
+SELECT stockticker, trade_date AS last_trade_date, closeprice AS last_close FROM (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY stockticker ORDER BY trade_date DESC) AS rn
+  FROM ({TICKER_CLEAN_QUOTES_SQL})) WHERE rn = 1
+"""

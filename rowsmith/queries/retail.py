@@ -338,3 +338,15 @@ SELECT order_item_id, CAST(n_rows AS BIGINT) AS n_rows, n_versions,
   END AS reason
 FROM per
 """
+
+
+def approx_distinct_customers_per_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return retail.approx_distinct_customers_per_month(_t(spark, tables_dir, "retail_orders"))
+
+
+def approx_order_value_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return retail.approx_order_value_quantiles(_t(spark, tables_dir, "retail_orders"),
+                                               _t(spark, tables_dir, "order_items"))
+
+
+ORDER_STATUS_COUNTS_SQL = "SELECT order_status, COUNT(*) AS n_rows FROM retail_orders GROUP BY 1"

@@ -34,7 +34,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     cluster must be shared storage visible to every executor. It is read from the session;
     callers that run without one must set it first.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
