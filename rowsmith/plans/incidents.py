@@ -239,3 +239,8 @@ def sample_by_type(current: DataFrame, fraction: float = 0.01, seed: int = 42) -
     u = (F.xxhash64(F.lit(seed), F.col("id")).bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF))
          .cast("double") / F.lit(float(2 ** 63)))
     return current.where(u < fraction)
+
+
+def json_export(current: DataFrame) -> DataFrame:
+    """Each record as a one-line JSON object of its non-null columns (types kept, Unicode as is)."""
+    return current.select("id", F.to_json(F.struct(*CRIME_COLUMNS)).alias("json"))

@@ -270,3 +270,17 @@ ARRESTS_PER_DISTRICT_SQL = f"""
 SELECT district, COUNT(*) AS n_records, COUNT(*) FILTER (WHERE arrest) AS n_arrests
 FROM ({CURRENT_RECORDS_SQL}) GROUP BY 1
 """
+
+
+def crime_json_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return incidents.json_export(_current(spark, tables_dir))
+
+
+def crime_parquet_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the current records partitioned by year to scratch space and read them back."""
+    from rowsmith.jobs import crime_parquet_by_year as write
+    from rowsmith.schemas import CRIMES, CRIME_COLUMNS
+    from rowsmith.session import scratch_path
+    target = scratch_path(spark, "crimes-by-year")
+    write(spark, tables_dir, target)
+    return spark.read.schema(CRIMES).parquet(target).select(*CRIME_COLUMNS)
