@@ -7,7 +7,7 @@ projection that codegen pipelines with the scan.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # One field followed by its comma: a quoted field (possessive, so long fields do not
@@ -41,6 +41,16 @@ def csv_fields(c) -> Column:
     return F.transform(quoted_fields(c), unquote)
 
 
+def with_fields(df: DataFrame, fields: Column, name: str = "_f") -> DataFrame:
+    """Add the field array of each line as column ``name``, computed once per line.
+
+    The array comes out of a one-element ``explode``, so it is a generated column: filters
+    on values derived from it (a parse status, a typed field) run after the split instead of
+    being pushed below it with the whole split re-evaluated inside every predicate.
+    """
+    return df.select("*", F.explode(F.array(fields)).alias(name))
+
+
 def plain_fields(c) -> Column:
     """Array of fields of a line split on every comma; quotes mean nothing."""
     return F.split(_col(c), ",", -1)

@@ -66,15 +66,13 @@ def lag_hours(start, end) -> Column:
 MONTH_ABBREVIATIONS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun",
                        "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
 
-_QUOTE_DATE = r"^([0-9]{2})-(" + "|".join(MONTH_ABBREVIATIONS) + r")-([0-9]{4})$"
+_QUOTE_DATE = r"^[0-9]{2}-(" + "|".join(MONTH_ABBREVIATIONS) + r")-[0-9]{4}$"
 
 
 def quote_date(c) -> Column:
-    """Parse ``dd-MMM-yyyy`` (e.g. ``02-Jan-2019``) to a date; null when it does not parse."""
+    """Parse ``dd-MMM-yyyy`` (e.g. ``02-Jan-2019``) to a date; null when it does not parse.
+
+    The pattern check enforces the month spelling exactly; the parse rejects impossible days.
+    """
     c = _col(c)
-    day = F.regexp_extract(c, _QUOTE_DATE, 1)
-    mon = F.regexp_extract(c, _QUOTE_DATE, 2)
-    year = F.regexp_extract(c, _QUOTE_DATE, 3)
-    month_number = F.array_position(F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS]), mon)
-    iso = F.concat_ws("-", year, F.lpad(month_number.cast("string"), 2, "0"), day)
-    return F.when(F.length(mon) > 0, F.try_to_date(iso, "yyyy-MM-dd"))
+    return F.when(c.rlike(_QUOTE_DATE), F.try_to_date(c, "dd-MMM-yyyy"))

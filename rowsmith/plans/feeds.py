@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rowsmith.functions.csvline import csv_fields, parse_boolean, parse_double, parse_int, parse_long
+from rowsmith.functions.csvline import (csv_fields, parse_boolean, parse_double, parse_int, parse_long,
+                                        with_fields)
 from rowsmith.functions.dates import incident_instant
 from rowsmith.operators.validation import first_failing_rule
 from rowsmith.operators.versions import latest_per_key
@@ -40,7 +41,7 @@ def parse_feed_lines(lines: DataFrame) -> DataFrame:
     value = F.regexp_replace("value", "\r$", "")
     kept = (lines.select("file_name", "line_number", value.alias("value"))
             .where((F.col("value") != "") & (F.col("value") != F.lit(CRIME_HEADER))))
-    split = kept.select("file_name", "line_number", "value", csv_fields("value").alias("_f"))
+    split = with_fields(kept, csv_fields("value"))
     raw = [F.get(F.col("_f"), i) for i in range(len(CRIMES.fields))]
     typed, bad = [], F.lit(False)
     for f, r in zip(CRIMES.fields, raw):

@@ -58,28 +58,29 @@ def crime_count_all(crimes: DataFrame) -> DataFrame:
 def field_completeness(df: DataFrame) -> DataFrame:
     """Nulls, exact empty strings and distinct values of every column, in one pass.
 
-    The table is unpivoted to (column, value) and first reduced to distinct pairs with
-    counts; that partial aggregate is what crosses the shuffle, so low-cardinality columns
-    cost almost nothing however many rows there are.
+    The table is unpivoted to (column position, value as text) and first reduced to distinct
+    pairs with counts; that partial aggregate is what crosses the shuffle, so low-cardinality
+    columns cost almost nothing however many rows there are. Column names and types are
+    attached from the schema afterwards, by position.
     """
-    string_cols = {f.name for f in df.schema.fields if f.dataType.simpleString() == "string"}
+    names = df.columns
+    string_pos = [i for i, f in enumerate(df.schema.fields) if f.dataType.simpleString() == "string"]
     cells = F.explode(F.array(*[
-        F.struct(F.lit(i).alias("pos"), F.lit(c).alias("column_name"),
-                 F.col(c).cast("string").alias("value"),
-                 F.lit(c in string_cols).alias("is_string"))
-        for i, c in enumerate(df.columns)])).alias("cell")
+        F.struct(F.lit(i).alias("pos"), F.col(c).cast("string").alias("value"))
+        for i, c in enumerate(names)])).alias("cell")
     pairs = (df.select(cells).select("cell.*")
-             .groupBy("pos", "column_name", "value", "is_string")
-             .agg(F.count(F.lit(1)).alias("n")))
-    return (pairs.groupBy("pos", "column_name")
-            .agg(F.sum("n").cast("bigint").alias("n_rows"),
-                 F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0))
-                 .cast("bigint").alias("n_null"),
-                 F.coalesce(F.sum(F.when(F.col("is_string") & (F.col("value") == ""), F.col("n"))),
-                            F.lit(0)).cast("bigint").alias("n_empty"),
-                 F.count("value").alias("n_distinct"))
-            .orderBy("pos")
-            .select("column_name", "n_rows", "n_null", "n_empty", "n_distinct"))
+             .groupBy("pos", "value").agg(F.count(F.lit(1)).alias("n")))
+    is_empty_string = F.col("pos").isin(string_pos) & (F.col("value") == "")
+    per_column = (pairs.groupBy("pos")
+                  .agg(F.sum("n").cast("bigint").alias("n_rows"),
+                       F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0))
+                       .cast("bigint").alias("n_null"),
+                       F.coalesce(F.sum(F.when(is_empty_string, F.col("n"))), F.lit(0))
+                       .cast("bigint").alias("n_empty"),
+                       F.count("value").alias("n_distinct")))
+    name_of = F.element_at(F.array(*[F.lit(c) for c in names]), F.col("pos") + 1)
+    return (per_column.orderBy("pos")
+            .select(name_of.alias("column_name"), "n_rows", "n_null", "n_empty", "n_distinct"))
 
 
 def lag_records(current: DataFrame) -> DataFrame:

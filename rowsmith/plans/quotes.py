@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rowsmith.functions.csvline import parse_double, parse_long, plain_fields
+from rowsmith.functions.csvline import parse_double, parse_long, plain_fields, with_fields
 from rowsmith.functions.dates import quote_date
 from rowsmith.operators.relational import top_k_per_group
 from rowsmith.operators.validation import first_failing_rule
@@ -20,21 +20,13 @@ _PRICE_COLUMNS = ["openprice", "highprice", "lowprice", "closeprice"]
 
 
 def _typed_fields(lines: DataFrame) -> DataFrame:
+    split = with_fields(lines.select("file_name", "line_number", "value"), plain_fields("value"))
     f = F.col("_f")
-    return lines.select(
-        "file_name", "line_number", "value",
-        F.size(plain_fields("value")).alias("_n"),
-        plain_fields("value").alias("_f"),
-    ).select(
-        "file_name", "line_number", "value", "_n",
+    return split.select(
+        "file_name", "line_number", "value", F.size(f).alias("_n"),
         F.get(f, 0).alias("stockticker"), F.get(f, 1).alias("transactiondate"),
-        *[F.get(f, i + 2).alias(f"_{c}") for i, c in enumerate(_PRICE_COLUMNS)],
-        F.get(f, 6).alias("_volume"),
-    ).select(
-        "file_name", "line_number", "value", "_n", "stockticker", "transactiondate",
-        *[parse_double(F.col(f"_{c}")).alias(c) for c in _PRICE_COLUMNS],
-        parse_long("_volume").alias("volume"),
-        *[F.col(f"_{c}") for c in _PRICE_COLUMNS], F.col("_volume"),
+        *[parse_double(F.get(f, i + 2)).alias(c) for i, c in enumerate(_PRICE_COLUMNS)],
+        parse_long(F.get(f, 6)).alias("volume"),
     )
 
 
@@ -81,9 +73,10 @@ def clean_quotes(lines: DataFrame) -> DataFrame:
     A ticker's series has at most one row per calendar day, which bounds every per-ticker
     window computed from it.
     """
-    good = (quotes_checked(lines).where(F.col("reason").isNull())
+    typed = _typed_fields(lines)
+    good = (typed.withColumn("reason", _malformed(typed))
             .withColumn("trade_date", quote_date("transactiondate"))
-            .where(F.col("trade_date").isNotNull()))
+            .where(F.col("reason").isNull() & F.col("trade_date").isNotNull()))
     cols = ["stockticker", "trade_date", "openprice", "highprice", "lowprice", "closeprice", "volume"]
     return latest_per_key(good, ["stockticker", "trade_date"],
                           [F.col("file_name"), F.col("line_number")],
