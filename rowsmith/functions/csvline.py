@@ -85,3 +85,19 @@ def parse_boolean(c) -> Column:
     """``true`` / ``false`` exactly; null for anything else."""
     c = _col(c)
     return F.when(c == "true", F.lit(True)).when(c == "false", F.lit(False))
+
+
+def parse_as(c, data_type) -> Column:
+    """Parse text to ``data_type`` with the rules above; strings pass through unchanged."""
+    kind = data_type.simpleString()
+    if kind == "bigint":
+        return parse_long(c)
+    if kind == "int":
+        return parse_int(c)
+    if kind == "double":
+        return parse_double(c)
+    if kind == "boolean":
+        return parse_boolean(c)
+    if kind == "string":
+        return _col(c)
+    return _col(c).try_cast(data_type)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rowsmith.functions.csvline import csv_fields, plain_fields
+from rowsmith.functions.csvline import csv_fields, parse_as, plain_fields, with_fields
 from rowsmith.plans.sql_jobs import sql_over_views  # re-exported as a source of results
 
 __all__ = ["scan_text", "scan_delimited", "scan_drop_header", "scan_quoted_csv",
@@ -35,22 +35,29 @@ def scan_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: st
 
 
 def scan_quoted_csv(spark: SparkSession, path: str, schema: T.StructType, header: bool = True,
-                    strict: bool = True) -> DataFrame:
-    """CSV whose fields may be double-quoted, with a doubled quote standing for one quote."""
+                    strict: bool = True, null_value: str | None = None) -> DataFrame:
+    """CSV whose fields may be double-quoted, with a doubled quote standing for one quote.
+
+    By default an empty field is null; pass the writer's ``null_value`` token (e.g. ``\\N``)
+    to keep empty strings and nulls apart.
+    """
+    options = {"nullValue": null_value} if null_value is not None else {}
     return spark.read.csv(path, schema=schema, header=header, quote='"', escape='"',
-                          multiLine=False, mode="FAILFAST" if strict else "PERMISSIVE")
+                          multiLine=False, mode="FAILFAST" if strict else "PERMISSIVE", **options)
 
 
 def lines_to_table(lines: DataFrame, schema: T.StructType, quoted: bool = True,
                    value_col: str = "value", keep: tuple[str, ...] = ()) -> DataFrame:
-    """Split each line into fields and cast them to ``schema`` by position.
+    """Split each line into fields and type them by position under ``schema``.
 
-    Empty fields are null; casts are lenient (a value that does not fit its type is null).
+    Empty fields are null and parsing is lenient: a value that is not a plain number of its
+    type, or not exactly ``true``/``false`` for a boolean, becomes null. Missing trailing
+    fields are null and extra fields are ignored.
     """
     fields = csv_fields(value_col) if quoted else plain_fields(value_col)
-    arr = lines.select(*keep, fields.alias("_f"))
+    arr = with_fields(lines.select(*keep, value_col), fields)
     return arr.select(*keep, *[
-        F.get(F.col("_f"), i).try_cast(f.dataType).alias(f.name)
+        parse_as(F.get(F.col("_f"), i), f.dataType).alias(f.name)
         for i, f in enumerate(schema.fields)])
 
 
@@ -59,10 +66,10 @@ def scan_drop_header(spark: SparkSession, path: str, schema: T.StructType,
     """Quoted CSV files in which every line equal to ``header_line`` is dropped, wherever it is.
 
     Unlike ``header=True`` this also drops a header repeated mid-file and keeps the first
-    row of a part file that has no header.
+    row of a part file that has no header. Blank lines carry no record and are skipped.
     """
     lines = scan_text(spark, path)
-    lines = lines.where(F.col("value") != F.lit(header_line))
+    lines = lines.where((F.col("value") != F.lit(header_line)) & (F.col("value") != ""))
     return lines_to_table(lines, schema)
 
 
