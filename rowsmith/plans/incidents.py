@@ -13,7 +13,7 @@ from rowsmith.functions.dates import (incident_hour, incident_instant, incident_
                                       lag_hours)
 from rowsmith.functions.geo import haversine_km
 from rowsmith.functions.text import strip_space, type_key
-from rowsmith.operators.quantiles import approx_quantiles, exact_median
+from rowsmith.operators.quantiles import approx_quantiles, exact_median_by_group
 from rowsmith.operators.relational import top_k, top_k_per_group
 from rowsmith.operators.sketches import approx_distinct_exact_when_small, heavy_hitters
 from rowsmith.operators.versions import latest_per_key
@@ -91,10 +91,17 @@ def lag_records(current: DataFrame) -> DataFrame:
 
 
 def report_lag_by_type(current: DataFrame) -> DataFrame:
-    return (lag_records(current).groupBy("crime_type")
-            .agg(F.count(F.lit(1)).alias("n_records"),
-                 exact_median("lag_hours").cast("double").alias("median_lag_hours"),
-                 F.max("lag_hours").alias("max_lag_hours")))
+    """Records, exact median and maximum reporting lag per type.
+
+    The median comes from :func:`exact_median_by_group`, which never gathers a whole type in
+    one task, so one type holding most of the records costs no more than the others.
+    """
+    lags = lag_records(current)
+    counts = lags.groupBy("crime_type").agg(F.count(F.lit(1)).alias("n_records"),
+                                            F.max("lag_hours").alias("max_lag_hours"))
+    medians = exact_median_by_group(lags, ["crime_type"], "lag_hours", "median_lag_hours")
+    return counts.join(medians, "crime_type").select(
+        "crime_type", "n_records", "median_lag_hours", "max_lag_hours")
 
 
 def approx_report_lag_quantiles(current: DataFrame) -> DataFrame:

@@ -121,3 +121,21 @@ def test_ewma_matches_recurrence(spark, tables_dir):
     merged = want.merge(got, on=["stockticker", "trade_date"], how="outer", suffixes=("_w", "_g"))
     assert len(merged) == len(want) == len(got)
     assert ((merged["ewma_w"] - merged["ewma_g"]).abs() <= 1e-9 * merged["ewma_w"].abs().clip(lower=1)).all()
+
+
+def test_exact_median_by_group_brute_force(spark):
+    import random
+    from rowsmith.operators.quantiles import exact_median_by_group
+    rng = random.Random(7)
+    # Made-up values: a hot group with many rows and repeats, small groups, nulls.
+    rows = [("hot", float(rng.randint(0, 500))) for _ in range(20000)]
+    rows += [("one", 3.0), ("two", 1.0), ("two", 4.0), ("nulls", None), ("nulls", 2.0)]
+    rows += [("even", float(x)) for x in (5, 1, 9, 7)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {r.g: r.median for r in exact_median_by_group(df, ["g"], "v", accuracy=1000).collect()}
+    import statistics
+    want = {}
+    for g in {g for g, _ in rows}:
+        vals = [v for gg, v in rows if gg == g and v is not None]
+        want[g] = statistics.median(vals)
+    assert got == want
