@@ -8,6 +8,8 @@ than landing in one task. Pairs are then counted with map-side combining.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,9 +32,32 @@ def _pair_counts(b: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n_orders")))
 
 
+def _pair_count_floor(b: DataFrame, single: DataFrame, k: int) -> int:
+    """A count that the k-th most frequent pair is known to reach (1 if unknown).
+
+    Pairs are counted exactly among the few most frequent products only; if k of them
+    exist, the k-th best count among them is a lower bound for the true k-th best count.
+    """
+    m = int(math.ceil((1 + math.sqrt(1 + 8 * k)) / 2)) * 2
+    leaders = single.orderBy(F.desc("n_x"), F.asc("product")).limit(m).select("product")
+    probe = _pair_counts(b.join(F.broadcast(leaders), "product", "left_semi"))
+    kth = probe.orderBy(F.desc("n_orders")).limit(k).agg(
+        F.count(F.lit(1)).alias("n"), F.min("n_orders").alias("floor")).first()
+    return int(kth["floor"]) if kth["n"] == k else 1
+
+
 def frequent_pairs(items: DataFrame, k: int = 100) -> DataFrame:
-    """The k product pairs found together in most baskets, ties by (product_a, product_b)."""
-    counts = _pair_counts(baskets(items))
+    """The k product pairs found together in most baskets, ties by (product_a, product_b).
+
+    A pair can be bought together at most as often as its rarer product is bought, so once
+    some k pairs are known to reach a count c, products bought fewer than c times cannot be
+    in the answer and are dropped before the basket self-join. The result is exact.
+    """
+    b = baskets(items)
+    single = b.groupBy("product").agg(F.count(F.lit(1)).alias("n_x"))
+    floor = _pair_count_floor(b, single, k)
+    candidates = single.where(F.col("n_x") >= floor).select("product")
+    counts = _pair_counts(b.join(candidates, "product", "left_semi"))
     order = [F.desc("n_orders"), F.asc("product_a"), F.asc("product_b")]
     top = top_k(counts, order, k)
     return (top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))

@@ -116,3 +116,36 @@ def test_kmeans_centres_cover_all_points(spark, tables_dir):
     n_points = current_records(read_table(spark, tables_dir, "crimes")).where(
         F.col("latitude").isNotNull() & F.col("longitude").isNotNull()).count()
     assert sum(r.n_incidents for r in centres) == n_points
+
+
+def test_frequent_pairs_pruning_is_exact(spark):
+    import itertools
+    import random
+    from collections import Counter
+
+    from rowsmith.plans import baskets as bk
+    rng = random.Random(3)
+    # Made-up order items: skewed product popularity, repeated lines, and one very large basket.
+    rows = []
+    item_id = 0
+    for order in range(1, 400):
+        for _ in range(rng.randint(1, 6)):
+            item_id += 1
+            product = int(rng.paretovariate(1.2)) % 60
+            rows.append((item_id, order, product))
+            if rng.random() < 0.1:
+                rows.append((item_id, order, product))
+    for product in range(60):
+        item_id += 1
+        rows.append((item_id, 999, product))
+    items = spark.createDataFrame(rows, "order_item_id bigint, order_item_order_id bigint, "
+                                        "order_item_product_id bigint")
+    baskets = {}
+    for _, order, product in rows:
+        baskets.setdefault(order, set()).add(product)
+    pair_counts = Counter(p for b in baskets.values() for p in itertools.combinations(sorted(b), 2))
+    for k in (1, 5, 40):
+        want = sorted(pair_counts.items(), key=lambda x: (-x[1], x[0]))[:k]
+        want = [(i + 1, a, b, n) for i, ((a, b), n) in enumerate(want)]
+        got = [tuple(r) for r in bk.frequent_pairs(items, k).orderBy("rank").collect()]
+        assert got == want
