@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -26,13 +26,14 @@ def exact_median_by_group(df: DataFrame, group_cols: Sequence[str], value: str,
     1. One aggregation gives each group's size and a bracket [lo, hi] from quantile
        sketches at 0.5 -/+ 2/accuracy; the sketches' rank error (1/accuracy) guarantees the
        middle ranks fall inside it.
-    2. A second pass counts each group's values below ``lo`` and keeps only the values in
-       the bracket, about 4/accuracy of the group, however large the group is.
-    3. Within that slice the middle value(s) are picked by rank; for an even count the
-       two middle values are averaged.
-
-    Groups whose bracket check fails (which the sketch bound rules out) come back with a
-    null median rather than a wrong one. Null values are ignored, like ``median``.
+    2. A second aggregation counts each group's values below ``lo`` and collects only the
+       values inside the bracket, about 4/accuracy of the group however large it is.
+    3. The middle value(s) are read off that sorted slice by rank; for an even count the two
+       middle values are averaged.
+
+    Both aggregations combine map-side. A group whose middle ranks were not in its slice
+    (which the sketch bound rules out) gets a null median rather than a wrong one. Null
+    values are ignored, like ``median``.
     """
     keys = list(group_cols)
     v = df.select(*keys, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
@@ -41,19 +42,18 @@ def exact_median_by_group(df: DataFrame, group_cols: Sequence[str], value: str,
         F.count(F.lit(1)).alias("_n"),
         F.percentile_approx("_v", [max(0.0, 0.5 - delta), min(1.0, 0.5 + delta)], accuracy).alias("_b"))
     stats = stats.select(*keys, "_n", F.col("_b")[0].alias("_lo"), F.col("_b")[1].alias("_hi"))
-    tagged = v.join(stats, keys)
-    below = tagged.groupBy(*keys).agg(F.count(F.when(F.col("_v") < F.col("_lo"), 1)).alias("_below"))
-    window_rows = tagged.where((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
-    ranked = window_rows.join(below, keys).withColumn(
-        "_rank", F.col("_below") + F.row_number().over(Window.partitionBy(*keys).orderBy("_v")))
-    k1 = F.floor((F.col("_n") + 1) / 2)
-    k2 = F.floor(F.col("_n") / 2) + 1
-    picked = (ranked.where((F.col("_rank") == k1) | (F.col("_rank") == k2))
-              .groupBy(*keys).agg(F.avg("_v").alias(name), F.count(F.lit(1)).alias("_found"),
-                                  F.first("_n").alias("_n")))
-    expected = F.when(F.col("_n") % 2 == 0, 2).otherwise(1)
-    checked = picked.select(*keys, F.when(F.col("_found") == expected, F.col(name)).alias(name))
-    return stats.select(*keys).join(checked, keys, "left")
+    inside = (F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi"))
+    sliced = (v.join(stats, keys)
+              .groupBy(*keys)
+              .agg(F.first("_n").alias("_n"),
+                   F.count(F.when(F.col("_v") < F.col("_lo"), 1)).alias("_below"),
+                   F.sort_array(F.collect_list(F.when(inside, F.col("_v")))).alias("_slice")))
+    k1 = F.floor((F.col("_n") + 1) / 2) - F.col("_below")
+    k2 = F.floor(F.col("_n") / 2) + 1 - F.col("_below")
+    size = F.size("_slice")
+    found = (k1 >= 1) & (k2 <= size)
+    median = (F.element_at("_slice", k1.cast("int")) + F.element_at("_slice", k2.cast("int"))) / 2
+    return sliced.select(*keys, F.when(found, median).alias(name))
 
 
 def exact_median(value: str) -> Column:
