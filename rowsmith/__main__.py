@@ -26,7 +26,7 @@ SIMPLE_JOBS = {
     "ticker_csv_to_parquet": lambda s, a: jobs.ticker_csv_to_parquet(
         s, read_table(s, a.tables, "ticker_lines"), a.out, a.strict, a.overwrite),
     "crime_json_export": lambda s, a: jobs.crime_json_export(s, a.tables, a.out, a.overwrite),
-    "crime_parquet_by_year": lambda s, a: jobs.crime_parquet_by_year(s, a.tables, a.out),
+    "crime_parquet_by_year": lambda s, a: jobs.crime_parquet_by_year(s, a.tables, a.out, a.overwrite),
     "crime_feed_ingest": lambda s, a: jobs.crime_feed_ingest(
         s, read_table(s, a.tables, "crime_feed_lines"), a.out, a.quarantine, a.overwrite),
     "crime_feed_upsert": lambda s, a: jobs.crime_feed_upsert(

@@ -135,13 +135,16 @@ def crime_json_export(spark: SparkSession, tables_dir: str, out: str, overwrite:
                       overwrite=overwrite)
 
 
-def crime_parquet_by_year(spark: SparkSession, tables_dir: str, out: str) -> None:
-    """Current records as Parquet partitioned by year; a rerun replaces the dataset."""
+def crime_parquet_by_year(spark: SparkSession, tables_dir: str, out: str, overwrite: bool = False) -> None:
+    """Current records as Parquet partitioned by year, one folder per year value.
+
+    With ``overwrite`` a rerun replaces the whole dataset rather than appending to it.
+    """
     current = incidents.current_records(_t(spark, tables_dir, "crimes"))
     # Range-partition on (year, id): each task writes to one or two year folders, and a year
     # holding a large share of the rows is spread over several tasks instead of one.
     arranged = current.repartitionByRange("year", "id").select(*CRIME_COLUMNS)
-    sinks.write_parquet(arranged, out, partition_by=["year"], overwrite=True)
+    sinks.write_parquet(arranged, out, partition_by=["year"], overwrite=overwrite)
 
 
 def retail_orders_validate(spark: SparkSession, tables_dir: str, valid_out: str, quarantine_out: str,

@@ -267,7 +267,7 @@ def category_price_stats(products: DataFrame, categories: DataFrame) -> DataFram
              .agg(F.count(F.lit(1)).alias("n_products"),
                   F.min("product_price").alias("min_price"),
                   F.max("product_price").alias("max_price"),
-                  F.avg("product_price").cast("double").alias("avg_price"),
+                  (F.sum("product_price").cast("double") / F.count("product_price")).alias("avg_price"),
                   F.count(F.when(F.col("product_price") == 0, F.lit(1))).alias("n_zero_price")))
     c = categories.select("category_id", "category_name")
     return (stats.join(F.broadcast(c), "category_id", "left")

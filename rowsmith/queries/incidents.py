@@ -170,8 +170,8 @@ CRIME_FIELD_COMPLETENESS_SQL = _completeness_sql()
 LAG_SQL = f"""
 WITH cur AS ({CURRENT_RECORDS_SQL})
 SELECT COALESCE(crime_type, '') AS crime_type,
-       epoch({INCIDENT_TS.format(c='updated_on')}) / 3600.0
-         - epoch({INCIDENT_TS.format(c='crime_date')}) / 3600.0 AS lag_hours
+       (epoch({INCIDENT_TS.format(c='updated_on')})
+         - epoch({INCIDENT_TS.format(c='crime_date')})) / 3600.0 AS lag_hours
 FROM cur WHERE {INCIDENT_TS.format(c='crime_date')} IS NOT NULL
 """
 
@@ -238,8 +238,9 @@ CRIMES_WITHIN_RADIUS_SQL = f"""
 SELECT id, crime_type, d AS distance_km FROM (
   SELECT id, crime_type,
          2 * 6371.0088 * asin(least(1.0, sqrt(
-           pow(sin(radians(40.25 - latitude) / 2), 2)
-           + cos(radians(latitude)) * cos(radians(40.25)) * pow(sin(radians(-90.12 - longitude) / 2), 2)))) AS d
+           pow(sin((radians(40.25) - radians(latitude)) / 2), 2)
+           + cos(radians(latitude)) * cos(radians(40.25))
+             * pow(sin((radians(-90.12) - radians(longitude)) / 2), 2)))) AS d
   FROM ({CURRENT_RECORDS_SQL}) WHERE latitude IS NOT NULL AND longitude IS NOT NULL)
 WHERE d <= 2.0
 """
@@ -277,10 +278,14 @@ def crime_json_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def crime_parquet_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the current records partitioned by year to scratch space and read them back."""
+    """Write the current records partitioned by year to scratch space, rerun, and read them back.
+
+    The second write replaces the dataset the first one made, as a scheduled rerun would.
+    """
     from rowsmith.jobs import crime_parquet_by_year as write
     from rowsmith.schemas import CRIMES, CRIME_COLUMNS
     from rowsmith.session import scratch_path
     target = scratch_path(spark, "crimes-by-year")
     write(spark, tables_dir, target)
+    write(spark, tables_dir, target, overwrite=True)
     return spark.read.schema(CRIMES).parquet(target).select(*CRIME_COLUMNS)

@@ -5,9 +5,10 @@ Stateful aggregations keep their state in the query's checkpoint, so a stopped o
 job resumes from its last committed batch without losing or double-counting rows.
 
 Keyed results are published with ``foreachBatch``: each micro-batch writes the rows whose
-aggregate changed into its own ``batch_id=<n>`` folder, overwriting that folder if the batch
-is replayed after a crash, which makes the sink idempotent. The current result is the newest
-row per key across batch folders (:func:`read_keyed_snapshot`).
+aggregate changed into its own ``batch_id=<n>`` folder. A batch replayed after a crash finds
+its folder already written and leaves it alone (the replay would produce the same rows), so
+the sink is idempotent and never deletes anything. The current result is the newest row per
+key across batch folders (:func:`read_keyed_snapshot`).
 """
 
 from __future__ import annotations
@@ -50,7 +51,7 @@ def start_keyed_updates(updates: DataFrame, out_dir: str, checkpoint_dir: str,
                         available_now: bool = True, name: str | None = None) -> StreamingQuery:
     """Run a streaming aggregation in update mode, publishing changed rows per batch."""
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
+        batch.write.mode("ignore").parquet(f"{out_dir}/batch_id={batch_id}")
     return _start(updates, sink, checkpoint_dir, "update", available_now, name)
 
 
@@ -102,9 +103,9 @@ def hourly_counts_with_watermark(crimes: DataFrame, lateness: str = "2 days") ->
 
 def start_appends(stream: DataFrame, out_dir: str, checkpoint_dir: str,
                   available_now: bool = True, name: str | None = None) -> StreamingQuery:
-    """Append-mode output (e.g. closed windows) written per batch, idempotently."""
+    """Append-mode output (e.g. closed windows) written once per batch; replays are skipped."""
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
+        batch.write.mode("ignore").parquet(f"{out_dir}/batch_id={batch_id}")
     return _start(stream, sink, checkpoint_dir, "append", available_now, name)
 
 
@@ -121,8 +122,8 @@ def start_feed_ingest(lines: DataFrame, good_dir: str, quarantine_dir: str, chec
     def sink(batch: DataFrame, batch_id: int) -> None:
         parsed = feeds.parse_feed_lines(batch).persist()
         try:
-            feeds.good_rows(parsed).write.mode("overwrite").parquet(f"{good_dir}/batch_id={batch_id}")
-            feeds.quarantine(parsed).write.mode("overwrite").parquet(f"{quarantine_dir}/batch_id={batch_id}")
+            feeds.good_rows(parsed).write.mode("ignore").parquet(f"{good_dir}/batch_id={batch_id}")
+            feeds.quarantine(parsed).write.mode("ignore").parquet(f"{quarantine_dir}/batch_id={batch_id}")
         finally:
             parsed.unpersist()
     return _start(lines, sink, checkpoint_dir, "append", available_now, name)

@@ -121,7 +121,9 @@ def test_quote_lines_made_up_cases(spark):
 def test_parquet_by_year_and_json_export(spark, tables_dir, tmp_path):
     out = str(tmp_path / "by_year")
     jobs.crime_parquet_by_year(spark, tables_dir, out)
-    jobs.crime_parquet_by_year(spark, tables_dir, out)
+    with pytest.raises(Exception):
+        jobs.crime_parquet_by_year(spark, tables_dir, out)
+    jobs.crime_parquet_by_year(spark, tables_dir, out, overwrite=True)
     back = qi.crime_parquet_by_year(spark, tables_dir)
     current = qi.crime_current_records(spark, tables_dir)
     assert back.count() == current.count()
