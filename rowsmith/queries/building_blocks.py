@@ -45,6 +45,7 @@ def sql_over_views(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def scan_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The incident table read through the Parquet reader."""
     return sources.scan_parquet(spark, table_path(tables_dir, "crimes"))
 
 
@@ -110,29 +111,35 @@ def sink_bounded_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Projections and filters
 
 def project_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer ids and names."""
     return rel.project_columns(_t(spark, tables_dir, "customers"),
                                ["customer_id", "customer_lname", "customer_fname"])
 
 
 def rename_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Incident id, type and location under new names."""
     crimes = _t(spark, tables_dir, "crimes").select("id", "crime_type", "location_desc")
     return rel.rename_columns(crimes, ["incident_id", "primary_type", "location_description"])
 
 
 def filter_in(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order rows whose status is exactly COMPLETE or CLOSED."""
     return rel.filter_in(_t(spark, tables_dir, "retail_orders"), "order_status", retail.EARNED_STATUSES)
 
 
 def filter_is_null(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Incidents without a ward."""
     return rel.filter_is_null(_t(spark, tables_dir, "crimes"), "ward").select("id", "ward", "community_area")
 
 
 def filter_like(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Incidents whose location description is LIKE 'RESIDENCE%'."""
     return rel.filter_like(_t(spark, tables_dir, "crimes"), "location_desc", "RESIDENCE%").select(
         "id", "location_desc")
 
 
 def filter_equals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Incidents whose location description equals RESIDENCE."""
     return rel.filter_equals(_t(spark, tables_dir, "crimes"), "location_desc", "RESIDENCE").select(
         "id", "crime_type")
 
@@ -140,6 +147,7 @@ def filter_equals(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Joins
 
 def join_inner(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order items with their order rows."""
     items = _t(spark, tables_dir, "order_items").select(
         F.col("order_item_order_id").alias("order_id"), "order_item_id", "order_item_product_id")
     orders = _t(spark, tables_dir, "retail_orders").select("order_id", "order_date", "order_status")
@@ -147,12 +155,14 @@ def join_inner(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def join_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order items with their product names."""
     items = _t(spark, tables_dir, "order_items").select(
         "order_item_id", F.col("order_item_product_id").alias("product_id"))
     return rel.join_lookup(items, _t(spark, tables_dir, "products"), "product_id", ["product_name"])
 
 
 def join_left_outer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every customer once per order, or once with a null order."""
     customers = _t(spark, tables_dir, "customers").select("customer_id", "customer_lname")
     orders = _t(spark, tables_dir, "retail_orders").select(
         F.col("order_customer_id").alias("customer_id"), "order_id")
@@ -160,6 +170,7 @@ def join_left_outer(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def join_anti(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers without any order."""
     customers = _t(spark, tables_dir, "customers").select("customer_id", "customer_lname", "customer_fname")
     orders = _t(spark, tables_dir, "retail_orders").select(F.col("order_customer_id").alias("customer_id"))
     return rel.join_anti(customers, orders, "customer_id")
@@ -168,6 +179,7 @@ def join_anti(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Aggregations
 
 def agg_sum(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Earned revenue per day and product id."""
     pairs = retail.earned_pairs(_t(spark, tables_dir, "retail_orders"), _t(spark, tables_dir, "order_items"))
     return rel.agg_sum(pairs, [F.to_date("order_date").alias("order_day"),
                                F.col("order_item_product_id").alias("product_id")],
@@ -175,15 +187,18 @@ def agg_sum(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def agg_count_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Incident rows per type."""
     crimes = _t(spark, tables_dir, "crimes")
     return rel.agg_count_rows(crimes, [text.type_key("crime_type").alias("crime_type")], "n_incidents")
 
 
 def agg_count_column(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Non-null arrest flags per district."""
     return rel.agg_count_column(_t(spark, tables_dir, "crimes"), ["district"], "arrest", "n_known_arrest")
 
 
 def agg_by_expression(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order rows per month key and status."""
     orders = _t(spark, tables_dir, "retail_orders")
     return rel.agg_by_expression(orders, [dates.month_key("order_date").alias("order_month"),
                                           F.col("order_status")],
@@ -191,27 +206,32 @@ def agg_by_expression(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def agg_count_all(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row count of the order items."""
     return rel.agg_count_all(_t(spark, tables_dir, "order_items"))
 
 
 # Sorts and limits
 
 def sort_ascending(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers sorted by last name, first name and id."""
     customers = _t(spark, tables_dir, "customers").select("customer_lname", "customer_fname", "customer_id")
     return rel.sort_ascending(customers, ["customer_lname", "customer_fname", "customer_id"])
 
 
 def sort_mixed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products by category ascending, then price descending."""
     products = _t(spark, tables_dir, "products").select("product_category_id", "product_price", "product_id")
     return rel.sort_mixed(products, [F.asc("product_category_id"), F.desc("product_price"), F.asc("product_id")])
 
 
 def top_k(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten most expensive products."""
     products = _t(spark, tables_dir, "products").select("product_id", "product_name", "product_price")
     return rel.top_k(products, [F.desc("product_price"), F.asc("product_id")], 10)
 
 
 def limit_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first ten (id, case number) pairs in id order."""
     crimes = _t(spark, tables_dir, "crimes").select("id", "case_number").distinct()
     return rel.limit_rows(crimes, 10, [F.asc("id"), F.asc("case_number")])
 
@@ -219,12 +239,14 @@ def limit_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Scalar expressions
 
 def split_field(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Date part and year-and-time part of incident dates."""
     crimes = _t(spark, tables_dir, "crimes")
     return crimes.select("id", text.split_field("crime_date", " ", 0).alias("date_text"),
                          text.split_field("crime_date", "/", 2).alias("year_and_time"))
 
 
 def cast_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Close price and volume of quote lines, cast leniently."""
     lines = _t(spark, tables_dir, "ticker_lines")
     f = plain_fields("value")
     return lines.select("file_name", "line_number", parse_double(F.get(f, 5)).alias("closeprice"),
@@ -232,27 +254,32 @@ def cast_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def substring(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Month digits of incident dates."""
     return _t(spark, tables_dir, "crimes").select("id", text.substring("crime_date", 1, 2).alias("month_text"))
 
 
 def concat_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer full names."""
     customers = _t(spark, tables_dir, "customers")
     return customers.select("customer_id", text.concat_strings("customer_fname", F.lit(" "),
                                                                "customer_lname").alias("full_name"))
 
 
 def month_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """yyyyMM of incident dates."""
     return _t(spark, tables_dir, "crimes").select("id", "crime_date",
                                                   dates.incident_month("crime_date").alias("crime_month"))
 
 
 def round_value(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Average catalogue price per category, rounded to cents."""
     products = _t(spark, tables_dir, "products")
     return (products.groupBy("product_category_id")
             .agg(F.round(F.avg("product_price"), 2).cast("double").alias("avg_price")))
 
 
 def format_line(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order rows as tab-separated lines, nulls as empty fields."""
     orders = _t(spark, tables_dir, "retail_orders")
     return orders.select(text.format_line(["order_id", "order_date", "order_customer_id", "order_status"],
                                           "\t").alias("line"))

@@ -9,14 +9,19 @@ from rowsmith.tables import read_table
 
 
 def crime_feed_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Good incident export lines as typed rows keyed by file and line number."""
     return feeds.good_rows(feeds.parse_feed_lines(read_table(spark, tables_dir, "crime_feed_lines")))
 
 
 def crime_feed_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected incident export lines with the reason."""
     return feeds.quarantine(feeds.parse_feed_lines(read_table(spark, tables_dir, "crime_feed_lines")))
 
 
 def crime_feed_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The incident table merged with the export lines: newest version per id, the feed
+    winning ties.
+    """
     parsed = feeds.parse_feed_lines(read_table(spark, tables_dir, "crime_feed_lines"))
     return feeds.upsert(read_table(spark, tables_dir, "crimes"), feeds.good_rows(parsed))
 

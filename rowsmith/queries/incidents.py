@@ -17,102 +17,133 @@ def _current(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def crime_current_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per incident id: its newest version by update time, all 22 columns."""
     return _current(spark, tables_dir)
 
 
 def monthly_count_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Incidents per month and primary type, by month, falling count and type."""
     return incidents.monthly_count_by_type(_crimes(spark, tables_dir))
 
 
 def monthly_count_by_type_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The monthly counts computed by one SQL statement over a registered view; same rows
+    and order.
+    """
     return sql_jobs.monthly_count_by_type_sql(spark, _crimes(spark, tables_dir))
 
 
 def top_types_by_location_prefix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The three most frequent types where the location description starts with RESIDENCE."""
     return incidents.top_types_by_location_prefix(_crimes(spark, tables_dir))
 
 
 def top_types_by_location_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The three most frequent types where the location description is exactly RESIDENCE, by
+    SQL.
+    """
     return sql_jobs.top_types_by_location_sql(spark, _crimes(spark, tables_dir))
 
 
 def type_counts_by_location_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-type counts where the location description is exactly RESIDENCE, first ten types
+    by name, by SQL.
+    """
     return sql_jobs.type_counts_by_location_sql(spark, _crimes(spark, tables_dir))
 
 
 def crime_count_all(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row count of the incident table."""
     return incidents.crime_count_all(_crimes(spark, tables_dir))
 
 
 def crime_field_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, nulls, exact empty strings and distinct values of every incident column."""
     return incidents.field_completeness(_crimes(spark, tables_dir))
 
 
 def report_lag_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records, exact median and maximum hours from incident to last update, per type."""
     return incidents.report_lag_by_type(_current(spark, tables_dir))
 
 
 def approx_report_lag_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate 50th, 90th and 99th percentile reporting lag per type."""
     return incidents.approx_report_lag_quantiles(_current(spark, tables_dir))
 
 
 def location_desc_normalized_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Incidents and raw spellings per cleaned (trimmed, upper-cased) location description."""
     return incidents.location_desc_normalized_counts(_current(spark, tables_dir))
 
 
 def top_blocks_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten street blocks with most incidents in each year, ranked."""
     return incidents.top_blocks_per_year(_current(spark, tables_dir))
 
 
 def arrest_rate_by_type_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Incidents, known and true arrest flags and arrest rate per year and type."""
     return incidents.arrest_rate_by_type_year(_current(spark, tables_dir))
 
 
 def crimes_by_hour_of_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Incidents per hour of the day and domestic flag."""
     return incidents.crimes_by_hour_of_day(_current(spark, tables_dir))
 
 
 def top_types_per_district(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The three most frequent types in each district, ranked."""
     return incidents.top_types_per_district(_current(spark, tables_dir))
 
 
 def domestic_share_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Incidents, known and true domestic flags and domestic share per month."""
     return incidents.domestic_share_by_month(_current(spark, tables_dir))
 
 
 def community_area_year_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Incidents and arrests per community area and year."""
     return incidents.community_area_year_counts(_current(spark, tables_dir))
 
 
 def type_year_over_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Incidents per type and year with the previous year's count and the relative change."""
     return incidents.type_year_over_year(_current(spark, tables_dir))
 
 
 def crimes_within_radius(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records within 2 km of (40.25, -90.12) with their great-circle distance."""
     return incidents.crimes_within_radius(_current(spark, tables_dir))
 
 
 def grid_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty 0.01-degree map cells with most incidents, ranked."""
     return incidents.grid_hotspots(_current(spark, tables_dir))
 
 
 def case_number_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Case numbers carried by two or more incident ids."""
     return incidents.case_number_conflicts(_crimes(spark, tables_dir))
 
 
 def crime_monthly_rolling_12(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trailing twelve-month incident totals per type and month."""
     return incidents.monthly_rolling_12(monthly_count_by_type(spark, tables_dir))
 
 
 def approx_distinct_blocks_per_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct street blocks per type (within 5%, exact below 100)."""
     return incidents.approx_distinct_blocks_per_type(_crimes(spark, tables_dir))
 
 
 def approx_heavy_beats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Beats holding about 1% or more of all incident rows, with their counts."""
     return incidents.approx_heavy_beats(_crimes(spark, tables_dir))
 
 
 def crime_sample_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A reproducible 1% sample of current records, thinned at the same rate in every type."""
     return incidents.sample_by_type(_current(spark, tables_dir))
 
 
@@ -274,6 +305,7 @@ FROM ({CURRENT_RECORDS_SQL}) GROUP BY 1
 
 
 def crime_json_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each current record as a one-line JSON object of its non-null columns."""
     return incidents.json_export(_current(spark, tables_dir))
 
 

@@ -9,14 +9,17 @@ from rowsmith.tables import read_table
 
 
 def frequent_product_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The hundred product pairs found together in most orders, ranked."""
     return baskets.frequent_pairs(read_table(spark, tables_dir, "order_items"))
 
 
 def product_association_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rules a -> b with support at least 0.1% and confidence at least 5%, with lift."""
     return baskets.association_rules(read_table(spark, tables_dir, "order_items"))
 
 
 def customer_households(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Household id (least member id) and size for every customer."""
     return households.customer_households(read_table(spark, tables_dir, "customers"))
 
 
@@ -25,14 +28,17 @@ def _current(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def arrest_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Arrest probability for every record from 2018 on, learned from records up to 2017."""
     return learning.arrest_classifier(_current(spark, tables_dir))
 
 
 def crime_type_from_description(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted primary type for every labelled record from 2018 on, from its description."""
     return learning.type_from_description(_current(spark, tables_dir))
 
 
 def crime_hotspot_kmeans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Eight k-means centres of incident coordinates with the number of incidents in each."""
     return learning.hotspot_kmeans(_current(spark, tables_dir))
 
 

@@ -20,6 +20,9 @@ def _clean(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ticker_csv_to_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every quote line typed leniently: invalid or missing fields are null, extra fields
+    ignored.
+    """
     return quotes.quotes_lenient(_lines(spark, tables_dir))
 
 
@@ -31,42 +34,52 @@ def ticker_parquet_readback(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ticker_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every quote line with its typed fields (when well formed) and the reason it is not."""
     return quotes.quotes_checked(_lines(spark, tables_dir)).drop("value")
 
 
 def ticker_clean_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One trusted quote per ticker and trading day; later corrections win."""
     return _clean(spark, tables_dir)
 
 
 def ticker_daily_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Close-to-close return of every ticker and trading day."""
     return quotes.daily_returns(_clean(spark, tables_dir))
 
 
 def ticker_moving_average_20(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Twenty-trading-day moving average of the close."""
     return quotes.moving_average(_clean(spark, tables_dir), 20)
 
 
 def ticker_monthly_ohlc(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly open, high, low, close, volume and trading days per ticker."""
     return quotes.monthly_ohlc(_clean(spark, tables_dir))
 
 
 def ticker_top_volume_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five most traded tickers of each year, ranked."""
     return quotes.top_volume_by_year(_clean(spark, tables_dir))
 
 
 def ticker_price_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trusted quotes whose prices or volume are inconsistent, with the first rule broken."""
     return quotes.price_anomalies(_clean(spark, tables_dir))
 
 
 def ticker_yearly_volatility(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count, mean and sample standard deviation of daily returns per ticker and year."""
     return quotes.yearly_volatility(quotes.daily_returns(_clean(spark, tables_dir)))
 
 
 def ticker_ewma_close(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exponentially weighted moving average of the close (weight 0.1 on the newest day)."""
     return quotes.ewma_close(_clean(spark, tables_dir))
 
 
 def ticker_52_week_high(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trailing 52-week high on every trading day and whether the day set a new one."""
     return quotes.high_52_week(_clean(spark, tables_dir))
 
 

@@ -14,81 +14,110 @@ def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def inactive_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers with no order row of any status: id, last and first name as stored and the
+    'last, first' line, sorted by last name, first name and id.
+    """
     return retail.inactive_customers(_t(spark, tables_dir, "customers"),
                                      _t(spark, tables_dir, "retail_orders"))
 
 
 def inactive_customers_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The inactive customers computed by one SQL statement over registered views; same rows
+    and order.
+    """
     from rowsmith.plans.sql_jobs import inactive_customers_sql as run
     return run(spark, _t(spark, tables_dir, "customers"), _t(spark, tables_dir, "retail_orders"))
 
 
 def daily_revenue_per_product(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue of COMPLETE and CLOSED orders per calendar day and product id (rounded to
+    cents), with the product name, sorted by day and falling revenue.
+    """
     return retail.daily_revenue_per_product(_t(spark, tables_dir, "retail_orders"),
                                             _t(spark, tables_dir, "order_items"),
                                             _t(spark, tables_dir, "products"))
 
 
 def top_products_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The three products with most revenue on every day, ranked 1 to 3 (ties by product
+    id).
+    """
     return retail.top_products_per_day(daily_revenue_per_product(spark, tables_dir))
 
 
 def daily_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue and distinct earned orders per calendar day, in day order; days with earned
+    orders but no items show 0.00.
+    """
     return retail.daily_revenue(_t(spark, tables_dir, "retail_orders"),
                                 _t(spark, tables_dir, "order_items"))
 
 
 def daily_revenue_running_total(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily revenue with its running total and month-to-date total."""
     return retail.daily_revenue_running_total(daily_revenue(spark, tables_dir))
 
 
 def customer_order_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order rows, distinct orders and first and last order day of every customer, zero and
+    null when none.
+    """
     return retail.customer_order_counts(_t(spark, tables_dir, "customers"),
                                         _t(spark, tables_dir, "retail_orders"))
 
 
 def customers_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers and distinct cities per state."""
     return retail.customers_by_state(_t(spark, tables_dir, "customers"))
 
 
 def namesake_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First and last name keys (trimmed, lower-cased) shared by two or more customer ids."""
     return retail.namesake_customers(_t(spark, tables_dir, "customers"))
 
 
 def order_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Item rows, money total and units of every order id."""
     return retail.order_totals(_t(spark, tables_dir, "retail_orders"),
                                _t(spark, tables_dir, "order_items"))
 
 
 def products_never_sold(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catalogue products that appear in no order item, by product id."""
     return retail.products_never_sold(_t(spark, tables_dir, "products"),
                                       _t(spark, tables_dir, "order_items"))
 
 
 def orders_without_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct order rows whose order id has no item rows."""
     return retail.orders_without_items(_t(spark, tables_dir, "retail_orders"),
                                        _t(spark, tables_dir, "order_items"))
 
 
 def order_status_counts_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order rows per calendar day and recorded status."""
     return retail.order_status_counts_daily(_t(spark, tables_dir, "retail_orders"))
 
 
 def monthly_active_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct ordering customers and distinct orders per calendar month."""
     return retail.monthly_active_customers(_t(spark, tables_dir, "retail_orders"))
 
 
 def customer_first_order_cohort(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct customers per first-order month and months since then."""
     return retail.customer_first_order_cohort(_t(spark, tables_dir, "retail_orders"))
 
 
 def revenue_per_state_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Earned revenue and distinct customers per month and customer state."""
     return retail.revenue_per_state_month(_t(spark, tables_dir, "retail_orders"),
                                           _t(spark, tables_dir, "order_items"),
                                           _t(spark, tables_dir, "customers"))
 
 
 def revenue_by_department_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Earned revenue and item-order pairs per month and store department."""
     return retail.revenue_by_department_month(
         _t(spark, tables_dir, "retail_orders"), _t(spark, tables_dir, "order_items"),
         _t(spark, tables_dir, "products"), _t(spark, tables_dir, "categories"),
@@ -96,29 +125,38 @@ def revenue_by_department_month(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def revenue_by_category_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Earned revenue and units per day and product category."""
     return retail.revenue_by_category_day(
         _t(spark, tables_dir, "retail_orders"), _t(spark, tables_dir, "order_items"),
         _t(spark, tables_dir, "products"), _t(spark, tables_dir, "categories"))
 
 
 def top_customers_by_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten customer ids with most earned revenue, ranked, with their names."""
     return retail.top_customers_by_revenue(_t(spark, tables_dir, "retail_orders"),
                                            _t(spark, tables_dir, "order_items"),
                                            _t(spark, tables_dir, "customers"))
 
 
 def category_price_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Product count, price range, mean price and zero-price count per category."""
     return retail.category_price_stats(_t(spark, tables_dir, "products"),
                                        _t(spark, tables_dir, "categories"))
 
 
 def retail_orders_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every order id with its row and version counts and the first rule it fails (null when
+    valid).
+    """
     checked = retail.validate_orders(_t(spark, tables_dir, "retail_orders"),
                                      _t(spark, tables_dir, "customers"))
     return checked.select("order_id", "n_rows", "n_versions", "reason")
 
 
 def order_items_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every order item id with its row and version counts and the first rule it fails (null
+    when valid).
+    """
     checked = retail.validate_order_items(_t(spark, tables_dir, "order_items"),
                                           _t(spark, tables_dir, "retail_orders"),
                                           _t(spark, tables_dir, "products"))
@@ -341,10 +379,14 @@ FROM per
 
 
 def approx_distinct_customers_per_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct ordering customers per month (within 5%, exact below 100)."""
     return retail.approx_distinct_customers_per_month(_t(spark, tables_dir, "retail_orders"))
 
 
 def approx_order_value_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate quartiles and 99th percentile of order totals per month of first order
+    date.
+    """
     return retail.approx_order_value_quantiles(_t(spark, tables_dir, "retail_orders"),
                                                _t(spark, tables_dir, "order_items"))
 
