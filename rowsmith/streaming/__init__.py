@@ -88,6 +88,69 @@ def arrests_per_district(current: DataFrame) -> DataFrame:
                  F.count(F.when(F.col("arrest"), 1)).alias("n_arrests")))
 
 
+DISTRICT_DELTA_SCHEMA = "district string, d_records long, d_arrests long"
+_VERSION_STATE_SCHEMA = "ts long, district string, arrest boolean"
+
+
+def _district_deltas(key, batches, state):
+    """Per incident id: when a newer version arrives, retract the old one and add the new one."""
+    import pandas as pd
+    best = None
+    for pdf in batches:
+        if pdf.empty:
+            continue
+        row = pdf.loc[pdf["ts"].idxmax()]
+        if best is None or row["ts"] > best[0]:
+            best = (int(row["ts"]), row["district"], row["arrest"])
+    if best is None:
+        return
+    ts, district, arrest = best
+    district = None if pd.isna(district) else district
+    arrest = None if pd.isna(arrest) else bool(arrest)
+    rows = []
+    if state.exists:
+        old_ts, old_district, old_arrest = state.get
+        if ts <= old_ts:
+            return
+        rows.append((old_district, -1, -int(bool(old_arrest))))
+    rows.append((district, 1, int(bool(arrest))))
+    state.update((ts, district, arrest))
+    yield pd.DataFrame(rows, columns=["district", "d_records", "d_arrests"])
+
+
+def district_arrest_deltas(crimes: DataFrame) -> DataFrame:
+    """Changes to (district records, arrests) as newer versions of incidents arrive.
+
+    State per incident id is its current version's update time, district and arrest flag,
+    kept in the checkpoint by ``applyInPandasWithState``. A newer version emits -1 for the
+    district it leaves and +1 for the one it joins; an older or repeated version emits
+    nothing. Summing the deltas per district gives the counts over current records.
+    """
+    from pyspark.sql.streaming.state import GroupStateTimeout
+    versions = crimes.select("id", F.unix_micros(incident_instant("updated_on")).alias("ts"),
+                             "district", "arrest").where(F.col("ts").isNotNull())
+    return versions.groupBy("id").applyInPandasWithState(
+        _district_deltas, DISTRICT_DELTA_SCHEMA, _VERSION_STATE_SCHEMA, "append",
+        GroupStateTimeout.NoTimeout)
+
+
+def start_district_counts(deltas: DataFrame, out_dir: str, checkpoint_dir: str,
+                          available_now: bool = True, name: str | None = None) -> StreamingQuery:
+    """Publish each batch's per-district deltas once (replays are skipped)."""
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        (batch.groupBy("district").agg(F.sum("d_records").alias("d_records"),
+                                       F.sum("d_arrests").alias("d_arrests"))
+         .write.mode("ignore").parquet(f"{out_dir}/batch_id={batch_id}"))
+    return _start(deltas, sink, checkpoint_dir, "append", available_now, name)
+
+
+def read_district_counts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Records and arrests per district over current records: the sum of all deltas."""
+    return (spark.read.parquet(out_dir).groupBy("district")
+            .agg(F.sum("d_records").alias("n_records"), F.sum("d_arrests").alias("n_arrests"))
+            .where(F.col("n_records") > 0))
+
+
 def hourly_counts_with_watermark(crimes: DataFrame, lateness: str = "2 days") -> DataFrame:
     """Incidents per event-time hour; a window closes ``lateness`` after the newest event seen,
     and rows arriving for a closed window are dropped. Wall-clock incident times are used
