@@ -51,7 +51,7 @@ def arrest_classifier(current: DataFrame, train_until: int = 2017, score_from: i
         StringIndexer(inputCols=ARREST_FEATURES, outputCols=indexed, handleInvalid="keep"),
         OneHotEncoder(inputCols=indexed, outputCols=onehot, handleInvalid="keep"),
         VectorAssembler(inputCols=onehot, outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.001),
+        LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
     ])
     model = pipeline.fit(train)
     scored = model.transform(score)
