@@ -55,15 +55,54 @@ def start_keyed_updates(updates: DataFrame, out_dir: str, checkpoint_dir: str,
     return _start(updates, sink, checkpoint_dir, "update", available_now, name)
 
 
-def read_keyed_snapshot(spark: SparkSession, out_dir: str, keys: Sequence[str]) -> DataFrame:
-    """The current result of a keyed update stream: the latest published row of every key."""
+def _latest_compaction(spark: SparkSession, out_dir: str) -> int | None:
+    """Batch id up to which the published rows were last compacted, if ever."""
+    from pyspark.errors import AnalysisException
+    try:
+        marks = spark.read.parquet(f"{out_dir}/_compacted").select("upto").distinct()
+    except AnalysisException:
+        return None
+    top = marks.agg(F.max("upto")).first()[0]
+    return None if top is None else int(top)
+
+
+def read_keyed_snapshot(spark: SparkSession, out_dir: str, keys: Sequence[str],
+                        through_batch: int | None = None) -> DataFrame:
+    """The current result of a keyed update stream: the latest published row of every key.
+
+    Reads the newest compacted snapshot (if any) plus only the batch folders after it; the
+    ``batch_id`` partition filter prunes older folders without listing their files.
+    ``through_batch`` stops at that batch, giving the result as it stood then.
+    """
     from rowsmith.operators.versions import latest_per_key
+    upto = _latest_compaction(spark, out_dir)
     published = spark.read.parquet(out_dir)
+    if through_batch is not None:
+        published = published.where(F.col("batch_id") <= through_batch)
+    if upto is not None:
+        base = (spark.read.parquet(f"{out_dir}/_compacted").where(F.col("upto") == upto)
+                .drop("upto").withColumn("batch_id", F.lit(upto)))
+        published = base.unionByName(published.where(F.col("batch_id") > upto))
     cols = [c for c in published.columns if c != "batch_id"]
     latest = latest_per_key(published, list(keys), [F.col("batch_id")], cols + ["batch_id"])
     return latest.select(*cols)
 
 
+def compact_keyed_snapshot(spark: SparkSession, out_dir: str, keys: Sequence[str]) -> int | None:
+    """Write the current snapshot once, so later reads skip every batch folder before it.
+
+    The snapshot goes to ``_compacted/upto=<last batch id>`` (ignored by readers of the batch
+    folders, since it starts with an underscore); nothing is deleted. Returns that batch id.
+    """
+    published = spark.read.parquet(out_dir)
+    last = published.agg(F.max("batch_id")).first()[0]
+    if last is None or last == _latest_compaction(spark, out_dir):
+        return _latest_compaction(spark, out_dir)
+    snapshot = read_keyed_snapshot(spark, out_dir, keys, through_batch=int(last))
+    snapshot.write.mode("ignore").parquet(f"{out_dir}/_compacted/upto={int(last)}")
+    return int(last)
+
+
 # Incident streams
 
 def monthly_counts_updates(crimes: DataFrame) -> DataFrame:
