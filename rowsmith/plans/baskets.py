@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowsmith.operators.relational import top_k
@@ -32,18 +32,19 @@ def _pair_counts(b: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n_orders")))
 
 
-def _pair_count_floor(b: DataFrame, single: DataFrame, k: int) -> int:
+def _pair_count_floor(b: DataFrame, single: DataFrame, k: int) -> Column:
     """A count that the k-th most frequent pair is known to reach (1 if unknown).
 
     Pairs are counted exactly among the few most frequent products only; if k of them
     exist, the k-th best count among them is a lower bound for the true k-th best count.
+    It is a scalar subquery of the main plan, so the basket shuffle is shared with it.
     """
     m = int(math.ceil((1 + math.sqrt(1 + 8 * k)) / 2)) * 2
     leaders = single.orderBy(F.desc("n_x"), F.asc("product")).limit(m).select("product")
     probe = _pair_counts(b.join(F.broadcast(leaders), "product", "left_semi"))
     kth = probe.orderBy(F.desc("n_orders")).limit(k).agg(
-        F.count(F.lit(1)).alias("n"), F.min("n_orders").alias("floor")).first()
-    return int(kth["floor"]) if kth["n"] == k else 1
+        F.when(F.count(F.lit(1)) == k, F.min("n_orders")).otherwise(F.lit(1)).alias("floor"))
+    return kth.scalar()
 
 
 def frequent_pairs(items: DataFrame, k: int = 100) -> DataFrame:
