@@ -82,3 +82,27 @@ def upsert(table: DataFrame, feed: DataFrame) -> DataFrame:
     both = t.unionByName(f)
     order = [incident_instant("updated_on"), F.col("_src"), F.col("_file"), F.col("_line")]
     return latest_per_key(both, ["id"], order, CRIME_COLUMNS + ["_src", "_file", "_line"]).select(*CRIME_COLUMNS)
+
+
+def file_summary(lines: DataFrame, table: DataFrame) -> DataFrame:
+    """Ingest audit per export file: lines by kind, parse outcome, and new versus known ids."""
+    stripped = F.regexp_replace("value", "\r$", "")
+    raw = (lines.groupBy("file_name")
+           .agg(F.count(F.lit(1)).alias("n_lines"),
+                F.count(F.when(stripped == F.lit(CRIME_HEADER), 1)).alias("n_header"),
+                F.count(F.when(stripped == "", 1)).alias("n_empty")))
+    parsed = parse_feed_lines(lines)
+    outcome = (parsed.groupBy("file_name")
+               .agg(F.count(F.when(F.col("reason").isNull(), 1)).alias("n_good"),
+                    F.count(F.when(F.col("reason") == "field_count", 1)).alias("n_field_count"),
+                    F.count(F.when(F.col("reason") == "bad_value", 1)).alias("n_bad_value")))
+    known = table.select("id").distinct().withColumn("_known", F.lit(True))
+    ids = (good_rows(parsed).select("file_name", "id").distinct()
+           .join(known, "id", "left")
+           .groupBy("file_name")
+           .agg(F.count(F.when(F.col("_known").isNull(), 1)).alias("n_new_ids"),
+                F.count(F.when(F.col("_known"), 1)).alias("n_known_ids")))
+    return (raw.join(outcome, "file_name", "left").join(ids, "file_name", "left")
+            .select("file_name", "n_lines", "n_header", "n_empty",
+                    *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
+                      for c in ["n_good", "n_field_count", "n_bad_value", "n_new_ids", "n_known_ids"]]))

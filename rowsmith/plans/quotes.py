@@ -174,3 +174,17 @@ def ewma_close(clean: DataFrame, alpha: float = 0.1) -> DataFrame:
     """
     return (clean.select("stockticker", "trade_date", "closeprice")
             .groupBy("stockticker").applyInPandas(_ewma_group(alpha), EWMA_SCHEMA))
+
+
+def coverage(clean: DataFrame) -> DataFrame:
+    """First and last trading day, days quoted and weekdays without a quote, per ticker.
+
+    The weekday count walks the ticker's own date range, which the calendar bounds.
+    """
+    span = (clean.groupBy("stockticker")
+            .agg(F.min("trade_date").alias("first_date"), F.max("trade_date").alias("last_date"),
+                 F.count(F.lit(1)).alias("n_days")))
+    weekdays = F.size(F.filter(F.sequence("first_date", "last_date"),
+                               lambda d: ~F.dayofweek(d).isin(1, 7)))
+    return span.select("stockticker", "first_date", "last_date", "n_days",
+                       (weekdays.cast("bigint") - F.col("n_days")).alias("n_missing_weekdays"))

@@ -353,3 +353,23 @@ def approx_order_value_quantiles(orders: DataFrame, items: DataFrame) -> DataFra
             .agg(F.count(F.lit(1)).alias("n_orders"), *qs)
             .select("order_month", "n_orders", *[F.col(c).cast(MONEY).alias(c)
                                                  for c in ["p25", "p50", "p75", "p99"]]))
+
+
+def product_price_consistency(items: DataFrame, products: DataFrame) -> DataFrame:
+    """Per catalogue product with order lines: lines, lines priced unlike the catalogue, and
+    the range of line prices.
+
+    Lines are first reduced to (product, line price) counts, so a best-selling product
+    costs one row per distinct price per task before the catalogue join.
+    """
+    by_price = (items.groupBy(F.col("order_item_product_id").alias("product_id"),
+                              F.col("order_item_product_price").alias("item_price"))
+                .agg(F.count(F.lit(1)).alias("n")))
+    priced = by_price.join(products.select("product_id", F.col("product_price").alias("catalogue_price")),
+                           "product_id")
+    return (priced.groupBy("product_id", "catalogue_price")
+            .agg(F.sum("n").cast("bigint").alias("n_items"),
+                 F.coalesce(F.sum(F.when(F.col("item_price") != F.col("catalogue_price"), F.col("n"))),
+                            F.lit(0)).cast("bigint").alias("n_mismatched"),
+                 F.min("item_price").alias("min_item_price"),
+                 F.max("item_price").alias("max_item_price")))

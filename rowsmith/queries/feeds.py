@@ -79,3 +79,31 @@ r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY id ORDER BY
         file_name DESC NULLS LAST, line_number DESC NULLS LAST) AS rn FROM u)
 SELECT * EXCLUDE (rn, src, file_name, line_number) FROM r WHERE rn = 1
 """
+
+
+def crime_feed_file_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per export file: lines, header and empty lines, good and rejected lines by reason, and
+    distinct ids that are new to the incident table or already in it."""
+    return feeds.file_summary(read_table(spark, tables_dir, "crime_feed_lines"),
+                              read_table(spark, tables_dir, "crimes"))
+
+
+CRIME_FEED_FILE_SUMMARY_SQL = f"""
+WITH raw AS (
+  SELECT file_name, COUNT(*) AS n_lines,
+         COUNT(*) FILTER (WHERE regexp_replace(value, '\\r$', '') = '{feeds.CRIME_HEADER}') AS n_header,
+         COUNT(*) FILTER (WHERE regexp_replace(value, '\\r$', '') = '') AS n_empty
+  FROM crime_feed_lines GROUP BY 1),
+p AS (SELECT * FROM ({FEED_PARSE_SQL})),
+o AS (SELECT file_name, COUNT(*) FILTER (WHERE reason IS NULL) AS n_good,
+             COUNT(*) FILTER (WHERE reason = 'field_count') AS n_field_count,
+             COUNT(*) FILTER (WHERE reason = 'bad_value') AS n_bad_value FROM p GROUP BY 1),
+i AS (SELECT file_name,
+             COUNT(DISTINCT id) FILTER (WHERE id NOT IN (SELECT id FROM crimes WHERE id IS NOT NULL)) AS n_new_ids,
+             COUNT(DISTINCT id) FILTER (WHERE id IN (SELECT id FROM crimes)) AS n_known_ids
+      FROM p WHERE reason IS NULL GROUP BY 1)
+SELECT raw.file_name, n_lines, n_header, n_empty, COALESCE(n_good, 0) AS n_good,
+       COALESCE(n_field_count, 0) AS n_field_count, COALESCE(n_bad_value, 0) AS n_bad_value,
+       COALESCE(n_new_ids, 0) AS n_new_ids, COALESCE(n_known_ids, 0) AS n_known_ids
+FROM raw LEFT JOIN o USING (file_name) LEFT JOIN i USING (file_name)
+"""

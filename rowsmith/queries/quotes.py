@@ -194,3 +194,18 @@ SELECT stockticker, trade_date AS last_trade_date, closeprice AS last_close FROM
   SELECT *, ROW_NUMBER() OVER (PARTITION BY stockticker ORDER BY trade_date DESC) AS rn
   FROM ({TICKER_CLEAN_QUOTES_SQL})) WHERE rn = 1
 """
+
+
+def ticker_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First and last trading day, days quoted and weekdays without a quote, per ticker."""
+    return quotes.coverage(_clean(spark, tables_dir))
+
+
+TICKER_COVERAGE_SQL = f"""
+WITH s AS (SELECT stockticker, MIN(trade_date) AS first_date, MAX(trade_date) AS last_date,
+                  COUNT(*) AS n_days FROM ({TICKER_CLEAN_QUOTES_SQL}) GROUP BY 1)
+SELECT stockticker, first_date, last_date, n_days,
+       (SELECT COUNT(*) FROM generate_series(s.first_date::TIMESTAMP, s.last_date::TIMESTAMP, INTERVAL 1 DAY) g(d)
+        WHERE dayofweek(d) NOT IN (0, 6)) - n_days AS n_missing_weekdays
+FROM s
+"""

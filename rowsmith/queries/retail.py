@@ -392,3 +392,20 @@ def approx_order_value_quantiles(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 ORDER_STATUS_COUNTS_SQL = "SELECT order_status, COUNT(*) AS n_rows FROM retail_orders GROUP BY 1"
+
+
+def product_price_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per product with order lines: lines, lines priced unlike the catalogue, and the range of
+    line prices."""
+    return retail.product_price_consistency(_t(spark, tables_dir, "order_items"),
+                                            _t(spark, tables_dir, "products"))
+
+
+PRODUCT_PRICE_CONSISTENCY_SQL = """
+SELECT i.order_item_product_id AS product_id, p.product_price AS catalogue_price,
+       COUNT(*) AS n_items,
+       COUNT(*) FILTER (WHERE i.order_item_product_price <> p.product_price) AS n_mismatched,
+       MIN(i.order_item_product_price) AS min_item_price, MAX(i.order_item_product_price) AS max_item_price
+FROM order_items i JOIN products p ON p.product_id = i.order_item_product_id
+GROUP BY 1, 2
+"""

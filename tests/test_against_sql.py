@@ -80,6 +80,9 @@ QUOTE_CASES = [
     (qf.crime_feed_ingest, qf.CRIME_FEED_INGEST_SQL),
     (qf.crime_feed_quarantine, qf.CRIME_FEED_QUARANTINE_SQL),
     (qf.crime_feed_upsert, qf.CRIME_FEED_UPSERT_SQL),
+    (qf.crime_feed_file_summary, qf.CRIME_FEED_FILE_SUMMARY_SQL),
+    (qq.ticker_coverage, qq.TICKER_COVERAGE_SQL),
+    (qr.product_price_consistency, qr.PRODUCT_PRICE_CONSISTENCY_SQL),
 ]
 
 
