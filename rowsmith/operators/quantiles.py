@@ -20,7 +20,7 @@ def approx_quantiles(value: str, qs: Sequence[float], names: Sequence[str],
 
 
 def exact_median_by_group(df: DataFrame, group_cols: Sequence[str], value: str,
-                          name: str = "median", accuracy: int = 100000) -> DataFrame:
+                          name: str = "median", accuracy: int = 10000) -> DataFrame:
     """Exact median of ``value`` per group without gathering a whole group in one place.
 
     1. One aggregation gives each group's size and a bracket [lo, hi] from quantile

@@ -18,6 +18,7 @@ from rowsmith.operators.relational import top_k, top_k_per_group
 from rowsmith.operators.sketches import approx_distinct_exact_when_small, heavy_hitters
 from rowsmith.operators.versions import latest_per_key
 from rowsmith.schemas import CRIME_COLUMNS
+from rowsmith.session import ensure_checkpoint_dir
 
 
 def current_records(crimes: DataFrame) -> DataFrame:
@@ -94,9 +95,12 @@ def report_lag_by_type(current: DataFrame) -> DataFrame:
     """Records, exact median and maximum reporting lag per type.
 
     The median comes from :func:`exact_median_by_group`, which never gathers a whole type in
-    one task, so one type holding most of the records costs no more than the others.
+    one task, so one type holding most of the records costs no more than the others. It
+    reads the lags twice, so the two-column lag table is checkpointed once instead of
+    deduplicating the incident table twice.
     """
-    lags = lag_records(current)
+    ensure_checkpoint_dir(current.sparkSession)
+    lags = lag_records(current).checkpoint()
     counts = lags.groupBy("crime_type").agg(F.count(F.lit(1)).alias("n_records"),
                                             F.max("lag_hours").alias("max_lag_hours"))
     medians = exact_median_by_group(lags, ["crime_type"], "lag_hours", "median_lag_hours")
