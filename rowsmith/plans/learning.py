@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowsmith.functions.text import strip_space
+from rowsmith.session import ensure_checkpoint_dir
 
 # Categorical columns used to predict an arrest; identifiers and the outcome are excluded.
 ARREST_FEATURES = ["type_key", "iucr", "fbi_code", "location_desc", "district", "domestic_key"]
@@ -42,7 +43,10 @@ def arrest_classifier(current: DataFrame, train_until: int = 2017, score_from: i
     One-hot encoded categories feed a logistic regression fitted on records with
     ``year <= train_until``; every record with ``year >= score_from`` is scored.
     """
-    frame = _arrest_frame(current.where(F.col("arrest").isNotNull()))
+    # Fitting scans the features several times (indexing, then the optimiser); a checkpoint
+    # of the narrow feature table keeps that from re-deriving the current records each time.
+    ensure_checkpoint_dir(current.sparkSession)
+    frame = _arrest_frame(current.where(F.col("arrest").isNotNull())).checkpoint()
     train = frame.where(F.col("year") <= train_until).withColumn("label", F.col("arrest").cast("double"))
     score = frame.where(F.col("year") >= score_from)
     indexed = [f"{c}_idx" for c in ARREST_FEATURES]
@@ -67,9 +71,11 @@ def type_from_description(current: DataFrame, train_until: int = 2017,
     never seen in training get the most frequent label overall. Learning is two
     aggregations; prediction is a join on the description.
     """
+    ensure_checkpoint_dir(current.sparkSession)
     labelled = (current.select("id", "year", "description",
                                F.upper(strip_space("crime_type")).alias("label"))
-                .where(F.col("label").isNotNull() & (F.col("label") != "")))
+                .where(F.col("label").isNotNull() & (F.col("label") != ""))
+                .checkpoint())
     train = labelled.where(F.col("year") <= train_until)
     counts = train.groupBy("description", "label").agg(F.count(F.lit(1)).alias("n"))
     ranked = counts.select("description", "label", "n")
@@ -84,7 +90,9 @@ def type_from_description(current: DataFrame, train_until: int = 2017,
 
 def hotspot_kmeans(current: DataFrame, k: int = 8, seed: int = 42, max_iter: int = 30) -> DataFrame:
     """Cluster incident coordinates into ``k`` centres with k-means (k-means|| initialisation)."""
-    points = current.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+    ensure_checkpoint_dir(current.sparkSession)
+    points = (current.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+              .select("latitude", "longitude").checkpoint())
     features = VectorAssembler(inputCols=["latitude", "longitude"], outputCol="features").transform(points)
     model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features",
                    predictionCol="cluster").fit(features)
