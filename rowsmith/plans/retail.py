@@ -13,6 +13,7 @@ from rowsmith.functions.dates import month_index, month_key
 from rowsmith.functions.text import format_line, name_key
 from rowsmith.operators.relational import join_anti, join_lookup, top_k_per_group
 from rowsmith.operators.validation import first_failing_rule
+from rowsmith.session import ensure_checkpoint_dir
 
 # Order statuses whose revenue counts as earned; compared exactly, case and spaces included.
 EARNED_STATUSES = ("COMPLETE", "CLOSED")
@@ -182,9 +183,11 @@ def daily_revenue_running_total(daily: DataFrame) -> DataFrame:
 
     Month-to-date is a window per month (at most 31 rows each). The overall total adds the
     sum of all earlier months, computed over one row per calendar month, so no window ever
-    spans the whole day series.
+    spans the whole day series. The daily table (one row per day) is checkpointed because it
+    is read twice and is expensive to derive.
     """
-    d = daily.select("order_day", "revenue", month_key("order_day").alias("_month"))
+    ensure_checkpoint_dir(daily.sparkSession)
+    d = daily.select("order_day", "revenue", month_key("order_day").alias("_month")).checkpoint()
     mtd = d.withColumn("month_to_date", F.sum("revenue").over(
         Window.partitionBy("_month").orderBy("order_day")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)))
