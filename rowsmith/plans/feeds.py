@@ -96,9 +96,12 @@ def file_summary(lines: DataFrame, table: DataFrame) -> DataFrame:
                .agg(F.count(F.when(F.col("reason").isNull(), 1)).alias("n_good"),
                     F.count(F.when(F.col("reason") == "field_count", 1)).alias("n_field_count"),
                     F.count(F.when(F.col("reason") == "bad_value", 1)).alias("n_bad_value")))
-    known = table.select("id").distinct().withColumn("_known", F.lit(True))
-    ids = (good_rows(parsed).select("file_name", "id").distinct()
-           .join(known, "id", "left")
+    feed_ids = good_rows(parsed).select("file_name", "id").distinct()
+    # Existence only: the feed's ids probe the table (a semi join), so the table's ids are
+    # never deduplicated or shuffled on their own.
+    known = (feed_ids.select("id").distinct().join(table.select("id"), "id", "left_semi")
+             .withColumn("_known", F.lit(True)))
+    ids = (feed_ids.join(known, "id", "left")
            .groupBy("file_name")
            .agg(F.count(F.when(F.col("_known").isNull(), 1)).alias("n_new_ids"),
                 F.count(F.when(F.col("_known"), 1)).alias("n_known_ids")))
