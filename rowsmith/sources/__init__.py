@@ -7,6 +7,8 @@ a cluster, and Spark splits large inputs across tasks.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -14,7 +16,7 @@ from pyspark.sql import types as T
 from rowsmith.functions.csvline import csv_fields, parse_as, plain_fields, with_fields
 from rowsmith.plans.sql_jobs import sql_over_views  # re-exported as a source of results
 
-__all__ = ["scan_text", "scan_delimited", "scan_drop_header", "scan_quoted_csv",
+__all__ = ["require_values", "scan_text", "scan_delimited", "scan_drop_header", "scan_quoted_csv",
            "lines_to_table", "sql_over_views", "scan_parquet"]
 
 
@@ -23,15 +25,27 @@ def scan_text(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path)
 
 
+def require_values(df: DataFrame, columns: Sequence[str], what: str = "record") -> DataFrame:
+    """Fail the job on the first row where any of ``columns`` is null.
+
+    The CSV reader's fail-fast mode only parses the columns a query uses, and it reads an
+    empty number as null, so jobs that need certain fields name them here.
+    """
+    checked = [F.when(F.col(c).isNull(), F.raise_error(F.lit(f"{what} without {c}"))).otherwise(F.col(c)).alias(c)
+               if c in columns else F.col(c) for c in df.columns]
+    return df.select(*checked)
+
+
 def scan_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: str = ",",
-                   strict: bool = True) -> DataFrame:
+                   strict: bool = True, required: Sequence[str] = ()) -> DataFrame:
     """Headerless delimited text in which quotes mean nothing.
 
     ``strict`` fails the job on a malformed record; otherwise unparseable fields are null.
+    ``required`` names columns that must be present and non-empty in every row.
     """
-    return spark.read.csv(path, schema=schema, sep=sep, quote="", header=False,
-                          mode="FAILFAST" if strict else "PERMISSIVE",
-                          enforceSchema=True)
+    df = spark.read.csv(path, schema=schema, sep=sep, quote="", header=False,
+                        mode="FAILFAST" if strict else "PERMISSIVE", enforceSchema=True)
+    return require_values(df, required) if required else df
 
 
 def scan_quoted_csv(spark: SparkSession, path: str, schema: T.StructType, header: bool = True,

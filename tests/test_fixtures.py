@@ -122,3 +122,16 @@ def test_null_in_middle_column_keeps_columns(spark, tmp_path):
     parts = sorted(glob.glob(os.path.join(out, "part-*.gz")))
     text = "".join(gzip.open(p, "rt").read() for p in parts)
     assert text.splitlines() == ["1\t\tx", "2\tb\t"]
+
+
+def test_required_fields_fail_fast(spark, tmp_path):
+    import pytest
+    folder = tmp_path / "orders"
+    folder.mkdir()
+    # Made-up order lines; the second is cut short.
+    (folder / "part-0").write_text("1,2020-03-01 00:00:00.0,1,COMPLETE\n2,2020-03-01 00:00:00.0\n")
+    ok = sources.scan_delimited(spark, str(folder), schemas.RETAIL_ORDERS, strict=False)
+    assert ok.count() == 2
+    with pytest.raises(Exception):
+        sources.scan_delimited(spark, str(folder), schemas.RETAIL_ORDERS,
+                               required=["order_customer_id"]).collect()
