@@ -15,10 +15,13 @@ def connected_components(nodes: DataFrame, memberships: DataFrame, node: str = "
     ``memberships`` holds (node, group_key) rows: nodes sharing a group key are linked.
     Links are never expanded into node pairs; instead labels alternate between nodes and
     keys: a key takes the least label of its members, a node the least label of its keys.
-    Each round is two aggregations and two joins on a one-row-per-key table, so a key shared
-    by a third of all nodes costs one partial aggregate per task (and adaptive skew-join
-    handling for the join back). Labels are checkpointed every round to cut lineage; the
-    loop stops when no label falls, after at most ``max_iterations`` rounds.
+    Each node then also takes its label's own label (pointer jumping), which halves long
+    chains every round, so rounds grow with the logarithm of a component's length rather
+    than the length itself. Each round is a few aggregations and joins on one-row-per-key
+    and one-row-per-node tables, so a key shared by a third of all nodes costs one partial
+    aggregate per task (and adaptive skew-join handling for the join back). Labels are
+    checkpointed every round to cut lineage; the loop stops when no label falls, after at
+    most ``max_iterations`` rounds.
     """
     spark = nodes.sparkSession
     ensure_checkpoint_dir(spark)
@@ -28,9 +31,14 @@ def connected_components(nodes: DataFrame, memberships: DataFrame, node: str = "
     for _ in range(max_iterations):
         key_labels = (m.join(labels, "_n").groupBy("_g").agg(F.min("_label").alias("_gl")))
         offered = m.join(key_labels, "_g").groupBy("_n").agg(F.min("_gl").alias("_offer"))
-        updated = (labels.join(offered, "_n", "left")
-                   .select("_n", F.least("_label", F.coalesce("_offer", "_label")).alias("_label"),
-                           (F.col("_offer") < F.col("_label")).alias("_fell")))
+        stepped = (labels.join(offered, "_n", "left")
+                   .select("_n", F.col("_label").alias("_old"),
+                           F.least("_label", F.coalesce("_offer", "_label")).alias("_label")))
+        parents = labels.select(F.col("_n").alias("_label"), F.col("_label").alias("_jump"))
+        updated = (stepped.join(parents, "_label", "left")
+                   .select("_n", F.least("_label", F.coalesce("_jump", "_label")).alias("_label"),
+                           "_old")
+                   .select("_n", "_label", (F.col("_label") < F.col("_old")).alias("_fell")))
         updated = updated.checkpoint()
         fell = updated.where(F.col("_fell")).count()
         labels = updated.select("_n", "_label")

@@ -149,3 +149,14 @@ def test_frequent_pairs_pruning_is_exact(spark):
         want = [(i + 1, a, b, n) for i, ((a, b), n) in enumerate(want)]
         got = [tuple(r) for r in bk.frequent_pairs(items, k).orderBy("rank").collect()]
         assert got == want
+
+
+def test_components_long_chain(spark):
+    from rowsmith.operators.components import connected_components
+    # Made-up chain: node i shares key i with node i + 1, so the component is 60 long.
+    n = 60
+    nodes = spark.createDataFrame([(i,) for i in range(n)], "node bigint")
+    links = spark.createDataFrame([(i, f"k{i}") for i in range(n - 1)] + [(i + 1, f"k{i}") for i in range(n - 1)],
+                                  "node bigint, group_key string")
+    got = {r.node: r.component for r in connected_components(nodes, links, max_iterations=20).collect()}
+    assert got == {i: 0 for i in range(n)}
