@@ -1,7 +1,8 @@
 """Command-line entry: ``python -m rowsmith <job> --tables DIR --out PATH [options]``.
 
-Run it with ``spark-submit`` on a cluster (``spark-submit -m rowsmith`` is not supported by
-Spark; use ``spark-submit rowsmith/__main__.py ...``) or with plain ``python`` for a local run.
+On a cluster, submit this file: ``spark-submit rowsmith/__main__.py <job> ...`` with the
+package on the Python path (for example via ``--py-files``); for a local run use plain
+``python -m rowsmith`` with ``--master local[N]``.
 """
 
 from __future__ import annotations
