@@ -182,19 +182,26 @@ def type_year_over_year(current: DataFrame) -> DataFrame:
                 (F.col("n_incidents") - F.col("prev_incidents")) / F.col("prev_incidents"))))
 
 
-def crimes_within_radius(current: DataFrame, lat: float = 40.25, lon: float = -90.12,
+def crimes_within_radius(crimes: DataFrame, lat: float = 40.25, lon: float = -90.12,
                          radius_km: float = 2.0) -> DataFrame:
-    """Records within ``radius_km`` of a point, with their haversine distance.
+    """Current records within ``radius_km`` of a point, with their haversine distance.
 
-    A latitude band that contains the circle is tested first; it is a plain range filter
-    that Parquet can use to skip row groups before any distance is computed.
+    Only ids with some version inside a latitude/longitude box around the circle can
+    qualify, so those ids are found first with plain range filters that reach the Parquet
+    scan; just their versions are reduced to current records, and the newest version must
+    then lie within the radius itself.
     """
     import math
     dlat = math.degrees(radius_km / 6371.0) * 1.01 + 1e-6
-    near = current.where(F.col("latitude").between(lat - dlat, lat + dlat)
-                         & F.col("longitude").isNotNull())
-    return (near.select("id", "crime_type",
-                        haversine_km("latitude", "longitude", lat, lon).alias("distance_km"))
+    widest = math.cos(math.radians(min(89.0, abs(lat) + dlat)))
+    dlon = min(180.0, dlat / widest)
+    in_box = (F.col("latitude").between(lat - dlat, lat + dlat)
+              & F.col("longitude").between(lon - dlon, lon + dlon))
+    candidates = crimes.where(in_box).select("id").distinct()
+    current = current_records(crimes.join(candidates, "id", "left_semi"))
+    return (current.where(in_box)
+            .select("id", "crime_type",
+                    haversine_km("latitude", "longitude", lat, lon).alias("distance_km"))
             .where(F.col("distance_km") <= radius_km))
 
 

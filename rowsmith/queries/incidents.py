@@ -114,7 +114,7 @@ def type_year_over_year(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def crimes_within_radius(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records within 2 km of (40.25, -90.12) with their great-circle distance."""
-    return incidents.crimes_within_radius(_current(spark, tables_dir))
+    return incidents.crimes_within_radius(_crimes(spark, tables_dir))
 
 
 def grid_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -135,3 +135,18 @@ def test_required_fields_fail_fast(spark, tmp_path):
     with pytest.raises(Exception):
         sources.scan_delimited(spark, str(folder), schemas.RETAIL_ORDERS,
                                required=["order_customer_id"]).collect()
+
+
+def test_radius_uses_newest_version(spark):
+    from rowsmith.schemas import CRIME_COLUMNS, CRIMES
+
+    def row(i, updated, lat, lon):
+        values = {c: None for c in CRIME_COLUMNS}
+        values.update(id=i, updated_on=updated, latitude=lat, longitude=lon, crime_type="THEFT")
+        return tuple(values[c] for c in CRIME_COLUMNS)
+    # Made-up versions: id 1 moved out of the circle, id 2 moved into it, id 3 never in it.
+    rows = [row(1, "01/01/2020 01:00:00 PM", 40.25, -90.12), row(1, "01/02/2020 01:00:00 PM", 41.0, -90.12),
+            row(2, "01/01/2020 01:00:00 PM", 41.0, -90.12), row(2, "01/02/2020 01:00:00 PM", 40.251, -90.12),
+            row(3, "01/01/2020 01:00:00 PM", 40.5, -90.5)]
+    got = [(r.id, round(r.distance_km, 3)) for r in incidents.crimes_within_radius(spark.createDataFrame(rows, CRIMES)).collect()]
+    assert got == [(2, 0.111)]
