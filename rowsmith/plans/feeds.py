@@ -31,17 +31,19 @@ _PARSERS = {
 }
 
 
-def parse_feed_lines(lines: DataFrame) -> DataFrame:
-    """Every non-header, non-empty line with its 22 typed fields and a ``reason`` when bad.
+def classify_feed_lines(lines: DataFrame) -> DataFrame:
+    """Every line with its ``kind`` (header, empty or record) and, for records, the parse.
 
-    ``reason`` is ``field_count`` when the line does not have 22 fields and ``bad_value``
+    ``reason`` is ``field_count`` when a record does not have 22 fields and ``bad_value``
     when a non-empty field does not parse as its column type; typed fields are filled only
-    for good lines. String fields are kept untrimmed.
+    for good records. String fields are kept untrimmed; one trailing carriage return is
+    removed first.
     """
     value = F.regexp_replace("value", "\r$", "")
-    kept = (lines.select("file_name", "line_number", value.alias("value"))
-            .where((F.col("value") != "") & (F.col("value") != F.lit(CRIME_HEADER))))
-    split = with_fields(kept, csv_fields("value"))
+    kind = (F.when(value == "", F.lit("empty")).when(value == F.lit(CRIME_HEADER), F.lit("header"))
+            .otherwise(F.lit("record")))
+    base = lines.select("file_name", "line_number", value.alias("value"), kind.alias("kind"))
+    split = with_fields(base, csv_fields("value"))
     raw = [F.get(F.col("_f"), i) for i in range(len(CRIMES.fields))]
     typed, bad = [], F.lit(False)
     for f, r in zip(CRIMES.fields, raw):
@@ -52,14 +54,23 @@ def parse_feed_lines(lines: DataFrame) -> DataFrame:
             parsed = parser(r)
             typed.append(parsed.alias(f.name))
             bad = bad | (r.isNotNull() & parsed.isNull())
-    reason = first_failing_rule([("field_count", F.size("_f") != len(CRIMES.fields)),
-                                 ("bad_value", bad)])
-    checked = split.select("file_name", "line_number", "value", reason.alias("reason"), *typed)
-    ok = F.col("reason").isNull()
-    return checked.select("file_name", "line_number", "value", "reason",
+    reason = F.when(F.col("kind") == "record", first_failing_rule(
+        [("field_count", F.size("_f") != len(CRIMES.fields)), ("bad_value", bad)]))
+    checked = split.select("file_name", "line_number", "value", "kind", reason.alias("reason"), *typed)
+    ok = (F.col("kind") == "record") & F.col("reason").isNull()
+    return checked.select("file_name", "line_number", "value", "kind", "reason",
                           *[F.when(ok, F.col(c)).alias(c) for c in CRIME_COLUMNS])
 
 
+def parse_feed_lines(lines: DataFrame) -> DataFrame:
+    """Every non-header, non-empty line with its 22 typed fields and a ``reason`` when bad.
+
+    The filter on the line kind needs only the raw text, so Spark applies it before the
+    fields are split.
+    """
+    return classify_feed_lines(lines).where(F.col("kind") == "record").drop("kind")
+
+
 def good_rows(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNull()).select("file_name", "line_number", *CRIME_COLUMNS)
 
@@ -86,17 +97,16 @@ def upsert(table: DataFrame, feed: DataFrame) -> DataFrame:
 
 def file_summary(lines: DataFrame, table: DataFrame) -> DataFrame:
     """Ingest audit per export file: lines by kind, parse outcome, and new versus known ids."""
-    stripped = F.regexp_replace("value", "\r$", "")
-    raw = (lines.groupBy("file_name")
-           .agg(F.count(F.lit(1)).alias("n_lines"),
-                F.count(F.when(stripped == F.lit(CRIME_HEADER), 1)).alias("n_header"),
-                F.count(F.when(stripped == "", 1)).alias("n_empty")))
-    parsed = parse_feed_lines(lines)
-    outcome = (parsed.groupBy("file_name")
-               .agg(F.count(F.when(F.col("reason").isNull(), 1)).alias("n_good"),
-                    F.count(F.when(F.col("reason") == "field_count", 1)).alias("n_field_count"),
-                    F.count(F.when(F.col("reason") == "bad_value", 1)).alias("n_bad_value")))
-    feed_ids = good_rows(parsed).select("file_name", "id").distinct()
+    classified = classify_feed_lines(lines)
+    counts = (classified.groupBy("file_name")
+              .agg(F.count(F.lit(1)).alias("n_lines"),
+                   F.count(F.when(F.col("kind") == "header", 1)).alias("n_header"),
+                   F.count(F.when(F.col("kind") == "empty", 1)).alias("n_empty"),
+                   F.count(F.when((F.col("kind") == "record") & F.col("reason").isNull(), 1)).alias("n_good"),
+                   F.count(F.when(F.col("reason") == "field_count", 1)).alias("n_field_count"),
+                   F.count(F.when(F.col("reason") == "bad_value", 1)).alias("n_bad_value")))
+    feed_ids = (classified.where((F.col("kind") == "record") & F.col("reason").isNull())
+                .select("file_name", "id").distinct())
     # Existence only: the feed's ids probe the table (a semi join), so the table's ids are
     # never deduplicated or shuffled on their own.
     known = (feed_ids.select("id").distinct().join(table.select("id"), "id", "left_semi")
@@ -105,7 +115,7 @@ def file_summary(lines: DataFrame, table: DataFrame) -> DataFrame:
            .groupBy("file_name")
            .agg(F.count(F.when(F.col("_known").isNull(), 1)).alias("n_new_ids"),
                 F.count(F.when(F.col("_known"), 1)).alias("n_known_ids")))
-    return (raw.join(outcome, "file_name", "left").join(ids, "file_name", "left")
-            .select("file_name", "n_lines", "n_header", "n_empty",
-                    *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
-                      for c in ["n_good", "n_field_count", "n_bad_value", "n_new_ids", "n_known_ids"]]))
+    return (counts.join(ids, "file_name", "left")
+            .select("file_name", "n_lines", "n_header", "n_empty", "n_good", "n_field_count",
+                    "n_bad_value",
+                    *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ["n_new_ids", "n_known_ids"]]))
