@@ -165,3 +165,12 @@ def test_incident_fixture_rows(spark):
     with pytest.raises(Exception):
         incidents.monthly_count_by_type(df, strict=True).collect()
     assert incidents.monthly_count_by_type(df.where(F.col("id") != 11), strict=True).count() == 7
+
+
+def test_command_line_runs_a_job(spark, tables_dir, tmp_path):
+    from rowsmith.__main__ import main
+    out = str(tmp_path / "cli_monthly")
+    assert main(["monthly_count_by_type", "--tables", tables_dir, "--out", out]) == 0
+    assert len(_parts(out, ".gz")) >= 1
+    with pytest.raises(Exception):
+        main(["monthly_count_by_type", "--tables", tables_dir, "--out", str(tmp_path / "strict"), "--strict"])
