@@ -10,6 +10,8 @@ The package is organised the way a Spark job is written:
 * ``plans`` - the jobs themselves, as functions from DataFrames to a DataFrame.
 * ``streaming`` - Structured Streaming versions of the incremental jobs.
 * ``queries`` - one function per named query, taking ``(spark, tables_dir)``.
+* ``jobs`` - file-to-file jobs that write each result in its layout; ``python -m rowsmith``
+  runs them from the command line.
 """
 
 __version__ = "0.1.0"
