@@ -12,7 +12,7 @@ import sys
 
 from rowsmith import jobs
 from rowsmith.session import build_session
-from rowsmith.tables import read_table
+from rowsmith.tables import TextExports, read_input
 
 SIMPLE_JOBS = {
     "inactive_customers": lambda s, a: jobs.inactive_customers(s, a.tables, a.out, a.overwrite),
@@ -25,16 +25,16 @@ SIMPLE_JOBS = {
     "top_types_by_location_sql": lambda s, a: jobs.top_types_by_location_sql(
         s, a.tables, a.out, overwrite=a.overwrite),
     "ticker_csv_to_parquet": lambda s, a: jobs.ticker_csv_to_parquet(
-        s, read_table(s, a.tables, "ticker_lines"), a.out, a.strict, a.overwrite),
+        s, read_input(s, a.tables, "ticker_lines"), a.out, a.strict, a.overwrite),
     "crime_json_export": lambda s, a: jobs.crime_json_export(s, a.tables, a.out, a.overwrite),
     "crime_parquet_by_year": lambda s, a: jobs.crime_parquet_by_year(s, a.tables, a.out, a.overwrite),
     "crime_feed_ingest": lambda s, a: jobs.crime_feed_ingest(
-        s, read_table(s, a.tables, "crime_feed_lines"), a.out, a.quarantine, a.overwrite),
+        s, read_input(s, a.tables, "crime_feed_lines"), a.out, a.quarantine, a.overwrite),
     "crime_feed_upsert": lambda s, a: jobs.crime_feed_upsert(
-        s, read_table(s, a.tables, "crimes"), read_table(s, a.tables, "crime_feed_lines"),
+        s, read_input(s, a.tables, "crimes"), read_input(s, a.tables, "crime_feed_lines"),
         a.out, a.quarantine),
     "ticker_quarantine": lambda s, a: jobs.ticker_quarantine(
-        s, read_table(s, a.tables, "ticker_lines"), a.out, a.quarantine, a.overwrite),
+        s, read_input(s, a.tables, "ticker_lines"), a.out, a.quarantine, a.overwrite),
     "retail_orders_validate": lambda s, a: jobs.retail_orders_validate(
         s, a.tables, a.out, a.quarantine, a.overwrite),
     "order_items_validate": lambda s, a: jobs.order_items_validate(
@@ -53,10 +53,14 @@ def main(argv: list[str] | None = None) -> int:
                         help="fail on malformed input (default for the quote conversion)")
     parser.add_argument("--lenient", dest="strict", action="store_false",
                         help="turn malformed fields into nulls instead of failing")
+    parser.add_argument("--input-format", choices=["parquet", "text"], default="parquet",
+                        help="parquet: <table>.parquet files; text: raw export folders")
     parser.add_argument("--master", help="Spark master for a local run, e.g. local[8]")
     args = parser.parse_args(argv)
     if args.strict is None:
         args.strict = args.job == "ticker_csv_to_parquet"
+    if args.input_format == "text":
+        args.tables = TextExports(args.tables)
     spark = build_session(f"rowsmith-{args.job}", master=args.master)
     SIMPLE_JOBS[args.job](spark, args)
     return 0

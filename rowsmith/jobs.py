@@ -1,6 +1,7 @@
 """File-to-file jobs: read the input tables, run a plan, write the result in its layout.
 
-Every job takes the folder of input tables and an output path. Writers refuse an existing
+Every job takes the folder of input tables (or a :class:`rowsmith.tables.TextExports` for
+raw text exports) and an output path. Writers refuse an existing
 output unless ``overwrite`` is set. Jobs that publish a replacement table write it to a new
 path in one Spark job commit, so the previous version stays intact until the caller
 switches to the new one.
@@ -14,11 +15,11 @@ from pyspark.sql import functions as F
 from rowsmith import sinks
 from rowsmith.plans import feeds, incidents, quotes, retail, sql_jobs
 from rowsmith.schemas import CRIME_COLUMNS
-from rowsmith.tables import read_table
+from rowsmith.tables import read_input
 
 
-def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return read_table(spark, tables_dir, name)
+def _t(spark: SparkSession, tables_dir, name: str) -> DataFrame:
+    return read_input(spark, tables_dir, name)
 
 
 def _name_order():

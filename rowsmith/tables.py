@@ -22,3 +22,45 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(table_path(tables_dir, name))
+
+
+class TextExports:
+    """Input tables read straight from raw text exports in one folder.
+
+    Expected sub-folders: ``customers``, ``orders``, ``order_items``, ``products``,
+    ``categories`` and ``departments`` (headerless comma-separated; product names may be
+    double-quoted), ``crimes`` (incident CSV with header lines anywhere) and ``nyse`` or
+    ``crime_feed`` (raw lines, exposed as line tables). Text files carry no line numbers, so
+    the line tables built here have ``line_number`` null and rely on ``file_name`` alone.
+    """
+
+    FOLDERS = {"retail_orders": "orders", "ticker_lines": "nyse", "crime_feed_lines": "crime_feed"}
+
+    def __init__(self, root: str):
+        self.root = root.rstrip("/")
+
+    def path(self, name: str) -> str:
+        return f"{self.root}/{self.FOLDERS.get(name, name)}"
+
+    def read(self, spark: SparkSession, name: str) -> DataFrame:
+        from pyspark.sql import functions as F
+
+        from rowsmith import sources
+        from rowsmith.plans.feeds import CRIME_HEADER
+        path = self.path(name)
+        if name == "crimes":
+            return sources.scan_drop_header(spark, path, schemas.CRIMES, CRIME_HEADER)
+        if name in ("ticker_lines", "crime_feed_lines"):
+            return (sources.scan_text(spark, path)
+                    .select(F.input_file_name().alias("file_name"),
+                            F.lit(None).cast("bigint").alias("line_number"), "value"))
+        if name == "products":
+            return sources.scan_quoted_csv(spark, path, schemas.PRODUCTS, header=False)
+        return sources.scan_delimited(spark, path, schemas.TABLES[name])
+
+
+def read_input(spark: SparkSession, tables, name: str) -> DataFrame:
+    """Read a table from a folder of Parquet tables (a path) or from a :class:`TextExports`."""
+    if isinstance(tables, TextExports):
+        return tables.read(spark, name)
+    return read_table(spark, tables, name)

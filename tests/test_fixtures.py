@@ -150,3 +150,39 @@ def test_radius_uses_newest_version(spark):
             row(3, "01/01/2020 01:00:00 PM", 40.5, -90.5)]
     got = [(r.id, round(r.distance_km, 3)) for r in incidents.crimes_within_radius(spark.createDataFrame(rows, CRIMES)).collect()]
     assert got == [(2, 0.111)]
+
+
+def test_jobs_on_raw_text_exports(spark, tmp_path):
+    from rowsmith import jobs
+    from rowsmith.tables import TextExports
+    # Made-up raw exports in the layout of the original text files.
+    root = tmp_path / "exports"
+    files = {
+        "orders": "\n".join(f"{o},{d}.0,{c},{s}" for o, d, c, s in ORDERS),
+        "order_items": "\n".join(",".join(str(x) for x in r) for r in ITEMS),
+        "products": '10,1,Trail Cap,,19.99,http://example.com/10\n11,1,Trail Cap,,25.0,http://example.com/11\n'
+                    '12,2,"Peg, 6"" steel",,0.1,http://example.com/12\n13,2,Unsold Mat,,9.0,http://example.com/13',
+        "customers": "\n".join(f"{i},{f},{l},x,x,{i} Elm St,Town,IL,0060{i}" for i, f, l in CUSTOMERS),
+        "crimes": INCIDENT_CSV + INCIDENT_CSV_NO_HEADER,
+        "nyse": "AAA,02-Jan-2020,10.5,11.25,10.01,11,3000000000\nBBB,02-Jan-2020,123456.789,123457,123456,123456.5,0",
+    }
+    for folder, text in files.items():
+        (root / folder).mkdir(parents=True)
+        (root / folder / "part-0").write_text(text + "\n")
+    exports = TextExports(str(root))
+    jobs.inactive_customers(spark, exports, str(tmp_path / "inactive"))
+    lines = [x for p in sorted(glob.glob(str(tmp_path / "inactive" / "part-*"))) for x in open(p).read().splitlines()]
+    assert lines == ["Reed, Al", "Reed, Cy", "Reed, Cy", "de Wit, Di"]
+    jobs.daily_revenue_per_product(spark, exports, str(tmp_path / "revenue"))
+    lines = [x for p in sorted(glob.glob(str(tmp_path / "revenue" / "part-*"))) for x in open(p).read().splitlines()]
+    assert lines == ["2020-03-01\t59.97\tTrail Cap", '2020-03-01\t25.0\tPeg, 6" steel',
+                     "2020-03-01\t25.0\tTrail Cap", '2020-03-02\t0.3\tPeg, 6" steel']
+    jobs.monthly_count_by_type(spark, exports, str(tmp_path / "monthly"))
+    lines = [x for p in sorted(glob.glob(str(tmp_path / "monthly" / "part-*.gz")))
+             for x in gzip.open(p, "rt").read().splitlines()]
+    assert lines[:3] == ["201912\t1\tTHEFT", "202001\t3\tBURGLARY", "202001\t2\tTHEFT"]
+    from rowsmith.tables import read_input
+    jobs.ticker_csv_to_parquet(spark, read_input(spark, exports, "ticker_lines"), str(tmp_path / "quotes"))
+    quotes = spark.read.parquet(str(tmp_path / "quotes")).orderBy("stockticker").collect()
+    assert [(q.stockticker, q.volume, q.openprice) for q in quotes] == [("AAA", 3000000000, 10.5),
+                                                                        ("BBB", 0, 123456.789)]
