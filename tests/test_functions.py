@@ -72,3 +72,25 @@ def test_haversine(spark):
     d = [r[0] for r in df.select(geo.haversine_km("lat", "lon", 40.25, -90.12)).collect()]
     assert d[0] == 0.0
     assert abs(d[1] - 111.195) < 0.01
+
+
+def test_csv_fields_round_trip_against_python_csv(spark):
+    import csv
+    import io
+    import random
+    rng = random.Random(11)
+    alphabet = ['a', 'B', ' ', ',', '"', 'é', '1', '-', '(', ')']
+    rows, expected = [], []
+    for i in range(400):
+        fields = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 6)))
+                  for _ in range(rng.randint(1, 8))]
+        buf = io.StringIO()
+        csv.writer(buf, quoting=csv.QUOTE_MINIMAL, doublequote=True, lineterminator="").writerow(fields)
+        line = buf.getvalue()
+        if line == "" or line == '""':
+            continue
+        rows.append((i, line))
+        expected.append((i, [f if f != "" else None for f in fields]))
+    df = spark.createDataFrame(rows, "i int, v string")
+    got = sorted((r.i, r.f) for r in df.select("i", csvline.csv_fields("v").alias("f")).collect())
+    assert got == sorted(expected)
