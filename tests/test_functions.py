@@ -94,3 +94,23 @@ def test_csv_fields_round_trip_against_python_csv(spark):
     df = spark.createDataFrame(rows, "i int, v string")
     got = sorted((r.i, r.f) for r in df.select("i", csvline.csv_fields("v").alias("f")).collect())
     assert got == sorted(expected)
+
+
+def test_incident_dates_against_python_strptime(spark):
+    import random
+    rng = random.Random(5)
+    values = []
+    for _ in range(400):
+        m, d, y = rng.randint(0, 13), rng.randint(0, 32), rng.choice([2015, 2016, 2019, 2020])
+        h, mi, s = rng.randint(0, 13), rng.randint(0, 59), rng.randint(0, 59)
+        pad = rng.random() < 0.5
+        md = f"{m:02d}/{d:02d}" if pad else f"{m}/{d}"
+        values.append(f"{md}/{y} {h if not pad else f'{h:02d}'}:{mi:02d}:{s:02d} {rng.choice(['AM', 'PM'])}")
+
+    def py(v):
+        try:
+            return datetime.datetime.strptime(v, "%m/%d/%Y %I:%M:%S %p")
+        except ValueError:
+            return None
+    got = _one(spark, values, dates.incident_timestamp)
+    assert got == [py(v) for v in values]
