@@ -174,3 +174,31 @@ def test_command_line_runs_a_job(spark, tables_dir, tmp_path):
     assert len(_parts(out, ".gz")) >= 1
     with pytest.raises(Exception):
         main(["monthly_count_by_type", "--tables", tables_dir, "--out", str(tmp_path / "strict"), "--strict"])
+
+
+def test_quote_checks_against_python(spark):
+    import random
+    import re
+    rng = random.Random(9)
+    pieces = ["10.5", "11", "N/A", "", "12.0", "-0.25", ".5", "5.", "1e5", "abc", "3000000000",
+              "99999999999999999999"]
+    rows = []
+    for i in range(400):
+        n = rng.choice([5, 6, 7, 7, 7, 8])
+        fields = ["ABCD", "02-Jan-2019"] + [rng.choice(pieces) for _ in range(n - 2)]
+        rows.append(("f", i, ",".join(fields)))
+    lines = spark.createDataFrame(rows, "file_name string, line_number bigint, value string")
+    decimal = re.compile(r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)$")
+    integer = re.compile(r"^-?[0-9]+$")
+
+    def reason(value):
+        f = value.split(",")
+        if len(f) != 7:
+            return "field_count"
+        if not all(decimal.match(x) for x in f[2:6]):
+            return "bad_number"
+        if not integer.match(f[6]) or not -2 ** 63 <= int(f[6]) < 2 ** 63:
+            return "bad_number"
+        return None
+    got = {r.line_number: r.reason for r in quotes.quotes_checked(lines).collect()}
+    assert got == {i: reason(v) for _, i, v in rows}
