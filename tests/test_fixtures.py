@@ -186,3 +186,47 @@ def test_jobs_on_raw_text_exports(spark, tmp_path):
     quotes = spark.read.parquet(str(tmp_path / "quotes")).orderBy("stockticker").collect()
     assert [(q.stockticker, q.volume, q.openprice) for q in quotes] == [("AAA", 3000000000, 10.5),
                                                                         ("BBB", 0, 123456.789)]
+
+
+def test_feed_reasons_against_python_csv(spark):
+    import csv
+    import io
+    import random
+    import re
+    from rowsmith.schemas import CRIMES
+    rng = random.Random(21)
+    kinds = [f.dataType.simpleString() for f in CRIMES.fields]
+    samples = {"bigint": ["15000001", "x15", "", "-3"], "int": ["12", "", "1.5"],
+               "double": ["41.5", "-87.25", "", "N/A"], "boolean": ["true", "false", "", "N/A", "True"],
+               "string": ["THEFT", "BAG, PURSE", 'SAY "HI"', "", " SPACED "]}
+    rows = []
+    # Made-up export lines: valid, badly typed and cut short.
+    for i in range(300):
+        fields = [rng.choice(samples[k]) for k in kinds]
+        if rng.random() < 0.15:
+            fields = fields[:rng.randint(1, 21)]
+        buf = io.StringIO()
+        csv.writer(buf, lineterminator="").writerow(fields)
+        rows.append(("f", i, buf.getvalue()))
+    integer = re.compile(r"^-?[0-9]+$")
+    decimal = re.compile(r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)$")
+
+    def ok(kind, v):
+        if v == "":
+            return True
+        if kind in ("bigint", "int"):
+            return bool(integer.match(v))
+        if kind == "double":
+            return bool(decimal.match(v))
+        if kind == "boolean":
+            return v in ("true", "false")
+        return True
+
+    def reason(line):
+        f = next(csv.reader([line]))
+        if len(f) != 22:
+            return "field_count"
+        return None if all(ok(k, v) for k, v in zip(kinds, f)) else "bad_value"
+    df = spark.createDataFrame(rows, "file_name string, line_number bigint, value string")
+    got = {r.line_number: r.reason for r in feeds.parse_feed_lines(df).collect()}
+    assert got == {i: reason(v) for _, i, v in rows if v != ""}
