@@ -79,6 +79,7 @@ def test_csv_fields_round_trip_against_python_csv(spark):
     import io
     import random
     rng = random.Random(11)
+    # Made-up fields drawn from characters that matter to CSV quoting.
     alphabet = ['a', 'B', ' ', ',', '"', 'é', '1', '-', '(', ')']
     rows, expected = [], []
     for i in range(400):
@@ -99,6 +100,7 @@ def test_csv_fields_round_trip_against_python_csv(spark):
 def test_incident_dates_against_python_strptime(spark):
     import random
     rng = random.Random(5)
+    # Made-up dates, some impossible, with and without leading zeros.
     values = []
     for _ in range(400):
         m, d, y = rng.randint(0, 13), rng.randint(0, 32), rng.choice([2015, 2016, 2019, 2020])

@@ -180,6 +180,7 @@ def test_quote_checks_against_python(spark):
     import random
     import re
     rng = random.Random(9)
+    # Made-up quote lines built from valid and malformed pieces.
     pieces = ["10.5", "11", "N/A", "", "12.0", "-0.25", ".5", "5.", "1e5", "abc", "3000000000",
               "99999999999999999999"]
     rows = []
