@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowsmith.llm import bpe, decontaminate, licences
+from rowsmith.llm import bpe, decontaminate, language, licences, personal, quality
+from rowsmith.llm.storage import stored
 from rowsmith.tables import table_path
 
 
@@ -43,3 +44,44 @@ def licence_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
         F.array_join(names, ",").alias("base_labels"),
         F.array_join("labels", ",").alias("labels"), "score")
+
+
+def _held_out(parts: int, remainder: int) -> Column:
+    """Whether a document is kept from learning, by a checksum of its id."""
+    return F.crc32(F.col("doc_id").cast("string")) % parts == remainder
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely every document is of good quality, learned from two thirds of the labels."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    rows = stored(quality.add_statistics(docs).select("doc_id", "statistics"), "statistics")
+    labels = _table(spark, tables_dir, "labels").select("doc_id", F.col("quality").alias("label"))
+    model = quality.fit(rows.where(~_held_out(3, 1)).join(labels, "doc_id"))
+    scored = quality.add_score(rows, model)
+    return scored.select("doc_id", _held_out(3, 1).alias("held_out"), "score",
+                         (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, learned from three quarters of the labelled ones."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    model = language.fit(docs.where(~_held_out(4, 2)))
+    found = language.add_language(docs.select("doc_id", "text"), model)
+    return found.select("doc_id", _held_out(4, 2).alias("held_out"),
+                        F.col("language.lang").alias("lang_pred"), "language.score")
+
+
+def _listed(spans: str) -> Column:
+    """Spans as text: kind, start and end of each, comma-joined."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document: counts by kind and the places of all spans."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = personal.find_personal(docs, personal.train(docs)).select("doc_id", "personal.*")
+    kinds = F.col("base.kind")
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}")
+              for kind in personal.KINDS]
+    return found.select("doc_id", *counts, F.sha2(_listed("base"), 256).alias("base_sha256"),
+                        _listed("spans").alias("spans"))
