@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowsmith.llm import bpe, decontaminate, language, licences, personal, quality
+from rowsmith.llm import (
+    bpe,
+    chats,
+    decontaminate,
+    language,
+    licences,
+    neighbours,
+    personal,
+    quality,
+    similar,
+    urls,
+)
 from rowsmith.llm.storage import stored
 from rowsmith.tables import table_path
 
@@ -85,3 +96,30 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
               for kind in personal.KINDS]
     return found.select("doc_id", *counts, F.sha2(_listed("base"), 256).alias("base_sha256"),
                         _listed("spans").alias("spans"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth id, by inner product."""
+    vectors = _table(spark, tables_dir, "embeddings")
+    return neighbours.nearest(vectors.where(F.col("vec_id") % 20 == 0), vectors)
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their three-word shingles."""
+    return similar.similar_groups(_table(spark, tables_dir, "documents"), words=3, percent=90)
+
+
+#: Verdicts on hosts and the beginnings of their paths.
+URL_RULES = [("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"),
+             ("allow", "org/fr/")]
+
+
+def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether to keep every page, by its url."""
+    pages = _table(spark, tables_dir, "pages").select("page_id", "url")
+    return urls.judge_urls(pages, URL_RULES).select("page_id", "judged.*")
+
+
+def repaired_chats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every conversation with a legal order of roles, ready to join into one text."""
+    return chats.repair_chats(_table(spark, tables_dir, "conversations"))
