@@ -55,7 +55,7 @@ def _gram_sets(df: DataFrame, words: int, percent: int, whole: bool) -> DataFram
                 prefix = prefix_length(len(grams), percent)
                 shown = len(grams) if whole else prefix + prefix // 2 + 8
                 key = xxhash.xxh3_128_digest(grams.tobytes()) if len(grams) else None
-                out.append((key, len(grams), grams[:shown].view(np.int64)))
+                out.append((key, len(grams), grams[:shown].view(np.int64).copy()))
             yield pd.DataFrame(out, columns=["key", "n", "grams"])
 
     return df.select("i", sets("t").alias("s")).select("i", "s.*")

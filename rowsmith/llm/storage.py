@@ -7,12 +7,21 @@ from pyspark.sql import DataFrame
 from rowsmith.session import scratch_path
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def stored(df: DataFrame, purpose: str, batch_rows: int = 1000) -> DataFrame:
     """Write a table below ``spark.checkpoint.dir`` and read it back.
 
     Later steps then survive lost executors without repeating the work before, which, unlike
-    with ``checkpoint()``, is done only once.
+    with ``checkpoint()``, is done only once. Python workers get ``batch_rows`` rows at a time
+    meanwhile, as texts can be long.
     """
-    path = scratch_path(df.sparkSession, purpose)
-    df.write.parquet(path)
+    path, conf = scratch_path(df.sparkSession, purpose), df.sparkSession.conf
+    usual = conf.get(BATCH_ROWS)
+    conf.set(BATCH_ROWS, str(min(batch_rows, int(usual)) if int(usual) > 0 else batch_rows))
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.set(BATCH_ROWS, usual)
     return df.sparkSession.read.schema(df.schema).parquet(path)
