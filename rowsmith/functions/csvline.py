@@ -10,12 +10,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# One field followed by its comma: a quoted field (possessive, so long fields do not
-# backtrack) or any run of non-commas. The line gets a trailing comma appended first.
-_FIELD = r'("(?:[^"]++|"")*+"|[^,]*+),'
+# One field after its comma; the line gets a leading comma first. A comma inside quotes does
+# not end the field, wherever the quotes start; a quote that is never closed is a plain character.
+_FIELD = r',((?:[^",]++|"[^"]*+"|")*+)'
 
-INTEGER_TEXT = r"^-?[0-9]+$"
-DECIMAL_TEXT = r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+# \z is the very end; $ would also match before a final line end.
+INTEGER_TEXT = r"^-?[0-9]+\z"
+DECIMAL_TEXT = r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def _col(c) -> Column:
@@ -24,7 +25,7 @@ def _col(c) -> Column:
 
 def quoted_fields(c) -> Column:
     """Array of the raw fields of a CSV line, quotes still on."""
-    return F.regexp_extract_all(F.concat(_col(c), F.lit(",")), F.lit(_FIELD), 1)
+    return F.regexp_extract_all(F.concat(F.lit(","), _col(c)), F.lit(_FIELD), 1)
 
 
 def unquote(field: Column) -> Column:

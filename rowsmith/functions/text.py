@@ -30,6 +30,11 @@ def format_line(cols, sep: str) -> Column:
     return F.concat_ws(sep, *parts)
 
 
+def plain_number(c) -> Column:
+    """A money amount as text with one or two decimals, never with an exponent."""
+    return F.regexp_replace(_col(c).cast("decimal(38,2)").cast("string"), r"(\.[0-9])0\z", "$1")
+
+
 def strip_space(c) -> Column:
     """Remove leading and trailing white space (any Unicode white space, not only blanks)."""
     return F.regexp_replace(_col(c), r"(?U)^\s+|\s+$", "")

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowsmith import sinks
+from rowsmith.functions.text import plain_number
 from rowsmith.plans import feeds, incidents, quotes, retail, sql_jobs
 from rowsmith.schemas import CRIME_COLUMNS
 from rowsmith.tables import read_input
@@ -41,7 +42,8 @@ def daily_revenue_per_product(spark: SparkSession, tables_dir: str, out: str,
                                           _t(spark, tables_dir, "order_items"),
                                           _t(spark, tables_dir, "products"))
     order = [F.asc("order_day"), F.desc_nulls_last("revenue"), F.asc("product_name"), F.asc("product_id")]
-    sinks.write_delimited(df, out, ["order_day", "revenue", "product_name"], "\t",
+    sinks.write_delimited(df.withColumn("amount", plain_number("revenue")), out,
+                          ["order_day", "amount", "product_name"], "\t",
                           max_files=max_files, order_by=order, overwrite=overwrite)
 
 
@@ -117,15 +119,17 @@ def crime_feed_ingest(spark: SparkSession, lines: DataFrame, good_out: str, quar
 
 
 def crime_feed_upsert(spark: SparkSession, table: DataFrame, lines: DataFrame, new_table_out: str,
-                      quarantine_out: str) -> None:
+                      quarantine_out: str, overwrite: bool = False) -> None:
     """Write the merged incident table to a new path in one job commit, plus the quarantine.
 
-    The input table is never modified; running again with the same feed yields the same table.
+    The input table is never modified. With ``overwrite`` the job can run again with the same
+    arguments and leaves the same two tables.
     """
     parsed = feeds.parse_feed_lines(lines).persist()
     try:
-        sinks.write_parquet(feeds.quarantine(parsed), quarantine_out)
-        sinks.write_parquet(feeds.upsert(table, feeds.good_rows(parsed)), new_table_out)
+        sinks.write_parquet(feeds.quarantine(parsed), quarantine_out, overwrite=overwrite)
+        sinks.write_parquet(feeds.upsert(table, feeds.good_rows(parsed)), new_table_out,
+                            overwrite=overwrite)
     finally:
         parsed.unpersist()
 

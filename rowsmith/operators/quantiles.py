@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -20,42 +20,32 @@ def approx_quantiles(value: str, qs: Sequence[float], names: Sequence[str],
 
 
 def exact_median_by_group(df: DataFrame, group_cols: Sequence[str], value: str,
-                          name: str = "median", accuracy: int = 10000) -> DataFrame:
-    """Exact median of ``value`` per group without gathering a whole group in one place.
-
-    1. One aggregation gives each group's size and a bracket [lo, hi] from quantile
-       sketches at 0.5 -/+ 2/accuracy; the sketches' rank error (1/accuracy) guarantees the
-       middle ranks fall inside it.
-    2. A second aggregation counts each group's values below ``lo`` and collects only the
-       values inside the bracket, about 4/accuracy of the group however large it is.
-    3. The middle value(s) are read off that sorted slice by rank; for an even count the two
-       middle values are averaged.
-
-    Both aggregations combine map-side. A group whose middle ranks were not in its slice
-    (which the sketch bound rules out) gets a null median rather than a wrong one. Null
-    values are ignored, like ``median``.
+                          name: str = "median", width: float = 24.0) -> DataFrame:
+    """Exact median of ``value`` per group, found by counting.
+
+    Values are counted first, so however many rows share one, it is one row from there on.
+    Ranges of ``width`` are then counted to find those that hold the middle ranks, and only
+    inside these are single values ranked. Null values are ignored, like ``median``; a group
+    without others has no row.
     """
     keys = list(group_cols)
-    v = df.select(*keys, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    delta = 2.0 / accuracy
-    stats = v.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.percentile_approx("_v", [max(0.0, 0.5 - delta), min(1.0, 0.5 + delta)], accuracy).alias("_b"))
-    stats = stats.select(*keys, "_n", F.col("_b")[0].alias("_lo"), F.col("_b")[1].alias("_hi"))
-    inside = (F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi"))
-    sliced = (v.join(stats, keys)
-              .groupBy(*keys)
-              .agg(F.first("_n").alias("_n"),
-                   F.count(F.when(F.col("_v") < F.col("_lo"), 1)).alias("_below"),
-                   F.sort_array(F.collect_list(F.when(inside, F.col("_v")))).alias("_slice")))
-    k1 = F.floor((F.col("_n") + 1) / 2) - F.col("_below")
-    k2 = F.floor(F.col("_n") / 2) + 1 - F.col("_below")
-    size = F.size("_slice")
-    found = (k1 >= 1) & (k2 <= size)
-    median = (F.element_at("_slice", k1.cast("int")) + F.element_at("_slice", k2.cast("int"))) / 2
-    return sliced.select(*keys, F.when(found, median).alias(name))
-
-
-def exact_median(value: str) -> Column:
-    """Exact median as one aggregate column, for groups known to be small."""
-    return F.median(value)
+    counts = (df.select(*keys, F.col(value).cast("double").alias("_v")).where("_v is not null")
+              .groupBy(*keys, "_v").agg(F.count("*").alias("_n"))
+              .withColumn("_range", F.floor(F.col("_v") / width)))
+    ranges = counts.groupBy(*keys, "_range").agg(F.sum("_n").alias("_n"))
+    group = Window.partitionBy(*keys)
+    so_far = F.sum("_n").over(group.orderBy("_range"))
+    ranked = ranges.select(*keys, "_range", (so_far - F.col("_n")).alias("_before"), so_far.alias("_upto"),
+                           F.sum("_n").over(group).alias("_all"))
+    low, high = F.floor((F.col("_all") + 1) / 2), F.floor(F.col("_all") / 2) + 1
+    holds = lambda rank: (F.col("_before") < rank) & (rank <= F.col("_upto"))
+    middle = ranked.where(holds(low) | holds(high)).withColumns(
+        {**{f"_g{i}": F.col(k) for i, k in enumerate(keys)}, "_r": F.col("_range")}).drop(*keys, "_range", "_upto")
+    same = F.col("_range") == F.col("_r")
+    for i, key in enumerate(keys):
+        same = same & F.col(key).eqNullSafe(F.col(f"_g{i}"))
+    rank = F.col("_before") + F.sum("_n").over(Window.partitionBy(*keys, "_range").orderBy("_v"))
+    values = counts.join(middle, same).select(*keys, "_v", "_all", rank.alias("_rank"))
+    return values.groupBy(*keys).agg(
+        ((F.min(F.when(F.col("_rank") >= low, F.col("_v")))
+          + F.min(F.when(F.col("_rank") >= high, F.col("_v")))) / 2).alias(name))

@@ -8,25 +8,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def approx_distinct_exact_when_small(df: DataFrame, group_cols: Sequence[str], value_col: str,
-                                     name: str, rsd: float = 0.01,
-                                     exact_below: int = 100) -> DataFrame:
-    """Distinct non-null values of ``value_col`` per group: HyperLogLog++, exact for small groups.
-
-    Every group gets an HLL++ estimate with relative standard deviation ``rsd`` (fixed
-    memory per group, merged map-side). Groups whose estimate is below four times
-    ``exact_below`` are recounted exactly; only their rows take part in that second
-    aggregation, so the cost of exactness is bounded by the small groups.
+def approx_distinct(df: DataFrame, group_cols: Sequence[str], value_col: str, name: str,
+                    log_entries: int = 14) -> DataFrame:
+    """Distinct non-null values of ``value_col`` per group from one theta sketch each.
+
+    A sketch keeps up to 2^``log_entries`` hashes. Groups with fewer distinct values are counted
+    exactly, the others within about one percent. Sketches are merged map-side.
     """
-    keys = list(group_cols)
-    est = df.groupBy(*keys).agg(F.approx_count_distinct(value_col, rsd).alias("_est"))
-    small = est.where(F.col("_est") < 4 * exact_below).select(*keys)
-    exact = (df.join(small, keys, "left_semi")
-             .where(F.col(value_col).isNotNull())
-             .select(*keys, value_col).distinct()
-             .groupBy(*keys).agg(F.count(F.lit(1)).alias("_exact")))
-    return (est.join(exact, keys, "left")
-            .select(*keys, F.coalesce("_exact", "_est").cast("bigint").alias(name)))
+    sketch = F.theta_sketch_agg(value_col, log_entries)
+    return df.groupBy(*group_cols).agg(
+        F.coalesce(F.theta_sketch_estimate(sketch), F.lit(0)).cast("bigint").alias(name))
 
 
 def heavy_hitters(df: DataFrame, col: str, support: float, name: str = "est_count") -> DataFrame:

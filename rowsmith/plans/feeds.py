@@ -39,7 +39,7 @@ def classify_feed_lines(lines: DataFrame) -> DataFrame:
     for good records. String fields are kept untrimmed; one trailing carriage return is
     removed first.
     """
-    value = F.regexp_replace("value", "\r$", "")
+    value = F.regexp_replace("value", r"\r\z", "")
     kind = (F.when(value == "", F.lit("empty")).when(value == F.lit(CRIME_HEADER), F.lit("header"))
             .otherwise(F.lit("record")))
     base = lines.select("file_name", "line_number", value.alias("value"), kind.alias("kind"))

@@ -6,6 +6,8 @@ by ``updated_on``. Text categories are taken exactly as stored, with null counte
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,15 +17,20 @@ from rowsmith.functions.geo import haversine_km
 from rowsmith.functions.text import strip_space, type_key
 from rowsmith.operators.quantiles import approx_quantiles, exact_median_by_group
 from rowsmith.operators.relational import top_k, top_k_per_group
-from rowsmith.operators.sketches import approx_distinct_exact_when_small, heavy_hitters
+from rowsmith.operators.sketches import approx_distinct, heavy_hitters
 from rowsmith.operators.versions import latest_per_key
 from rowsmith.schemas import CRIME_COLUMNS
 from rowsmith.session import ensure_checkpoint_dir
 
 
-def current_records(crimes: DataFrame) -> DataFrame:
-    """One row per id: the version with the latest ``updated_on`` (all 22 columns unchanged)."""
-    return latest_per_key(crimes, ["id"], [incident_instant("updated_on")], CRIME_COLUMNS)
+def current_records(crimes: DataFrame, columns: Sequence[str] = CRIME_COLUMNS) -> DataFrame:
+    """One row per id: the version with the latest ``updated_on``, its columns unchanged.
+
+    Only ``columns``, the id and the update time are read and shuffled, so reports should name
+    the ones they use.
+    """
+    return latest_per_key(crimes, ["id"], [incident_instant("updated_on")],
+                          list(dict.fromkeys(["id", *columns])))
 
 
 def monthly_count_by_type(crimes: DataFrame, strict: bool = False) -> DataFrame:
@@ -95,9 +102,8 @@ def report_lag_by_type(current: DataFrame) -> DataFrame:
     """Records, exact median and maximum reporting lag per type.
 
     The median comes from :func:`exact_median_by_group`, which never gathers a whole type in
-    one task, so one type holding most of the records costs no more than the others. It
-    reads the lags twice, so the two-column lag table is checkpointed once instead of
-    deduplicating the incident table twice.
+    one task, so one type holding most of the records costs no more than the others. The
+    two-column lag table is checkpointed, as it is read more than once.
     """
     ensure_checkpoint_dir(current.sparkSession)
     lags = lag_records(current).checkpoint()
@@ -195,10 +201,13 @@ def crimes_within_radius(crimes: DataFrame, lat: float = 40.25, lon: float = -90
     dlat = math.degrees(radius_km / 6371.0) * 1.01 + 1e-6
     widest = math.cos(math.radians(min(89.0, abs(lat) + dlat)))
     dlon = min(180.0, dlat / widest)
+    east = F.col("longitude").between
+    # The box may reach across the date line, where longitudes start again from -180.
     in_box = (F.col("latitude").between(lat - dlat, lat + dlat)
-              & F.col("longitude").between(lon - dlon, lon + dlon))
+              & (east(lon - dlon, lon + dlon) | east(lon - dlon + 360, 180) | east(-180, lon + dlon - 360)))
     candidates = crimes.where(in_box).select("id").distinct()
-    current = current_records(crimes.join(candidates, "id", "left_semi"))
+    current = current_records(crimes.join(candidates, "id", "left_semi"),
+                              ["crime_type", "latitude", "longitude"])
     return (current.where(in_box)
             .select("id", "crime_type",
                     haversine_km("latitude", "longitude", lat, lon).alias("distance_km"))
@@ -240,7 +249,7 @@ def monthly_rolling_12(monthly_counts: DataFrame) -> DataFrame:
 
 def approx_distinct_blocks_per_type(crimes: DataFrame) -> DataFrame:
     typed = crimes.select(type_key("crime_type").alias("crime_type"), "block")
-    return approx_distinct_exact_when_small(typed, ["crime_type"], "block", "approx_blocks")
+    return approx_distinct(typed, ["crime_type"], "block", "approx_blocks")
 
 
 def approx_heavy_beats(crimes: DataFrame, support: float = 0.0095) -> DataFrame:

@@ -141,9 +141,9 @@ def customer_first_order_cohort(orders: DataFrame) -> DataFrame:
 
 # Revenue
 
-def daily_revenue_per_product(orders: DataFrame, items: DataFrame, products: DataFrame,
-                              statuses=EARNED_STATUSES) -> DataFrame:
-    """Revenue per calendar day and product id, with the product name, sorted for output.
+def product_revenue_by_day(orders: DataFrame, items: DataFrame, products: DataFrame,
+                           statuses=EARNED_STATUSES) -> DataFrame:
+    """Revenue per calendar day and product id, with the product name.
 
     Aggregation happens before the name lookup, so the product join sees one row per
     (day, product) rather than one per item; grouping is by id because names repeat.
@@ -154,9 +154,14 @@ def daily_revenue_per_product(orders: DataFrame, items: DataFrame, products: Dat
                .agg(F.sum("order_item_subtotal").alias("revenue")))
     named = join_lookup(per_day, products, "product_id", ["product_name"])
     return (named.select("order_day", "product_id",
-                         F.round("revenue", 2).cast("double").alias("revenue"), "product_name")
-            .orderBy(F.asc("order_day"), F.desc_nulls_last("revenue"),
-                     F.asc("product_name"), F.asc("product_id")))
+                         F.round("revenue", 2).cast("double").alias("revenue"), "product_name"))
+
+
+def daily_revenue_per_product(orders: DataFrame, items: DataFrame, products: DataFrame,
+                              statuses=EARNED_STATUSES) -> DataFrame:
+    """:func:`product_revenue_by_day` sorted for output: by day and falling revenue."""
+    return product_revenue_by_day(orders, items, products, statuses).orderBy(
+        F.asc("order_day"), F.desc_nulls_last("revenue"), F.asc("product_name"), F.asc("product_id"))
 
 
 def top_products_per_day(daily_product_revenue: DataFrame, k: int = 3) -> DataFrame:
@@ -202,11 +207,17 @@ def daily_revenue_running_total(daily: DataFrame) -> DataFrame:
 
 
 def revenue_per_state_month(orders: DataFrame, items: DataFrame, customers: DataFrame) -> DataFrame:
-    pairs = earned_pairs(orders, items)
+    """Monthly revenue and buying customers per state.
+
+    Revenue is summed per month and customer before the join, so a customer with a large share
+    of all orders is one row a month there.
+    """
     c = customers.select(F.col("customer_id").alias("order_customer_id"), "customer_state")
-    return (pairs.join(c, "order_customer_id")
-            .groupBy(month_key("order_date").alias("order_month"), "customer_state")
-            .agg(F.coalesce(F.sum("order_item_subtotal"), F.lit(0)).cast(MONEY).alias("revenue"),
+    spent = (earned_pairs(orders, items)
+             .groupBy(month_key("order_date").alias("order_month"), "order_customer_id")
+             .agg(F.sum("order_item_subtotal").alias("spent")))
+    return (spent.join(c, "order_customer_id").groupBy("order_month", "customer_state")
+            .agg(F.coalesce(F.sum("spent"), F.lit(0)).cast(MONEY).alias("revenue"),
                  F.count_distinct("order_customer_id").alias("n_customers")))
 
 
@@ -215,7 +226,7 @@ def revenue_by_department_month(orders: DataFrame, items: DataFrame, products: D
     """Monthly revenue per department through product -> category -> department.
 
     Items are first reduced to (month, product); the catalogue tree is then attached to
-    that much smaller table. Categories and departments are fixed-size and broadcast.
+    that much smaller table.
     """
     pairs = earned_pairs(orders, items)
     per_product = (pairs.groupBy(month_key("order_date").alias("order_month"),
@@ -225,8 +236,8 @@ def revenue_by_department_month(orders: DataFrame, items: DataFrame, products: D
     p = products.select("product_id", F.col("product_category_id").alias("category_id"))
     c = categories.select("category_id", F.col("category_department_id").alias("department_id"))
     tree = (per_product.join(p, "product_id")
-            .join(F.broadcast(c), "category_id")
-            .join(F.broadcast(departments.select("department_id", "department_name")), "department_id"))
+            .join(c, "category_id")
+            .join(departments.select("department_id", "department_name"), "department_id"))
     return (tree.groupBy("order_month", "department_id", "department_name")
             .agg(F.coalesce(F.sum("revenue"), F.lit(0)).cast(MONEY).alias("revenue"),
                  F.sum("n_pairs").cast("bigint").alias("n_pairs"))
@@ -242,7 +253,7 @@ def revenue_by_category_day(orders: DataFrame, items: DataFrame, products: DataF
                         F.sum("order_item_quantity").alias("units")))
     p = products.select("product_id", F.col("product_category_id").alias("category_id"))
     c = categories.select("category_id", "category_name")
-    tree = per_product.join(p, "product_id").join(F.broadcast(c), "category_id")
+    tree = per_product.join(p, "product_id").join(c, "category_id")
     return (tree.groupBy("order_day", "category_id", "category_name")
             .agg(F.coalesce(F.sum("revenue"), F.lit(0)).cast(MONEY).alias("revenue"),
                  F.coalesce(F.sum("units"), F.lit(0)).cast("bigint").alias("units"))
@@ -273,7 +284,7 @@ def category_price_stats(products: DataFrame, categories: DataFrame) -> DataFram
                   (F.sum("product_price").cast("double") / F.count("product_price")).alias("avg_price"),
                   F.count(F.when(F.col("product_price") == 0, F.lit(1))).alias("n_zero_price")))
     c = categories.select("category_id", "category_name")
-    return (stats.join(F.broadcast(c), "category_id", "left")
+    return (stats.join(c, "category_id", "left")
             .select("category_id", "category_name", "n_products", "min_price", "max_price",
                     "avg_price", "n_zero_price"))
 
@@ -337,10 +348,10 @@ def validate_order_items(items: DataFrame, orders: DataFrame, products: DataFram
 
 def approx_distinct_customers_per_month(orders: DataFrame) -> DataFrame:
     """Distinct ordering customers per month by HyperLogLog++, exact for small months."""
-    from rowsmith.operators.sketches import approx_distinct_exact_when_small
+    from rowsmith.operators.sketches import approx_distinct
     o = (orders.where(F.col("order_date").isNotNull() & F.col("order_customer_id").isNotNull())
          .select(month_key("order_date").alias("order_month"), "order_customer_id"))
-    return approx_distinct_exact_when_small(o, ["order_month"], "order_customer_id", "approx_customers")
+    return approx_distinct(o, ["order_month"], "order_customer_id", "approx_customers")
 
 
 def approx_order_value_quantiles(orders: DataFrame, items: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rowsmith.plans import incidents, sql_jobs
+from rowsmith.schemas import CRIME_COLUMNS
 from rowsmith.tables import read_table
 
 
@@ -12,8 +13,8 @@ def _crimes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "crimes")
 
 
-def _current(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return incidents.current_records(_crimes(spark, tables_dir))
+def _current(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+    return incidents.current_records(_crimes(spark, tables_dir), columns or CRIME_COLUMNS)
 
 
 def crime_current_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -64,52 +65,62 @@ def crime_field_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def report_lag_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records, exact median and maximum hours from incident to last update, per type."""
-    return incidents.report_lag_by_type(_current(spark, tables_dir))
+    return incidents.report_lag_by_type(
+        _current(spark, tables_dir, "crime_type", "crime_date", "updated_on"))
 
 
 def approx_report_lag_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate 50th, 90th and 99th percentile reporting lag per type."""
-    return incidents.approx_report_lag_quantiles(_current(spark, tables_dir))
+    return incidents.approx_report_lag_quantiles(
+        _current(spark, tables_dir, "crime_type", "crime_date", "updated_on"))
 
 
 def location_desc_normalized_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Incidents and raw spellings per cleaned (trimmed, upper-cased) location description."""
-    return incidents.location_desc_normalized_counts(_current(spark, tables_dir))
+    return incidents.location_desc_normalized_counts(
+        _current(spark, tables_dir, "location_desc"))
 
 
 def top_blocks_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten street blocks with most incidents in each year, ranked."""
-    return incidents.top_blocks_per_year(_current(spark, tables_dir))
+    return incidents.top_blocks_per_year(
+        _current(spark, tables_dir, "year", "block"))
 
 
 def arrest_rate_by_type_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Incidents, known and true arrest flags and arrest rate per year and type."""
-    return incidents.arrest_rate_by_type_year(_current(spark, tables_dir))
+    return incidents.arrest_rate_by_type_year(
+        _current(spark, tables_dir, "year", "crime_type", "arrest"))
 
 
 def crimes_by_hour_of_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Incidents per hour of the day and domestic flag."""
-    return incidents.crimes_by_hour_of_day(_current(spark, tables_dir))
+    return incidents.crimes_by_hour_of_day(
+        _current(spark, tables_dir, "crime_date", "domestic"))
 
 
 def top_types_per_district(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The three most frequent types in each district, ranked."""
-    return incidents.top_types_per_district(_current(spark, tables_dir))
+    return incidents.top_types_per_district(
+        _current(spark, tables_dir, "district", "crime_type"))
 
 
 def domestic_share_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Incidents, known and true domestic flags and domestic share per month."""
-    return incidents.domestic_share_by_month(_current(spark, tables_dir))
+    return incidents.domestic_share_by_month(
+        _current(spark, tables_dir, "crime_date", "domestic"))
 
 
 def community_area_year_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Incidents and arrests per community area and year."""
-    return incidents.community_area_year_counts(_current(spark, tables_dir))
+    return incidents.community_area_year_counts(
+        _current(spark, tables_dir, "community_area", "year", "arrest"))
 
 
 def type_year_over_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Incidents per type and year with the previous year's count and the relative change."""
-    return incidents.type_year_over_year(_current(spark, tables_dir))
+    return incidents.type_year_over_year(
+        _current(spark, tables_dir, "crime_type", "year"))
 
 
 def crimes_within_radius(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -119,7 +130,8 @@ def crimes_within_radius(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def grid_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The twenty 0.01-degree map cells with most incidents, ranked."""
-    return incidents.grid_hotspots(_current(spark, tables_dir))
+    return incidents.grid_hotspots(
+        _current(spark, tables_dir, "latitude", "longitude"))
 
 
 def case_number_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -310,14 +322,10 @@ def crime_json_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def crime_parquet_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the current records partitioned by year to scratch space, rerun, and read them back.
-
-    The second write replaces the dataset the first one made, as a scheduled rerun would.
-    """
+    """Write the current records partitioned by year to scratch space and read them back."""
     from rowsmith.jobs import crime_parquet_by_year as write
-    from rowsmith.schemas import CRIMES, CRIME_COLUMNS
+    from rowsmith.schemas import CRIMES
     from rowsmith.session import scratch_path
     target = scratch_path(spark, "crimes-by-year")
     write(spark, tables_dir, target)
-    write(spark, tables_dir, target, overwrite=True)
     return spark.read.schema(CRIMES).parquet(target).select(*CRIME_COLUMNS)

@@ -23,23 +23,26 @@ def customer_households(spark: SparkSession, tables_dir: str) -> DataFrame:
     return households.customer_households(read_table(spark, tables_dir, "customers"))
 
 
-def _current(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return incidents.current_records(read_table(spark, tables_dir, "crimes"))
+def _current(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+    return incidents.current_records(read_table(spark, tables_dir, "crimes"), columns)
 
 
 def arrest_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Arrest probability for every record from 2018 on, learned from records up to 2017."""
-    return learning.arrest_classifier(_current(spark, tables_dir))
+    return learning.arrest_classifier(_current(
+        spark, tables_dir, "year", "arrest", "crime_type", "iucr", "fbi_code", "location_desc",
+        "district", "domestic"))
 
 
 def crime_type_from_description(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted primary type for every labelled record from 2018 on, from its description."""
-    return learning.type_from_description(_current(spark, tables_dir))
+    return learning.type_from_description(
+        _current(spark, tables_dir, "year", "description", "crime_type"))
 
 
 def crime_hotspot_kmeans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Eight k-means centres of incident coordinates with the number of incidents in each."""
-    return learning.hotspot_kmeans(_current(spark, tables_dir))
+    return learning.hotspot_kmeans(_current(spark, tables_dir, "latitude", "longitude"))
 
 
 # The same results in plain SQL over a view named ``order_items``.

@@ -42,7 +42,9 @@ def top_products_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The three products with most revenue on every day, ranked 1 to 3 (ties by product
     id).
     """
-    return retail.top_products_per_day(daily_revenue_per_product(spark, tables_dir))
+    return retail.top_products_per_day(retail.product_revenue_by_day(
+        _t(spark, tables_dir, "retail_orders"), _t(spark, tables_dir, "order_items"),
+        _t(spark, tables_dir, "products")))
 
 
 def daily_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:

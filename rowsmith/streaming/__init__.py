@@ -4,15 +4,17 @@ Sources are folders that new Parquet files land in (one file per arriving batch
 Stateful aggregations keep their state in the query's checkpoint, so a stopped or crashed
 job resumes from its last committed batch without losing or double-counting rows.
 
-Keyed results are published with ``foreachBatch``: each micro-batch writes the rows whose
-aggregate changed into its own ``batch_id=<n>`` folder. A batch replayed after a crash finds
-its folder already written and leaves it alone (the replay would produce the same rows), so
-the sink is idempotent and never deletes anything. The current result is the newest row per
-key across batch folders (:func:`read_keyed_snapshot`).
+Results are published with ``foreachBatch``: each micro-batch writes its rows into a folder of
+its own and, once that is complete, a line that says so. A batch cut off in the middle is
+written again to another folder when the job restarts, and readers take one completed folder of
+each batch, so a crash neither loses nor repeats rows, and nothing is ever deleted. The current
+result of a keyed stream is the newest row per key over all batches
+(:func:`read_keyed_snapshot`).
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +26,6 @@ from rowsmith.functions.dates import incident_instant, incident_month
 from rowsmith.functions.text import type_key
 from rowsmith.plans import feeds, quotes
 from rowsmith.plans.retail import EARNED_STATUSES
-from rowsmith.schemas import CRIME_COLUMNS
 
 
 def read_landing(spark: SparkSession, landing_dir: str, schema: T.StructType,
@@ -47,41 +48,53 @@ def _start(stream: DataFrame, sink, checkpoint_dir: str, output_mode: str,
     return writer.start()
 
 
-def start_keyed_updates(updates: DataFrame, out_dir: str, checkpoint_dir: str,
-                        available_now: bool = True, name: str | None = None) -> StreamingQuery:
-    """Run a streaming aggregation in update mode, publishing changed rows per batch."""
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("ignore").parquet(f"{out_dir}/batch_id={batch_id}")
-    return _start(updates, sink, checkpoint_dir, "update", available_now, name)
+def publish(batch: DataFrame, out_dir: str, batch_id: int) -> None:
+    """Write a batch to a new folder and then record that it is complete."""
+    attempt = f"a{uuid.uuid4().hex}"
+    batch.write.parquet(f"{out_dir}/batch_id={batch_id}/attempt={attempt}")
+    done = batch.sparkSession.range(1).select(F.lit(batch_id).cast("int").alias("batch_id"),
+                                              F.lit(attempt).alias("attempt"))
+    done.coalesce(1).write.mode("append").parquet(f"{out_dir}/_complete")
 
 
-def _latest_compaction(spark: SparkSession, out_dir: str) -> int | None:
-    """Batch id up to which the published rows were last compacted, if ever."""
+def _completed(spark: SparkSession, out_dir: str) -> DataFrame:
+    """One completed folder of every batch; no rows before the first one."""
     from pyspark.errors import AnalysisException
     try:
-        marks = spark.read.parquet(f"{out_dir}/_compacted").select("upto").distinct()
+        marks = spark.read.schema("batch_id int, attempt string").parquet(f"{out_dir}/_complete")
     except AnalysisException:
-        return None
-    top = marks.agg(F.max("upto")).first()[0]
-    return None if top is None else int(top)
+        return spark.createDataFrame([], "batch_id int, attempt string")
+    return marks.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
+
+
+def read_published(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The rows of all complete batches with their ``batch_id``."""
+    return (spark.read.parquet(out_dir)
+            .join(_completed(spark, out_dir), ["batch_id", "attempt"], "left_semi").drop("attempt"))
+
+
+def start_keyed_updates(updates: DataFrame, out_dir: str, checkpoint_dir: str,
+                        available_now: bool = True, name: str | None = None) -> StreamingQuery:
+    """Run a streaming aggregation in update mode, publishing changed rows per batch."""
+    return _start(updates, lambda batch, number: publish(batch, out_dir, number), checkpoint_dir,
+                  "update", available_now, name)
 
 
 def read_keyed_snapshot(spark: SparkSession, out_dir: str, keys: Sequence[str],
                         through_batch: int | None = None) -> DataFrame:
     """The current result of a keyed update stream: the latest published row of every key.
 
-    Reads the newest compacted snapshot (if any) plus only the batch folders after it; the
-    ``batch_id`` partition filter prunes older folders without listing their files.
+    Reads the newest compacted snapshot (if any) plus only the batch folders after it.
     ``through_batch`` stops at that batch, giving the result as it stood then.
     """
     from rowsmith.operators.versions import latest_per_key
-    upto = _latest_compaction(spark, out_dir)
-    published = spark.read.parquet(out_dir)
+    compacted = f"{out_dir}/_compacted"
+    upto = _completed(spark, compacted).agg(F.max("batch_id")).first()[0]
+    published = read_published(spark, out_dir)
     if through_batch is not None:
         published = published.where(F.col("batch_id") <= through_batch)
     if upto is not None:
-        base = (spark.read.parquet(f"{out_dir}/_compacted").where(F.col("upto") == upto)
-                .drop("upto").withColumn("batch_id", F.lit(upto)))
+        base = read_published(spark, compacted).where(F.col("batch_id") == upto)
         published = base.unionByName(published.where(F.col("batch_id") > upto))
     cols = [c for c in published.columns if c != "batch_id"]
     latest = latest_per_key(published, list(keys), [F.col("batch_id")], cols + ["batch_id"])
@@ -91,16 +104,15 @@ def read_keyed_snapshot(spark: SparkSession, out_dir: str, keys: Sequence[str],
 def compact_keyed_snapshot(spark: SparkSession, out_dir: str, keys: Sequence[str]) -> int | None:
     """Write the current snapshot once, so later reads skip every batch folder before it.
 
-    The snapshot goes to ``_compacted/upto=<last batch id>`` (ignored by readers of the batch
-    folders, since it starts with an underscore); nothing is deleted. Returns that batch id.
+    It is published below ``_compacted`` under the number of the last batch that it covers, and
+    like a batch it counts only once complete. Returns that number.
     """
-    published = spark.read.parquet(out_dir)
-    last = published.agg(F.max("batch_id")).first()[0]
-    if last is None or last == _latest_compaction(spark, out_dir):
-        return _latest_compaction(spark, out_dir)
-    snapshot = read_keyed_snapshot(spark, out_dir, keys, through_batch=int(last))
-    snapshot.write.mode("ignore").parquet(f"{out_dir}/_compacted/upto={int(last)}")
-    return int(last)
+    last = _completed(spark, out_dir).agg(F.max("batch_id")).first()[0]
+    done = _completed(spark, f"{out_dir}/_compacted").agg(F.max("batch_id")).first()[0]
+    if last is not None and last != done:
+        publish(read_keyed_snapshot(spark, out_dir, keys, through_batch=last),
+                f"{out_dir}/_compacted", last)
+    return last
 
 
 # Incident streams
@@ -113,12 +125,10 @@ def monthly_counts_updates(crimes: DataFrame) -> DataFrame:
             .select("crime_month", "crime_count", "crime_type"))
 
 
-def current_record_updates(crimes: DataFrame) -> DataFrame:
-    """Newest version per incident id as versions arrive, in any order."""
-    payload = F.struct(*[F.col(c) for c in CRIME_COLUMNS if c != "id"])
-    return (crimes.groupBy("id")
-            .agg(F.max_by(payload, F.struct(incident_instant("updated_on"))).alias("_row"))
-            .select("id", "_row.*"))
+def district_updates(crimes: DataFrame) -> DataFrame:
+    """District and arrest flag of each incident's newest version, as versions arrive in any order."""
+    newest = F.max_by(F.struct("district", "arrest"), incident_instant("updated_on"))
+    return crimes.groupBy("id").agg(newest.alias("_row")).select("id", "_row.*")
 
 
 def arrests_per_district(current: DataFrame) -> DataFrame:
@@ -127,69 +137,6 @@ def arrests_per_district(current: DataFrame) -> DataFrame:
                  F.count(F.when(F.col("arrest"), 1)).alias("n_arrests")))
 
 
-DISTRICT_DELTA_SCHEMA = "district string, d_records long, d_arrests long"
-_VERSION_STATE_SCHEMA = "ts long, district string, arrest boolean"
-
-
-def _district_deltas(key, batches, state):
-    """Per incident id: when a newer version arrives, retract the old one and add the new one."""
-    import pandas as pd
-    best = None
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        row = pdf.loc[pdf["ts"].idxmax()]
-        if best is None or row["ts"] > best[0]:
-            best = (int(row["ts"]), row["district"], row["arrest"])
-    if best is None:
-        return
-    ts, district, arrest = best
-    district = None if pd.isna(district) else district
-    arrest = None if pd.isna(arrest) else bool(arrest)
-    rows = []
-    if state.exists:
-        old_ts, old_district, old_arrest = state.get
-        if ts <= old_ts:
-            return
-        rows.append((old_district, -1, -int(bool(old_arrest))))
-    rows.append((district, 1, int(bool(arrest))))
-    state.update((ts, district, arrest))
-    yield pd.DataFrame(rows, columns=["district", "d_records", "d_arrests"])
-
-
-def district_arrest_deltas(crimes: DataFrame) -> DataFrame:
-    """Changes to (district records, arrests) as newer versions of incidents arrive.
-
-    State per incident id is its current version's update time, district and arrest flag,
-    kept in the checkpoint by ``applyInPandasWithState``. A newer version emits -1 for the
-    district it leaves and +1 for the one it joins; an older or repeated version emits
-    nothing. Summing the deltas per district gives the counts over current records.
-    """
-    from pyspark.sql.streaming.state import GroupStateTimeout
-    versions = crimes.select("id", F.unix_micros(incident_instant("updated_on")).alias("ts"),
-                             "district", "arrest").where(F.col("ts").isNotNull())
-    return versions.groupBy("id").applyInPandasWithState(
-        _district_deltas, DISTRICT_DELTA_SCHEMA, _VERSION_STATE_SCHEMA, "append",
-        GroupStateTimeout.NoTimeout)
-
-
-def start_district_counts(deltas: DataFrame, out_dir: str, checkpoint_dir: str,
-                          available_now: bool = True, name: str | None = None) -> StreamingQuery:
-    """Publish each batch's per-district deltas once (replays are skipped)."""
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        (batch.groupBy("district").agg(F.sum("d_records").alias("d_records"),
-                                       F.sum("d_arrests").alias("d_arrests"))
-         .write.mode("ignore").parquet(f"{out_dir}/batch_id={batch_id}"))
-    return _start(deltas, sink, checkpoint_dir, "append", available_now, name)
-
-
-def read_district_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Records and arrests per district over current records: the sum of all deltas."""
-    return (spark.read.parquet(out_dir).groupBy("district")
-            .agg(F.sum("d_records").alias("n_records"), F.sum("d_arrests").alias("n_arrests"))
-            .where(F.col("n_records") > 0))
-
-
 def hourly_counts_with_watermark(crimes: DataFrame, lateness: str = "2 days") -> DataFrame:
     """Incidents per event-time hour; a window closes ``lateness`` after the newest event seen,
     and rows arriving for a closed window are dropped. Wall-clock incident times are used
@@ -205,15 +152,13 @@ def hourly_counts_with_watermark(crimes: DataFrame, lateness: str = "2 days") ->
 
 def start_appends(stream: DataFrame, out_dir: str, checkpoint_dir: str,
                   available_now: bool = True, name: str | None = None) -> StreamingQuery:
-    """Append-mode output (e.g. closed windows) written once per batch; replays are skipped."""
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("ignore").parquet(f"{out_dir}/batch_id={batch_id}")
-    return _start(stream, sink, checkpoint_dir, "append", available_now, name)
+    """Append-mode output, such as closed windows, published once per batch."""
+    return _start(stream, lambda batch, number: publish(batch, out_dir, number), checkpoint_dir,
+                  "append", available_now, name)
 
 
 def read_appended(spark: SparkSession, out_dir: str) -> DataFrame:
-    df = spark.read.parquet(out_dir)
-    return df.drop("batch_id")
+    return read_published(spark, out_dir).drop("batch_id")
 
 
 # Incident feed streams
@@ -224,25 +169,19 @@ def start_feed_ingest(lines: DataFrame, good_dir: str, quarantine_dir: str, chec
     def sink(batch: DataFrame, batch_id: int) -> None:
         parsed = feeds.parse_feed_lines(batch).persist()
         try:
-            feeds.good_rows(parsed).write.mode("ignore").parquet(f"{good_dir}/batch_id={batch_id}")
-            feeds.quarantine(parsed).write.mode("ignore").parquet(f"{quarantine_dir}/batch_id={batch_id}")
+            publish(feeds.good_rows(parsed), good_dir, batch_id)
+            publish(feeds.quarantine(parsed), quarantine_dir, batch_id)
         finally:
             parsed.unpersist()
     return _start(lines, sink, checkpoint_dir, "append", available_now, name)
 
 
-def feed_upsert_updates(table: DataFrame, lines: DataFrame) -> DataFrame:
-    """Newest version per id over the starting table and arriving feed lines (feed wins ties)."""
-    t = table.select(*CRIME_COLUMNS, F.lit(0).alias("_src"),
-                     F.lit(None).cast("string").alias("_file"), F.lit(None).cast("bigint").alias("_line"))
-    good = feeds.good_rows(feeds.parse_feed_lines(lines))
-    f = good.select(*CRIME_COLUMNS, F.lit(1).alias("_src"), F.col("file_name").alias("_file"),
-                    F.col("line_number").alias("_line"))
-    payload = F.struct(*[F.col(c) for c in CRIME_COLUMNS if c != "id"])
-    order = F.struct(incident_instant("updated_on"), F.col("_src"), F.col("_file"), F.col("_line"))
-    return (t.unionByName(f).groupBy("id")
-            .agg(F.max_by(payload, order).alias("_row"))
-            .select("id", "_row.*"))
+def read_upserted(spark: SparkSession, table: DataFrame, good_dir: str) -> DataFrame:
+    """The incident table with all feed rows that :func:`start_feed_ingest` has written so far.
+
+    Only the feed goes through the stream; the table is merged when it is read.
+    """
+    return feeds.upsert(table, read_appended(spark, good_dir))
 
 
 # Retail streams

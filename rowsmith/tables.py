@@ -30,8 +30,9 @@ class TextExports:
     Expected sub-folders: ``customers``, ``orders``, ``order_items``, ``products``,
     ``categories`` and ``departments`` (headerless comma-separated; product names may be
     double-quoted), ``crimes`` (incident CSV with header lines anywhere) and ``nyse`` or
-    ``crime_feed`` (raw lines, exposed as line tables). Text files carry no line numbers, so
-    the line tables built here have ``line_number`` null and rely on ``file_name`` alone.
+    ``crime_feed`` (raw lines, exposed as line tables). ``line_number`` there grows from line to
+    line of a file but leaves gaps: it is where the line's block starts, in bytes, plus the
+    number of lines its task has read before.
     """
 
     FOLDERS = {"retail_orders": "orders", "ticker_lines": "nyse", "crime_feed_lines": "crime_feed"}
@@ -51,9 +52,10 @@ class TextExports:
         if name == "crimes":
             return sources.scan_drop_header(spark, path, schemas.CRIMES, CRIME_HEADER)
         if name in ("ticker_lines", "crime_feed_lines"):
-            return (sources.scan_text(spark, path)
-                    .select(F.input_file_name().alias("file_name"),
-                            F.lit(None).cast("bigint").alias("line_number"), "value"))
+            read_before = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+            return sources.scan_text(spark, path).select(
+                F.col("_metadata.file_path").alias("file_name"),
+                (F.col("_metadata.file_block_start") + read_before).alias("line_number"), "value")
         if name == "products":
             return sources.scan_quoted_csv(spark, path, schemas.PRODUCTS, header=False)
         return sources.scan_delimited(spark, path, schemas.TABLES[name])

@@ -130,12 +130,14 @@ def test_exact_median_by_group_brute_force(spark):
     # Made-up values: a hot group with many rows and repeats, small groups, nulls.
     rows = [("hot", float(rng.randint(0, 500))) for _ in range(20000)]
     rows += [("one", 3.0), ("two", 1.0), ("two", 4.0), ("nulls", None), ("nulls", 2.0)]
-    rows += [("even", float(x)) for x in (5, 1, 9, 7)]
+    rows += [("even", float(x)) for x in (5, 1, 9, 7)] + [("apart", 0.5), ("apart", 400.0)]
+    rows += [("equal", 30.0)] * 5000
     df = spark.createDataFrame(rows, "g string, v double")
-    got = {r.g: r.median for r in exact_median_by_group(df, ["g"], "v", accuracy=1000).collect()}
     import statistics
     want = {}
     for g in {g for g, _ in rows}:
         vals = [v for gg, v in rows if gg == g and v is not None]
         want[g] = statistics.median(vals)
-    assert got == want
+    for width in (1.0, 24.0, 1e6):
+        got = {r.g: r.median for r in exact_median_by_group(df, ["g"], "v", width=width).collect()}
+        assert got == want

@@ -116,3 +116,18 @@ def test_incident_dates_against_python_strptime(spark):
             return None
     got = _one(spark, values, dates.incident_timestamp)
     assert got == [py(v) for v in values]
+
+
+def test_quotes_that_start_inside_a_field_or_never_end(spark):
+    # Made-up lines; commas inside closed quotes never end a field.
+    lines = ['a,pipe "a, b" long,c', 'a,"open, to the end', '"a ""b"", c",d,', ",", "", "a,12\r"]
+    fields = spark.createDataFrame([(x,) for x in lines], "v string").select(csvline.csv_fields("v")).collect()
+    assert [r[0] for r in fields] == [
+        ["a", 'pipe "a, b" long', "c"], ["a", '"open', " to the end"], ['a "b", c', "d", None],
+        [None, None], [None], ["a", "12\r"]]
+
+
+def test_a_number_with_a_line_end_is_no_number(spark):
+    row = spark.createDataFrame([("12\r", "12\n", "12")], "a string, b string, c string").select(
+        csvline.parse_long("a"), csvline.parse_double("b"), csvline.parse_long("c")).first()
+    assert tuple(row) == (None, None, 12)

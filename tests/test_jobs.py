@@ -10,9 +10,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from rowsmith import jobs
+from rowsmith.functions.text import plain_number
 from rowsmith.plans import incidents, quotes
+from rowsmith.queries import feeds as qf
 from rowsmith.queries import incidents as qi
 from rowsmith.queries import retail as qr
+from rowsmith.schemas import CRIMES
+from rowsmith.tables import read_table
 
 
 def _parts(path, suffix=""):
@@ -47,9 +51,49 @@ def test_daily_revenue_at_most_two_ordered_files(spark, tables_dir, tmp_path):
     rows = qr.daily_revenue_per_product(spark, tables_dir).collect()
     expected = [f"{r.order_day}\t{'' if r.revenue is None else r.revenue}\t{r.product_name or ''}" for r in rows]
     got = _lines(out)
-    assert len(got) == len(expected)
-    assert [g.split("\t")[0] for g in got] == [e.split("\t")[0] for e in expected]
-    assert all(len(g.split("\t")) == 3 for g in got)
+    assert got == expected
+
+
+def test_large_amounts_are_written_in_plain_digits(spark):
+    amounts = [(12345678.9,), (100.0,), (299.95,), (-0.5,), (None,)]
+    shown = spark.createDataFrame(amounts, "v double").select(plain_number("v")).collect()
+    assert [r[0] for r in shown] == ["12345678.9", "100.0", "299.95", "-0.5", None]
+
+
+def _read(spark, path):
+    return sorted(map(str, spark.read.parquet(path).collect()))
+
+
+def test_jobs_with_a_quarantine_write_both_outputs_and_can_run_again(spark, tables_dir, tmp_path):
+    crimes, feed, quotes = (read_table(spark, tables_dir, name)
+                            for name in ("crimes", "crime_feed_lines", "ticker_lines"))
+    runs = {
+        "ingest": lambda *out: jobs.crime_feed_ingest(spark, feed, *out, overwrite=True),
+        "upsert": lambda *out: jobs.crime_feed_upsert(spark, crimes, feed, *out, overwrite=True),
+        "quotes": lambda *out: jobs.ticker_quarantine(spark, quotes, *out, overwrite=True),
+        "orders": lambda *out: jobs.retail_orders_validate(spark, tables_dir, *out, overwrite=True),
+        "items": lambda *out: jobs.order_items_validate(spark, tables_dir, *out, overwrite=True),
+    }
+    done = {}
+    for name, run in runs.items():
+        out = [str(tmp_path / name), str(tmp_path / f"{name}-bad")]
+        run(*out)
+        done[name] = [_read(spark, path) for path in out]
+        assert all(done[name]), name
+        if name == "upsert":
+            run(*out)
+            assert [_read(spark, path) for path in out] == done[name]
+    columns = CRIMES.fieldNames()
+    merged = qf.crime_feed_upsert(spark, tables_dir).select(*columns)
+    assert spark.read.parquet(str(tmp_path / "upsert")).select(*columns).exceptAll(merged).isEmpty()
+    assert len(done["upsert"][0]) == merged.count()
+    assert len(done["ingest"][0]) == qf.crime_feed_ingest(spark, tables_dir).count()
+    assert len(done["ingest"][1]) == len(done["upsert"][1]) == qf.crime_feed_quarantine(spark, tables_dir).count()
+    assert len(done["quotes"][0]) + len(done["quotes"][1]) == quotes.count()
+    for name, table, key in (("orders", "retail_orders", "order_id"), ("items", "order_items", "order_item_id")):
+        good, bad = (spark.read.parquet(str(tmp_path / x)).select(key).distinct() for x in (name, f"{name}-bad"))
+        assert good.intersect(bad).isEmpty()
+        assert good.count() + bad.count() == read_table(spark, tables_dir, table).select(key).distinct().count()
 
 
 def test_monthly_counts_gzip_and_strict(spark, tables_dir, tmp_path):

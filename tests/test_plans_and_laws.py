@@ -1,5 +1,7 @@
 """Plan shapes that matter at scale, and laws the results must obey."""
 
+import re
+
 from pyspark.sql import functions as F
 
 from rowsmith.plans import feeds, households, incidents, retail
@@ -9,7 +11,7 @@ from rowsmith.queries import feeds as qf
 from rowsmith.queries import incidents as qi
 from rowsmith.queries import quotes as qq
 from rowsmith.queries import retail as qr
-from rowsmith.tables import read_table
+from rowsmith.tables import TextExports, read_table
 
 
 def _plan(df) -> str:
@@ -118,3 +120,37 @@ def test_hot_household(spark):
 def test_current_records_count_law(spark, tables_dir):
     crimes = read_table(spark, tables_dir, "crimes")
     assert incidents.current_records(crimes).count() == crimes.select("id").distinct().count()
+
+
+def test_reports_read_only_the_columns_they_use(spark, tables_dir):
+    plan = qi.top_blocks_per_year(spark, tables_dir)._jdf.queryExecution().executedPlan().toString()
+    assert set(re.findall(r"ReadSchema: struct<([^>]*)>", plan)) == {
+        "id:bigint,block:string,year:int,updated_on:string"}
+
+
+def test_no_sort_for_the_whole_result_below_a_ranking(spark, tables_dir):
+    plan = qr.top_products_per_day(spark, tables_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "rangepartitioning" not in plan
+
+
+def test_a_radius_reaches_across_the_date_line(spark, tables_dir):
+    near = spark.createDataFrame(  # made-up places on both sides of the date line
+        [(1, "A", 10.0, 179.999, "01/01/2020 01:00:00 AM"), (2, "A", 10.0, -179.999, "01/01/2020 01:00:00 AM"),
+         (3, "A", 10.0, 0.0, "01/01/2020 01:00:00 AM")],
+        "id long, crime_type string, latitude double, longitude double, updated_on string")
+    for centre in (179.9999, -179.9999):
+        found = incidents.crimes_within_radius(near, lat=10.0, lon=centre, radius_km=1.0)
+        assert {r.id for r in found.collect()} == {1, 2}
+
+
+def test_later_lines_of_a_text_export_have_greater_numbers(spark, tmp_path):
+    lines = [f"line {i}" for i in range(2000)]  # made up
+    (tmp_path / "nyse").mkdir()
+    (tmp_path / "nyse" / "2019.csv").write_text("\n".join(lines))
+    usual = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        rows = TextExports(str(tmp_path)).read(spark, "ticker_lines").orderBy("line_number").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", usual)
+    assert [r.value for r in rows] == lines and len({r.line_number for r in rows}) == 2000
