@@ -17,11 +17,12 @@ from rowsmith.llm import (
     similar,
     urls,
 )
-from rowsmith.llm.storage import stored
+from rowsmith.llm.storage import small_batches, stored
 from rowsmith.tables import table_path
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    small_batches(spark)
     return spark.read.parquet(table_path(tables_dir, name))
 
 

@@ -2,26 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from rowsmith.session import scratch_path
 
 
-BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+def small_batches(spark: SparkSession, rows: int = 1000) -> None:
+    """Hand Python workers at most ``rows`` rows at a time from now on, as texts can be long."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(name)) <= rows:
+        spark.conf.set(name, str(rows))
 
 
-def stored(df: DataFrame, purpose: str, batch_rows: int = 1000) -> DataFrame:
+def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write a table below ``spark.checkpoint.dir`` and read it back.
 
     Later steps then survive lost executors without repeating the work before, which, unlike
-    with ``checkpoint()``, is done only once. Python workers get ``batch_rows`` rows at a time
-    meanwhile, as texts can be long.
+    with ``checkpoint()``, is done only once.
     """
-    path, conf = scratch_path(df.sparkSession, purpose), df.sparkSession.conf
-    usual = conf.get(BATCH_ROWS)
-    conf.set(BATCH_ROWS, str(min(batch_rows, int(usual)) if int(usual) > 0 else batch_rows))
-    try:
-        df.write.parquet(path)
-    finally:
-        conf.set(BATCH_ROWS, usual)
+    path = scratch_path(df.sparkSession, purpose)
+    df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
