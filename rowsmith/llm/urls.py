@@ -10,6 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rowsmith.llm.storage import stored
+
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: Everything up to the first ://, then the host, then the path.
 URL = r"^(?s:.*?)://([^/?#]*)([^?#]*)"
@@ -61,6 +63,7 @@ def path_templates(paths: DataFrame, depth: int, share: float) -> DataFrame:
             "template", F.concat("template", F.when(F.col("segment").isNull(), "")
                                  .when(F.col("fixed"), F.concat(F.lit("/"), "segment"))
                                  .otherwise("/*"))).drop("fixed")
+        tree = stored(tree, "url-tree")  # each level reads the one before several times
     return tree.drop("segments", "segment")
 
 
@@ -109,7 +112,7 @@ def judge_urls(df: DataFrame, rules: Sequence[tuple[str, str]], url: str = "url"
     paths = (df.select(host.alias("host"), path.alias("path"), known.alias("known"))
              .groupBy("host", "path").agg(F.count("*").alias("n"), F.count("known").alias("labelled"),
                                           F.coalesce(F.sum("known"), F.lit(0)).alias("blocked")))
-    tree = path_templates(paths, depth, share)
+    tree = path_templates(stored(paths, "url-paths"), depth, share)
     bad = (tree.join(bad_templates(tree, purity, smoothing, evidence), ["host", "template"], "left_semi")
            .select(F.struct("host", "path").alias("_bad")))
     place = F.struct(host.alias("host"), path.alias("path"))
