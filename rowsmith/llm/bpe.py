@@ -52,7 +52,7 @@ class _Kept(dict):
 class Codec:
     """Encodes text to token ids and back; ids are packed as little-endian 32-bit integers."""
 
-    def __init__(self, rank_file: bytes, leaf_bytes: int = 8, kept: int = 1 << 18):
+    def __init__(self, rank_file: bytes, leaf_bytes: int = 8, kept: int = 1 << 17):
         lines = (line.split() for line in rank_file.splitlines() if line)
         self.rank = {base64.b64decode(token): int(rank) for token, rank in lines}
         self.token = {rank: token for token, rank in self.rank.items()}
