@@ -58,11 +58,18 @@ def _gram_sets(df: DataFrame, words: int, percent: int, whole: bool) -> DataFram
                 out.append((key, len(grams), grams[:shown].view(np.int64).copy()))
             yield pd.DataFrame(out, columns=["key", "n", "grams"])
 
+    # Otherwise Spark runs it once more below later joins, to leave out null keys over all rows.
+    sets = sets.asNondeterministic()
     return df.select("i", sets("t").alias("s")).select("i", "s.*")
 
 
 def _whole_sets(docs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """All n-grams of the given texts, read again from one document of each."""
+    """All n-grams of the given texts, read again from one document of each.
+
+    The texts' ids and keys are written first: Spark then knows how few they are, and need not
+    shuffle every document to find theirs.
+    """
+    texts = stored(texts.select("i", "key"), "wanted")
     own = docs.join(texts.select("i"), "i", "left_semi")
     sets = _gram_sets(own, words, percent, whole=True)
     return sets.join(texts.select("key"), "key", "left_semi").dropDuplicates(["key"])
