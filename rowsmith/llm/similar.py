@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowsmith.llm.storage import stored
+from rowsmith.llm.storage import Steps
 from rowsmith.operators.components import connected_components
 
 SETS = "key binary, n long, grams array<long>"
@@ -63,13 +63,14 @@ def _gram_sets(df: DataFrame, words: int, percent: int, whole: bool) -> DataFram
     return df.select("i", sets("t").alias("s")).select("i", "s.*")
 
 
-def _whole_sets(docs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+def _whole_sets(steps: Steps, docs: DataFrame, texts: DataFrame, words: int,
+                percent: int) -> DataFrame:
     """All n-grams of the given texts, read again from one document of each.
 
     The texts' ids and keys are written first: Spark then knows how few they are, and need not
     shuffle every document to find theirs.
     """
-    texts = stored(texts.select("i", "key"), "wanted")
+    texts = steps.store(texts.select("i", "key"), "wanted")
     own = docs.join(texts.select("i"), "i", "left_semi")
     sets = _gram_sets(own, words, percent, whole=True)
     return sets.join(texts.select("key"), "key", "left_semi").dropDuplicates(["key"])
@@ -149,9 +150,12 @@ def similar_groups(df: DataFrame, words: int = 5, percent: int = 80, id: str = "
     result does not depend on it, nor on ``tile``.
     """
     docs = df.select(F.col(f"`{id}`").alias("i"), F.col(f"`{text}`").alias("t"))
-    rows = stored(_gram_sets(docs, words, percent, whole=False), "prefixes")
-    texts = stored(rows.where("key is not null").groupBy("key").agg(
+    steps = Steps(df.sparkSession)
+    rows = steps.store(_gram_sets(docs, words, percent, whole=False), "prefixes")
+    texts = steps.store(rows.where("key is not null").groupBy("key").agg(
         F.min("i").alias("i"), F.first("n").alias("n"), F.first("grams").alias("grams")), "texts")
+    rows = steps.store(rows.select("i", "n", "key"), "rows")
+    steps.remove("prefixes")
     prefix = prefix_length_column(percent)
 
     def crowded_of(some: DataFrame) -> DataFrame:
@@ -160,17 +164,17 @@ def similar_groups(df: DataFrame, words: int = 5, percent: int = 80, id: str = "
 
     # Texts with too many crowded n-grams in their prefix show all they have. This can make
     # further n-grams crowded, and so further texts run short.
-    crowded = stored(crowded_of(texts), "crowded")
-    counted = stored(_crowded_in(texts, crowded), "counted")
+    crowded = steps.store(crowded_of(texts), "crowded")
+    counted = steps.store(_crowded_in(texts, crowded), "texts")
     while True:
         short = counted.where((F.size("grams") - F.col("h") < prefix) & (F.size("grams") < F.col("n")))
         if short.isEmpty():
             break
-        whole = stored(_whole_sets(docs, short, words, percent), "whole-sets")
+        whole = steps.store(_whole_sets(steps, docs, short, words, percent), "whole-sets")
         texts = counted.drop("h").join(short.select("key"), "key", "left_anti").unionByName(whole)
-        crowded = stored(crowded.union(crowded_of(texts.where(F.size("grams") == F.col("n"))))
-                         .distinct(), "crowded")
-        counted = stored(_crowded_in(texts, crowded), "counted")
+        crowded = steps.store(crowded.union(crowded_of(texts.where(F.size("grams") == F.col("n"))))
+                              .distinct(), "crowded")
+        counted = steps.store(_crowded_in(texts, crowded), "texts")
 
     shown = counted.withColumn("m", F.size("grams") - prefix + 1)
     light = (shown.select("key", "n", "m", "h", F.explode("grams").alias("gram"))
@@ -179,12 +183,13 @@ def similar_groups(df: DataFrame, words: int = 5, percent: int = 80, id: str = "
             for s in ("_a", "_b"))
     near = F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent
     needed = F.greatest(F.lit(1), F.least("m_a", "m_b") - F.least("h_a", "h_b"))
-    pairs = stored(a.join(b, "gram").where((F.col("key_a") < F.col("key_b")) & near)
-                   .groupBy("key_a", "key_b", needed.alias("needed")).count()
-                   .where("count >= needed").select("key_a", "key_b"), "pairs")
+    pairs = steps.store(a.join(b, "gram").where((F.col("key_a") < F.col("key_b")) & near)
+                        .groupBy("key_a", "key_b", needed.alias("needed")).count()
+                        .where("count >= needed").select("key_a", "key_b"), "pairs")
 
     ends = pairs.select(F.col("key_a").alias("key")).union(pairs.select("key_b")).distinct()
-    sets = stored(_whole_sets(docs, counted.join(ends, "key", "left_semi"), words, percent), "sets")
+    paired = counted.join(ends, "key", "left_semi")
+    sets = steps.store(_whole_sets(steps, docs, paired, words, percent), "sets")
     a, b = (sets.select(*[F.col(c).alias(c + s) for c in ("key", "n", "grams")]) for s in ("_a", "_b"))
     shared = F.size(F.array_intersect("grams_a", "grams_b"))
     links = (pairs.join(a, "key_a").join(b, "key_b")
@@ -193,7 +198,8 @@ def similar_groups(df: DataFrame, words: int = 5, percent: int = 80, id: str = "
     dense = counted.where(F.size("grams") - F.col("h") < prefix).select("key", "n", "grams")
     if not dense.isEmpty():
         links = links.union(_dense_links(dense, crowded, percent, tile))
-    links = stored(links, "links")
+    links = steps.store(links, "links")
+    steps.remove("texts", "crowded", "whole-sets", "wanted", "pairs", "sets")
 
     link = F.sha2(F.concat("a", "b"), 256)
     ends = links.select(F.explode(F.array("a", "b")).alias("key"), link.alias("link"))

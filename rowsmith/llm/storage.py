@@ -23,3 +23,28 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     path = scratch_path(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+class Steps:
+    """Tables written on the way to one result, each removed as soon as nothing reads it.
+
+    Only folders that this object wrote itself are removed.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.paths: dict[str, str] = {}
+
+    def store(self, df: DataFrame, purpose: str) -> DataFrame:
+        """Write a table and read it back; it then replaces an earlier one of the same purpose."""
+        path = scratch_path(self.spark, purpose)
+        df.write.parquet(path)
+        self.remove(purpose)
+        self.paths[purpose] = path
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def remove(self, *purposes: str) -> None:
+        """Remove these tables, if written; whatever was computed from them must be stored."""
+        for path in [self.paths.pop(p) for p in purposes if p in self.paths]:
+            folder = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(folder, True)
