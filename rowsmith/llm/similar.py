@@ -63,24 +63,23 @@ def _gram_sets(df: DataFrame, words: int, percent: int, whole: bool) -> DataFram
     return df.select("i", sets("t").alias("s")).select("i", "s.*")
 
 
-def _whole_sets(steps: Steps, docs: DataFrame, texts: DataFrame, words: int,
-                percent: int) -> DataFrame:
+def _whole_sets(docs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """All n-grams of the given texts, read again from one document of each.
 
-    The texts' ids and keys are written first: Spark then knows how few they are, and need not
-    shuffle every document to find theirs.
+    ``texts`` should be a stored table of ids and keys: Spark then knows how few they are, and
+    need not shuffle every document to find theirs.
     """
-    texts = steps.store(texts.select("i", "key"), "wanted")
     own = docs.join(texts.select("i"), "i", "left_semi")
     sets = _gram_sets(own, words, percent, whole=True)
     return sets.join(texts.select("key"), "key", "left_semi").dropDuplicates(["key"])
 
 
 def _crowded_in(texts: DataFrame, crowded: DataFrame) -> DataFrame:
-    """Texts with the number of crowded n-grams among those listed."""
-    counts = (texts.select("key", F.explode("grams").alias("gram")).join(crowded, "gram")
-              .groupBy("key").agg(F.count("*").alias("h")))
-    return texts.join(counts, "key", "left").withColumn("h", F.coalesce("h", F.lit(0)))
+    """How many of the n-grams that a text shows are crowded; texts without any are left out."""
+    shown = texts.select("key", "i", "n", F.size("grams").alias("shown"),
+                         F.explode("grams").alias("gram"))
+    return (shown.join(crowded, "gram").groupBy("key", "i", "n", "shown")
+            .agg(F.count("*").alias("h")))
 
 
 def _linked_in_tile(tile: pd.DataFrame, percent: int) -> pd.DataFrame:
@@ -165,16 +164,19 @@ def similar_groups(df: DataFrame, words: int = 5, percent: int = 80, id: str = "
     # Texts with too many crowded n-grams in their prefix show all they have. This can make
     # further n-grams crowded, and so further texts run short.
     crowded = steps.store(crowded_of(texts), "crowded")
-    counted = steps.store(_crowded_in(texts, crowded), "texts")
     while True:
-        short = counted.where((F.size("grams") - F.col("h") < prefix) & (F.size("grams") < F.col("n")))
+        held = steps.store(_crowded_in(texts, crowded), "held")
+        short = steps.store(held.where((F.col("shown") - F.col("h") < prefix)
+                                       & (F.col("shown") < F.col("n"))).select("i", "key"), "short")
         if short.isEmpty():
             break
-        whole = steps.store(_whole_sets(steps, docs, short, words, percent), "whole-sets")
-        texts = counted.drop("h").join(short.select("key"), "key", "left_anti").unionByName(whole)
+        whole = steps.store(_whole_sets(docs, short, words, percent), "whole-sets")
+        texts = steps.store(texts.join(short.select("key"), "key", "left_anti")
+                            .unionByName(whole), "texts")
         crowded = steps.store(crowded.union(crowded_of(texts.where(F.size("grams") == F.col("n"))))
                               .distinct(), "crowded")
-        counted = steps.store(_crowded_in(texts, crowded), "texts")
+    counted = steps.store(texts.join(held.select("key", "h"), "key", "left")
+                          .withColumn("h", F.coalesce("h", F.lit(0))), "texts")
 
     shown = counted.withColumn("m", F.size("grams") - prefix + 1)
     light = (shown.select("key", "n", "m", "h", F.explode("grams").alias("gram"))
@@ -188,8 +190,8 @@ def similar_groups(df: DataFrame, words: int = 5, percent: int = 80, id: str = "
                         .where("count >= needed").select("key_a", "key_b"), "pairs")
 
     ends = pairs.select(F.col("key_a").alias("key")).union(pairs.select("key_b")).distinct()
-    paired = counted.join(ends, "key", "left_semi")
-    sets = steps.store(_whole_sets(steps, docs, paired, words, percent), "sets")
+    paired = steps.store(counted.join(ends, "key", "left_semi").select("i", "key"), "paired")
+    sets = steps.store(_whole_sets(docs, paired, words, percent), "sets")
     a, b = (sets.select(*[F.col(c).alias(c + s) for c in ("key", "n", "grams")]) for s in ("_a", "_b"))
     shared = F.size(F.array_intersect("grams_a", "grams_b"))
     links = (pairs.join(a, "key_a").join(b, "key_b")
@@ -199,7 +201,7 @@ def similar_groups(df: DataFrame, words: int = 5, percent: int = 80, id: str = "
     if not dense.isEmpty():
         links = links.union(_dense_links(dense, crowded, percent, tile))
     links = steps.store(links, "links")
-    steps.remove("texts", "crowded", "whole-sets", "wanted", "pairs", "sets")
+    steps.remove("texts", "crowded", "held", "short", "whole-sets", "pairs", "paired", "sets")
 
     link = F.sha2(F.concat("a", "b"), 256)
     ends = links.select(F.explode(F.array("a", "b")).alias("key"), link.alias("link"))
