@@ -29,6 +29,13 @@ NOTICES = [
      ["gnu general public license", "version 3"]),
     ("gpl-2", "licensed under the GNU General Public License, version 2",
      ["gnu general public license", "version 2"]),
+    # The files' standard header puts the publisher between the licence and its version.
+    ("gpl-3", "under the terms of the GNU General Public License as published by the Free Software "
+     "Foundation, either version 3 of the License",
+     ["gnu general public license", "as published by the free software foundation", "version 3"]),
+    ("gpl-2", "under the terms of the GNU General Public License as published by the Free Software "
+     "Foundation; either version 2 of the License",
+     ["gnu general public license", "as published by the free software foundation", "version 2"]),
     ("lgpl", "licensed under the GNU Lesser General Public License",
      ["gnu lesser general public license"]),
     ("mpl-2", "subject to the terms of the Mozilla Public License, v. 2.0",

@@ -34,3 +34,20 @@ def test_notices_are_found_and_near_misses_are_not(rows):
     found = scan_licences(rows([(t,) for t in texts], "text string")).collect()
     assert [row.licences["labels"] for row in found] == [["gpl-3"], ["mit"], [], []]
     assert scan_licences(rows([], "text string")).count() == 0
+
+
+def test_standard_gpl_headers_name_their_version(rows):
+    header = ("# {} is free software: you can redistribute it and/or modify\n"
+              "# it under the terms of the GNU {} License as published by\n"
+              "# the Free Software Foundation, {} of the License, or\n"
+              "# (at your option) any later version.")
+    wordings = [(("This program", "General Public", "either version 3"), ["gpl-3"]),
+                (("This program", "General Public", "either version 2"), ["gpl-2"]),
+                (("Tool version 2", "General Public", "version 3"), ["gpl-3"]),
+                (("This program", "Affero General Public", "either version 3"), [])]
+    texts = [(header.format(*parts), want) for parts, want in wordings]
+    texts += [(f"licensed under the GNU General Public License, version {n}", [f"gpl-{n}"])
+              for n in (2, 3)]
+    for docs in (texts, *([text] for text in texts)):
+        for row in scan_licences(rows(docs, "text string, want array<string>")).collect():
+            assert row.licences["labels"] == row.want, row.text
