@@ -31,19 +31,26 @@ def _kind(byte: int) -> int:
 
 BYTE_KINDS = np.array([_kind(b) for b in range(256)])
 N_STATISTICS = 13
+#: Words in each stretch of a text whose distinct words are counted apart.
+STRETCH = 200
 
 
 def statistics(text: str | None) -> np.ndarray:
-    """Logs of a text's size, character mix, word length, and share of repeated words."""
+    """Logs of a text's size, character mix, word length, and share of repeated words.
+
+    The last one is the mean share of distinct words over all successive stretches of the text,
+    each weighted by its words, so that a short last stretch counts for little.
+    """
     data = np.frombuffer((text or "").encode(), dtype=np.uint8)
     kinds = np.bincount(BYTE_KINDS, np.bincount(data, minlength=256), minlength=8)
     words = (text or "").split()
     count = len(words)
     repeats = sum(map(operator.eq, words, words[1:]))
+    distinct = sum(len(set(words[i:i + STRETCH])) for i in range(0, count, STRETCH))
     shares = (kinds + 0.5) / (len(data) + 50)
     return np.log([count + 1, *shares, (len(data) + 1) / (count + 1),
                    (len(set(words)) + 1) / (count + 1), (repeats + 0.5) / (count + 50),
-                   (len(set(words[:200])) + 1) / (min(count, 200) + 1)])
+                   (distinct + 1) / (count + 1)])
 
 
 def add_statistics(df: DataFrame, text: str = "text", statistic: str = "statistics") -> DataFrame:

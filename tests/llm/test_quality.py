@@ -3,7 +3,7 @@
 import numpy as np
 
 from rowsmith.llm import queries
-from rowsmith.llm.quality import add_score, add_statistics, fit
+from rowsmith.llm.quality import add_score, add_statistics, fit, statistics
 
 
 def test_held_out_documents_are_scored_well(spark, tables_dir):
@@ -20,3 +20,11 @@ def test_odd_rows_get_a_score(rows):
     for learned in (docs, docs.limit(0), docs.where("label = 1")):
         scores = [r.score for r in add_score(docs, fit(learned)).collect()]
         assert np.isfinite(scores).all() and min(scores) >= 0 and max(scores) <= 1
+
+
+def test_repeated_junk_counts_wherever_it_stands():
+    # Made-up text: 200 different words, and 800 words of junk.
+    clean, junk = " ".join(f"word{i}" for i in range(200)), " ".join(["buy", "now"] * 400)
+    late, early = statistics(f"{clean} {junk}"), statistics(f"{junk} {clean}")
+    assert np.allclose(late, early)
+    assert late[-1] < statistics(clean)[-1] - 1
