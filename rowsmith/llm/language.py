@@ -6,12 +6,13 @@ frequencies of letter sequences.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from itertools import combinations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SIZE = 2048
@@ -104,25 +105,37 @@ class LanguageModel:
 
 def fit(labelled: DataFrame, text: str = "text", language: str = "lang", per_language: int = 500,
         family_of: Mapping[str, str] = FAMILY_OF) -> LanguageModel | None:
-    """Learn from about ``per_language`` labelled texts of each language, chosen by their hash.
+    """Learn from ``per_language`` distinct labelled texts of each language, or all if it has fewer.
 
-    Rows without a language or without a letter are left out; without any others there is no
-    model.
+    Those of least hash are taken. Rows without a language or without a letter are left out;
+    without any others there is no model.
     """
-    rows = labelled.select(F.col(f"`{text}`").alias("t"), F.col(f"`{language}`").alias("l"))
-    counts = {r["l"]: r["count"] for r in rows.where("l is not null").groupBy("l").count().collect()}
+    rows = (labelled.select(F.col(f"`{text}`").alias("t"), F.col(f"`{language}`").alias("l"))
+            .where(F.col("l").isNotNull() & F.col("t").rlike(r"\p{L}"))
+            .withColumn("h", F.xxhash64("t")))
+    distinct = rows.select("l", "h").distinct()
+    counts = {r["l"]: r["count"] for r in distinct.groupBy("l").count().collect()}
     if not counts:
         return None
-    shares = F.create_map(*[F.lit(x) for name, n in counts.items()
-                            for x in (name, min(1.0, per_language / n))])
-    chosen = rows.where(F.pmod(F.xxhash64("t"), F.lit(1 << 20)) < shares[F.col("l")] * (1 << 20))
+
+    def up_to(bounds: dict) -> Column:
+        return F.col("h") <= F.create_map(*[F.lit(x) for own in bounds.items() for x in own])[F.col("l")]
+
+    # Hashes are spread evenly; over ten standard deviations more than needed reach the driver.
+    enough = per_language + 10 * per_language ** 0.5 + 100
+    near = up_to({name: min(1.0, enough / n) * 2.0 ** 64 - 2.0 ** 63 for name, n in counts.items()})
+    least = defaultdict(list)
+    for row in distinct.where(near).collect():
+        least[row["l"]].append(row["h"])
+    last = {name: sorted(own)[:per_language][-1] for name, own in least.items()}
+    chosen = rows.where(up_to(last)).groupBy("l", "h").agg(F.first("t").alias("t"))
 
     @F.pandas_udf("binary")
     def packed(texts: pd.Series) -> pd.Series:
         return pd.Series([letter_frequencies(x).tobytes() if has_letter(x) else None
                           for x in texts], dtype=object)
 
-    sample = chosen.select("l", packed("t").alias("x")).where("x is not null").collect()
+    sample = sorted(chosen.select("l", "h", packed("t").alias("x")).where("x is not null").collect())
     if not sample:
         return None
     return LanguageModel(np.vstack([np.frombuffer(r["x"], np.float32) for r in sample]),

@@ -20,3 +20,11 @@ def test_odd_rows_are_undetermined_or_learned_values(rows):
     assert found[:5] == ["en", "de", "fr", "und", "und"] and set(found[5:]) <= {"en", "de", "fr"}
     nothing = fit(docs.limit(0))
     assert {r.language.lang for r in add_language(docs, nothing).collect()} == {"und"}
+
+
+def test_copied_texts_are_learned_once_each(rows):
+    texts = [("the and of it", "en"), ("der und die das", "de"), ("le la les des", "fr"),
+             ("el los las una", "es")]
+    docs = rows(texts * 50, "text string, lang string")
+    found = add_language(rows(texts, "text string, lang string"), fit(docs, per_language=1))
+    assert [r.language.lang for r in found.collect()] == ["en", "de", "fr", "es"]
