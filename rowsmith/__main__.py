@@ -33,6 +33,9 @@ SIMPLE_JOBS = {
     "crime_feed_upsert": lambda s, a: jobs.crime_feed_upsert(
         s, read_input(s, a.tables, "crimes"), read_input(s, a.tables, "crime_feed_lines"),
         a.out, a.quarantine, a.overwrite),
+    "crime_record_history": lambda s, a: jobs.crime_record_history(
+        read_input(s, a.tables, "crimes"), read_input(s, a.tables, "crime_feed_lines"),
+        a.out, a.quarantine, a.overwrite),
     "ticker_quarantine": lambda s, a: jobs.ticker_quarantine(
         s, read_input(s, a.tables, "ticker_lines"), a.out, a.quarantine, a.overwrite),
     "retail_orders_validate": lambda s, a: jobs.retail_orders_validate(

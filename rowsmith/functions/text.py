@@ -25,11 +25,20 @@ def concat_strings(*cols) -> Column:
 
 
 def format_line(cols, sep: str) -> Column:
-    """Join values as text with ``sep``; nulls become empty fields so columns never shift."""
-    parts = [F.coalesce(_col(c).cast("string"), F.lit("")) for c in cols]
+    """Join values as text with ``sep``; nulls become empty fields so columns never shift.
+
+    Numbers never carry an exponent, unless they have more than 28 digits.
+    """
+    parts = [F.coalesce(_without_exponent(_col(c)), F.lit("")) for c in cols]
     return F.concat_ws(sep, *parts)
 
 
+def _without_exponent(c: Column) -> Column:
+    text = c.cast("string")
+    digits = F.regexp_replace(text.try_cast("decimal(38,10)").cast("string"), r"(\.[0-9]+?)0+\z", "$1")
+    return F.when(F.typeof(c).isin("double", "float") & text.contains("E"), F.coalesce(digits, text)).otherwise(text)
+
+
 def plain_number(c) -> Column:
     """A money amount as text with one or two decimals, never with an exponent."""
     return F.regexp_replace(_col(c).cast("decimal(38,2)").cast("string"), r"(\.[0-9])0\z", "$1")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from rowsmith import sinks
 from rowsmith.functions.text import plain_number
-from rowsmith.plans import feeds, incidents, quotes, retail, sql_jobs
+from rowsmith.plans import feeds, history, incidents, quotes, retail, sql_jobs
 from rowsmith.schemas import CRIME_COLUMNS
 from rowsmith.tables import read_input
 
@@ -134,6 +134,19 @@ def crime_feed_upsert(spark: SparkSession, table: DataFrame, lines: DataFrame, n
         parsed.unpersist()
 
 
+def crime_record_history(rows: DataFrame, lines: DataFrame, out: str, quarantine_out: str,
+                         overwrite: bool = False) -> None:
+    """Write every version of every incident record with its period, plus the quarantine.
+
+    ``rows`` is the incident table, or a history that this job wrote before; feeding the same
+    lines to it again gives the same history.
+    """
+    known = rows if "valid_from" in rows.columns else history.table_versions(rows)
+    parsed = feeds.parse_feed_lines(lines)
+    sinks.write_parquet(feeds.quarantine(parsed), quarantine_out, overwrite=overwrite)
+    sinks.write_parquet(history.record_history(known, feeds.good_rows(parsed)), out, overwrite=overwrite)
+
+
 def crime_json_export(spark: SparkSession, tables_dir: str, out: str, overwrite: bool = False) -> None:
     current = incidents.current_records(_t(spark, tables_dir, "crimes"))
     sinks.write_lines(incidents.json_export(current).select(F.col("json").alias("value")), out,

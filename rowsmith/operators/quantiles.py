@@ -49,3 +49,33 @@ def exact_median_by_group(df: DataFrame, group_cols: Sequence[str], value: str,
     return values.groupBy(*keys).agg(
         ((F.min(F.when(F.col("_rank") >= low, F.col("_v")))
           + F.min(F.when(F.col("_rank") >= high, F.col("_v")))) / 2).alias(name))
+
+
+def exact_cuts(df: DataFrame, columns: Sequence[str], parts: int = 5, ranges: int = 200) -> DataFrame:
+    """The values that divide the rows into ``parts`` equal parts, exactly, for each column.
+
+    One row per column with its ``name`` and ``cuts``, an array of ``parts - 1`` values as
+    ``decimal(38,2)``: with n rows, at least j / parts of n lie strictly below a value exactly
+    if that value is greater than the j-th cut. Nulls are left out.
+
+    No window ever holds all rows: each column's values are counted first, then dealt into
+    about ``ranges`` ranges of neighbouring values. The totals of the ranges tell how many rows
+    lie before each, and values are ranked within their range only.
+    """
+    cells = df.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("name"), F.col(c).cast("decimal(38,2)").alias("value"))
+        for c in columns])).alias("cell")).select("cell.*")
+    counts = cells.where("value is not null").groupBy("name", "value").agg(F.count("*").alias("n"))
+    bounds = counts.groupBy("name").agg(F.array_distinct(F.percentile_approx(
+        "value", [i / ranges for i in range(1, ranges)], 20 * ranges)).alias("bounds"))
+    ranged = counts.join(bounds, "name").select(
+        "name", "value", "n", F.size(F.filter("bounds", lambda b: b < F.col("value"))).alias("range"))
+    column = Window.partitionBy("name")
+    before = (ranged.groupBy("name", "range").agg(F.sum("n").alias("in_range"))
+              .select("name", "range", F.sum("in_range").over(column).alias("all"),
+                      (F.sum("in_range").over(column.orderBy("range")) - F.col("in_range")).alias("before")))
+    upto = F.col("before") + F.sum("n").over(Window.partitionBy("name", "range").orderBy("value"))
+    ranked = ranged.join(before, ["name", "range"]).select("name", "value", "all", upto.alias("upto"))
+    return ranked.groupBy("name").agg(F.array(*[
+        F.min(F.when(F.col("upto") * parts >= F.col("all") * j, F.col("value")))
+        for j in range(1, parts)]).alias("cuts"))

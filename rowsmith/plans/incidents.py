@@ -15,6 +15,7 @@ from rowsmith.functions.dates import (incident_hour, incident_instant, incident_
                                       lag_hours)
 from rowsmith.functions.geo import haversine_km
 from rowsmith.functions.text import strip_space, type_key
+from rowsmith.operators.proximity import earlier_nearby
 from rowsmith.operators.quantiles import approx_quantiles, exact_median_by_group
 from rowsmith.operators.relational import top_k, top_k_per_group
 from rowsmith.operators.sketches import approx_distinct, heavy_hitters
@@ -247,6 +248,22 @@ def monthly_rolling_12(monthly_counts: DataFrame) -> DataFrame:
                     F.count(F.lit(1)).over(w).cast("int").alias("n_months")))
 
 
+def near_repeats(current: DataFrame, crime_type: str = "BURGLARY", radius_km: float = 1.0,
+                 days: int = 30) -> DataFrame:
+    """For every incident of a type, the others nearby in the days before: how many, and the last.
+
+    Only records with coordinates and a readable date take part.
+    """
+    ensure_checkpoint_dir(current.sparkSession)
+    seconds = F.unix_seconds(incident_instant("crime_date"))
+    events = (current.where((F.upper(strip_space("crime_type")) == crime_type) & F.col("latitude").isNotNull()
+                            & F.col("longitude").isNotNull())
+              .select("id", "latitude", "longitude", seconds.alias("time")).where("time is not null").checkpoint())
+    found = earlier_nearby(events, radius_km, days * 24 * 3600)
+    start = F.lit("1970-01-01").cast("timestamp_ntz")
+    return found.select("id", "n_earlier", (start + F.make_dt_interval(secs=F.col("last_earlier").cast("decimal(18,6)"))).alias("last_earlier"))
+
+
 def approx_distinct_blocks_per_type(crimes: DataFrame) -> DataFrame:
     typed = crimes.select(type_key("crime_type").alias("crime_type"), "block")
     return approx_distinct(typed, ["crime_type"], "block", "approx_blocks")

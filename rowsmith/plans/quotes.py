@@ -140,6 +140,23 @@ def yearly_volatility(returns: DataFrame) -> DataFrame:
                  F.when(F.count(F.lit(1)) >= 2, F.stddev_samp("daily_return")).alias("volatility")))
 
 
+def market_beta(returns: DataFrame) -> DataFrame:
+    """Yearly beta of each ticker: how strongly its daily returns move with the market's.
+
+    The market return of a day is the mean over all tickers with a return that day, the ticker
+    itself included. Beta is null for fewer than two returns, or if the market stood still at
+    the same return on all of a ticker's days. The market has one row per trading day, so the
+    join back is small however many tickers there are.
+    """
+    r = returns.where(F.col("daily_return").isNotNull()).select("stockticker", "trade_date", "daily_return")
+    market = r.groupBy("trade_date").agg(F.avg("daily_return").alias("market_return"))
+    moves = F.min("market_return") < F.max("market_return")
+    return (r.join(market, "trade_date").groupBy("stockticker", F.year("trade_date").alias("year"))
+            .agg(F.count("*").alias("n_returns"),
+                 F.when((F.count("*") >= 2) & moves, F.covar_pop("daily_return", "market_return")
+                        / F.var_pop("market_return")).alias("beta")))
+
+
 def high_52_week(clean: DataFrame) -> DataFrame:
     """Trailing 364-day high, and whether the day's high beats every earlier one in that span."""
     day = F.datediff(F.col("trade_date"), F.lit("1970-01-01"))

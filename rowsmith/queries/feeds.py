@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rowsmith import jobs
 from rowsmith.plans import feeds
+from rowsmith.schemas import CRIME_COLUMNS
+from rowsmith.session import scratch_path
 from rowsmith.tables import read_table
 
 
@@ -26,6 +29,14 @@ def crime_feed_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feeds.upsert(read_table(spark, tables_dir, "crimes"), feeds.good_rows(parsed))
 
 
+def crime_record_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of every incident record with its period, written as a table and read back."""
+    history, rejected = scratch_path(spark, "history"), scratch_path(spark, "history-rejected")
+    jobs.crime_record_history(read_table(spark, tables_dir, "crimes"),
+                              read_table(spark, tables_dir, "crime_feed_lines"), history, rejected)
+    return spark.read.parquet(history).select(*CRIME_COLUMNS, "valid_from", "valid_to")
+
+
 # The same results in plain SQL over views named ``crime_feed_lines`` and ``crimes``.
 
 def _feed_sql() -> str:
@@ -107,3 +118,15 @@ SELECT raw.file_name, n_lines, n_header, n_empty, COALESCE(n_good, 0) AS n_good,
        COALESCE(n_new_ids, 0) AS n_new_ids, COALESCE(n_known_ids, 0) AS n_known_ids
 FROM raw LEFT JOIN o USING (file_name) LEFT JOIN i USING (file_name)
 """
+
+CRIME_RECORD_HISTORY_SQL = f"""
+WITH u AS (
+  SELECT *, NULL AS file_name, NULL AS line_number FROM crimes
+  UNION ALL BY NAME
+  SELECT * FROM ({CRIME_FEED_INGEST_SQL})),
+d AS (SELECT *, try_strptime(updated_on, '%m/%d/%Y %I:%M:%S %p') AS valid_from FROM u WHERE id IS NOT NULL),
+r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY id, valid_from
+        ORDER BY file_name DESC NULLS LAST, line_number DESC NULLS LAST) AS rn FROM d WHERE valid_from IS NOT NULL)
+SELECT * EXCLUDE (rn, file_name, line_number), LEAD(valid_from) OVER (PARTITION BY id ORDER BY valid_from) AS valid_to
+FROM r WHERE rn = 1
+"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rowsmith.plans import incidents, sql_jobs
+from rowsmith.plans import incidents, late_reports, sql_jobs
 from rowsmith.schemas import CRIME_COLUMNS
 from rowsmith.tables import read_table
 
@@ -159,6 +159,16 @@ def crime_sample_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     return incidents.sample_by_type(_current(spark, tables_dir))
 
 
+def near_repeat_burglaries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many other burglaries happened within 1 km in the 30 days before each burglary."""
+    return incidents.near_repeats(_current(spark, tables_dir, "crime_type", "crime_date", "latitude", "longitude"))
+
+
+def expected_incident_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Incidents per day reported up to batch 6 of the live reports, and how many to expect."""
+    return late_reports.expected_counts(read_table(spark, tables_dir, "incident_reports"), until_batch=6)
+
+
 # The same results in plain SQL over a view named ``crimes``.
 
 INCIDENT_TS = "try_strptime({c}, '%m/%d/%Y %I:%M:%S %p')"
@@ -329,3 +339,16 @@ def crime_parquet_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     target = scratch_path(spark, "crimes-by-year")
     write(spark, tables_dir, target)
     return spark.read.schema(CRIMES).parquet(target).select(*CRIME_COLUMNS)
+
+NEAR_REPEAT_BURGLARIES_SQL = f"""
+WITH b AS (SELECT id, try_strptime(crime_date, '%m/%d/%Y %I:%M:%S %p') AS t,
+                  radians(latitude) AS lat, radians(longitude) AS lon
+           FROM ({CURRENT_RECORDS_SQL})
+           WHERE upper(regexp_replace(crime_type, '^\\s+|\\s+$', '', 'g')) = 'BURGLARY'
+             AND latitude IS NOT NULL AND longitude IS NOT NULL),
+n AS (SELECT x.id, y.t FROM b x JOIN b y ON y.t < x.t AND y.t >= x.t - INTERVAL 720 HOUR
+      AND 2 * 6371.0088 * asin(sqrt(least(1, pow(sin((x.lat - y.lat) / 2), 2)
+          + cos(x.lat) * cos(y.lat) * pow(sin((x.lon - y.lon) / 2), 2)))) <= 1.0)
+SELECT b.id, COUNT(n.t) AS n_earlier, MAX(n.t) AS last_earlier
+FROM b LEFT JOIN n USING (id) WHERE b.t IS NOT NULL GROUP BY 1
+"""

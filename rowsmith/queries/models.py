@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rowsmith.plans import baskets, households, incidents, learning
+from rowsmith.plans import baskets, households, incidents, learning, recommend
 from rowsmith.tables import read_table
 
 
@@ -23,6 +23,12 @@ def customer_households(spark: SparkSession, tables_dir: str) -> DataFrame:
     return households.customer_households(read_table(spark, tables_dir, "customers"))
 
 
+def product_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten products for every customer, learned from orders before July 2021."""
+    tables = [read_table(spark, tables_dir, name) for name in ("retail_orders", "order_items", "products")]
+    return recommend.recommend(*tables, before="2021-07-01")
+
+
 def _current(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
     return incidents.current_records(read_table(spark, tables_dir, "crimes"), columns)
 

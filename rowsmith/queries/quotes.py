@@ -83,6 +83,11 @@ def ticker_52_week_high(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quotes.high_52_week(_clean(spark, tables_dir))
 
 
+def ticker_market_beta(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How strongly each ticker's daily returns move with the market's, per calendar year."""
+    return quotes.market_beta(quotes.daily_returns(_clean(spark, tables_dir)))
+
+
 # The same results in plain SQL over a view named ``ticker_lines``.
 
 _DEC = r"'^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)$'"
@@ -209,3 +214,13 @@ SELECT stockticker, first_date, last_date, n_days,
         WHERE dayofweek(d) NOT IN (0, 6)) - n_days AS n_missing_weekdays
 FROM s
 """
+
+TICKER_MARKET_BETA_SQL = f"""
+WITH r AS (SELECT stockticker, trade_date, daily_return FROM ({TICKER_DAILY_RETURNS_SQL})
+           WHERE daily_return IS NOT NULL),
+m AS (SELECT *, AVG(daily_return) OVER (PARTITION BY trade_date) AS market FROM r)
+SELECT stockticker, CAST(year(trade_date) AS INTEGER) AS year, COUNT(*) AS n_returns,
+       CASE WHEN COUNT(*) >= 2 AND MIN(market) < MAX(market)
+            THEN COVAR_POP(daily_return, market) / VAR_POP(market) END AS beta
+FROM m GROUP BY 1, 2
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rowsmith.plans import retail
+from rowsmith.plans import pricing, retail, segments
 from rowsmith.tables import read_table
 
 
@@ -165,6 +165,16 @@ def order_items_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return checked.select("order_item_id", "n_rows", "n_versions", "reason")
 
 
+def customer_rfm_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scores from 1 to 5 for recency, number of orders and revenue of every buying customer."""
+    return segments.rfm_segments(_t(spark, tables_dir, "retail_orders"), _t(spark, tables_dir, "order_items"))
+
+
+def partner_price_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Why each partner order line's price differs from the catalogue, null where it doesn't."""
+    return pricing.explain_prices(_t(spark, tables_dir, "partner_order_items"), _t(spark, tables_dir, "products"))
+
+
 # The same results in plain SQL over views named after the tables.
 
 INACTIVE_CUSTOMERS_SQL = """
@@ -411,3 +421,36 @@ SELECT i.order_item_product_id AS product_id, p.product_price AS catalogue_price
 FROM order_items i JOIN products p ON p.product_id = i.order_item_product_id
 GROUP BY 1, 2
 """
+
+CUSTOMER_RFM_SEGMENTS_SQL = f"""
+WITH c AS (SELECT order_customer_id AS customer_id, MAX(CAST(order_date AS DATE)) AS last_order_day,
+                  COUNT(DISTINCT order_id) AS n_orders
+           FROM retail_orders WHERE order_status IN ('COMPLETE', 'CLOSED') AND order_date IS NOT NULL GROUP BY 1),
+m AS (SELECT order_customer_id AS customer_id, SUM(order_item_subtotal) AS revenue
+      FROM ({EARNED_PAIRS_SQL}) GROUP BY 1),
+v AS (SELECT c.*, COALESCE(revenue, 0) AS revenue FROM c LEFT JOIN m USING (customer_id))
+SELECT customer_id, last_order_day, n_orders, revenue,
+       CAST(1 + 5 * (RANK() OVER (ORDER BY last_order_day) - 1) // COUNT(*) OVER () AS INTEGER) AS r_score,
+       CAST(1 + 5 * (RANK() OVER (ORDER BY n_orders) - 1) // COUNT(*) OVER () AS INTEGER) AS f_score,
+       CAST(1 + 5 * (RANK() OVER (ORDER BY revenue) - 1) // COUNT(*) OVER () AS INTEGER) AS m_score
+FROM v
+"""
+
+# Damerau-Levenshtein distance 1 is one character inserted, removed, replaced or swapped with the next.
+PARTNER_PRICE_CHECK_SQL = """
+WITH l AS (SELECT DISTINCT order_item_id, order_item_product_id AS product_id,
+                  order_item_product_price AS charged_price FROM partner_order_items),
+n AS (SELECT *, COUNT(*) OVER (PARTITION BY product_id, charged_price) AS same,
+             COUNT(charged_price) OVER (PARTITION BY product_id) AS priced FROM l)
+SELECT order_item_id, n.product_id, charged_price, product_price AS catalogue_price,
+       CASE WHEN p.product_id IS NULL THEN 'unknown_product'
+            WHEN charged_price IS NULL THEN 'no_price'
+            WHEN charged_price = product_price THEN NULL
+            WHEN same >= 3 AND same * 20 >= priced THEN 'older_price'
+            WHEN abs(charged_price - product_price) = 0.01
+              OR damerau_levenshtein(CAST(CAST(charged_price * 100 AS BIGINT) AS VARCHAR),
+                                     CAST(CAST(product_price * 100 AS BIGINT) AS VARCHAR)) = 1 THEN 'typing_error'
+            WHEN charged_price < product_price THEN 'markdown'
+            ELSE 'unexplained' END AS reason
+FROM n LEFT JOIN products p ON p.product_id = n.product_id
+"""

@@ -98,15 +98,37 @@ QUOTES = T.StructType([
 
 QUOTE_COLUMNS = [f.name for f in QUOTES.fields]
 
+# First reports of incidents, in the order in which they arrived.
+INCIDENT_REPORTS = T.StructType([
+    T.StructField("report_id", T.LongType()),
+    T.StructField("arrival_batch", T.IntegerType()),
+    T.StructField("crime_date", T.StringType()),
+    T.StructField("crime_type", T.StringType()),
+    T.StructField("district", T.StringType()),
+])
+
+# What users did and when; times are wall-clock times.
+EVENTS = T.StructType([
+    T.StructField("event_id", T.LongType()),
+    T.StructField("ts", T.TimestampNTZType()),
+    T.StructField("user_id", T.LongType()),
+    T.StructField("event_type", T.StringType()),
+    T.StructField("value", T.DoubleType()),
+    T.StructField("props", T.StringType()),
+])
+
 TABLES = {
     "customers": CUSTOMERS,
     "retail_orders": RETAIL_ORDERS,
     "order_items": ORDER_ITEMS,
+    "partner_order_items": ORDER_ITEMS,
     "products": PRODUCTS,
     "categories": CATEGORIES,
     "departments": DEPARTMENTS,
     "crimes": CRIMES,
     "crime_feed_lines": LINES,
+    "incident_reports": INCIDENT_REPORTS,
+    "events": EVENTS,
     "ticker_lines": LINES,
 }
 

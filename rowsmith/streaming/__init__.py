@@ -17,7 +17,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -228,3 +228,61 @@ def latest_close_updates(lines: DataFrame) -> DataFrame:
     return (dated.groupBy("stockticker").agg(picked.alias("_q"))
             .select("stockticker", F.col("_q.trade_date").alias("last_trade_date"),
                     F.col("_q.closeprice").alias("last_close")))
+
+
+# User sessions
+
+SLOT = ["user_id", "day", "half_hour"]
+
+
+def session_slots(events: DataFrame) -> DataFrame:
+    """Per user and half hour: the first and last event and the ids of all of them.
+
+    Two events in one half hour are always in the same session, so these slots are all that a
+    session is made of, and even a user with a large share of all events is spread over many.
+    A row that arrives again changes nothing. Rows without a user or time are left out.
+    """
+    half_hour = (F.hour("ts") * 2 + F.floor(F.minute("ts") / 30)).cast("int")
+    return (events.where("user_id is not null and ts is not null")
+            .groupBy("user_id", F.to_date("ts").alias("day"), half_hour.alias("half_hour"))
+            .agg(F.min("ts").alias("first"), F.max("ts").alias("last"), F.collect_set("event_id").alias("ids")))
+
+
+def sessions_of(slots: DataFrame) -> DataFrame:
+    """Sessions from slots: neighbours at most 30 minutes apart belong together.
+
+    A user has at most 48 slots a day, which bounds the window. Ids are counted after sessions
+    are known, so a long session's ids never meet in one row.
+    """
+    user = Window.partitionBy("user_id").orderBy("first")
+    apart = F.col("first") - F.lag("last").over(user) > F.expr("INTERVAL '30' MINUTE")
+    begins = slots.withColumn("begins", F.when(F.coalesce(apart, F.lit(True)), F.col("first")))
+    joined = begins.withColumn("session_start", F.last("begins", ignorenulls=True).over(user))
+    ends = joined.groupBy("user_id", "session_start").agg(F.max("last").alias("session_end"))
+    counts = (joined.select("user_id", "session_start", F.explode("ids").alias("event_id"))
+              .groupBy("user_id", "session_start").agg(F.count_distinct("event_id").alias("n_events")))
+    return ends.join(counts, ["user_id", "session_start"], "left").select(
+        "user_id", "session_start", "session_end", F.coalesce("n_events", F.lit(0)).alias("n_events"))
+
+
+def start_sessions(events: DataFrame, slots_dir: str, sessions_dir: str, checkpoint_dir: str,
+                   available_now: bool = True, name: str | None = None) -> StreamingQuery:
+    """Group arriving events into sessions; late events extend or join them, however late.
+
+    Every batch publishes the slots that it changed and then all sessions of their users.
+    :func:`compact_keyed_snapshot` on the slots keeps each batch from reading all earlier ones.
+    """
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        publish(batch, slots_dir, batch_id)
+        users = read_published(spark, slots_dir).where(F.col("batch_id") == batch_id).select("user_id").distinct()
+        slots = read_keyed_snapshot(spark, slots_dir, SLOT, through_batch=batch_id)
+        publish(sessions_of(slots.join(users, "user_id", "left_semi")), sessions_dir, batch_id)
+    return _start(session_slots(events), sink, checkpoint_dir, "update", available_now, name)
+
+
+def read_sessions(spark: SparkSession, sessions_dir: str) -> DataFrame:
+    """Every user's sessions as last published; a user's newer sessions replace all older ones."""
+    published = read_published(spark, sessions_dir)
+    newest = published.groupBy("user_id").agg(F.max("batch_id").alias("batch_id"))
+    return published.join(newest, ["user_id", "batch_id"], "left_semi").drop("batch_id")

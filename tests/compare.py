@@ -10,7 +10,7 @@ import os
 import duckdb
 
 TABLES = ["customers", "retail_orders", "order_items", "products", "categories", "departments",
-          "crimes", "crime_feed_lines", "ticker_lines"]
+          "crimes", "crime_feed_lines", "ticker_lines", "partner_order_items"]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

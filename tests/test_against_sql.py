@@ -53,6 +53,9 @@ CASES = [
     (qi.grid_hotspots, qi.GRID_HOTSPOTS_SQL, False),
     (qi.case_number_conflicts, qi.CASE_NUMBER_CONFLICTS_SQL, False),
     (qi.crime_monthly_rolling_12, qi.CRIME_MONTHLY_ROLLING_12_SQL, False),
+    (qi.near_repeat_burglaries, qi.NEAR_REPEAT_BURGLARIES_SQL, False),
+    (qr.customer_rfm_segments, qr.CUSTOMER_RFM_SEGMENTS_SQL, False),
+    (qr.partner_price_check, qr.PARTNER_PRICE_CHECK_SQL, False),
 ]
 
 
@@ -80,6 +83,8 @@ QUOTE_CASES = [
     (qf.crime_feed_ingest, qf.CRIME_FEED_INGEST_SQL),
     (qf.crime_feed_quarantine, qf.CRIME_FEED_QUARANTINE_SQL),
     (qf.crime_feed_upsert, qf.CRIME_FEED_UPSERT_SQL),
+    (qf.crime_record_history, qf.CRIME_RECORD_HISTORY_SQL),
+    (qq.ticker_market_beta, qq.TICKER_MARKET_BETA_SQL),
     (qf.crime_feed_file_summary, qf.CRIME_FEED_FILE_SUMMARY_SQL),
     (qq.ticker_coverage, qq.TICKER_COVERAGE_SQL),
     (qr.product_price_consistency, qr.PRODUCT_PRICE_CONSISTENCY_SQL),
