@@ -9,12 +9,15 @@ from rowsmith.llm import (
     bpe,
     chats,
     decontaminate,
+    filters,
     language,
     licences,
+    negatives,
     neighbours,
     personal,
     quality,
     similar,
+    simhash,
     urls,
 )
 from rowsmith.llm.storage import small_batches, stored
@@ -124,3 +127,31 @@ def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repaired_chats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every conversation with a legal order of roles, ready to join into one text."""
     return chats.repair_chats(_table(spark, tables_dir, "conversations"))
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five text filters remove from each source, in every order of applying them."""
+    failed = filters.failed_filters(_table(spark, tables_dir, "documents"))
+    labels = _table(spark, tables_dir, "labels").select(
+        F.col("doc_id").alias("id"), (F.col("quality") == 1).alias("good"), (F.col("toxic") == 1).alias("toxic"))
+    return filters.interactions(failed, labels)
+
+
+def fingerprint_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A 64-bit fingerprint of every document, and groups that differ in at most two bits."""
+    return simhash.near_copies(_table(spark, tables_dir, "documents"))
+
+
+def hard_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vectors of other labels that lie nearly as close to every fiftieth vector as its own label.
+
+    Components are rounded down to multiples of 1/256, so scores are whole numbers. Every seventh
+    vector counts under the next label.
+    """
+    vectors = _table(spark, tables_dir, "embeddings")
+    value = F.col("embedding").cast("array<double>")
+    finite = F.forall(value, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    rows = vectors.where(finite).select("vec_id", label.alias("label"),
+                                        F.transform(value, lambda x: F.floor(256 * x)).alias("vector"))
+    return negatives.hard_negatives(rows, F.col("vec_id") % 50 == 0)
