@@ -14,6 +14,14 @@ def small_batches(spark: SparkSession, rows: int = 1000) -> None:
         spark.conf.set(name, str(rows))
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores behind it as long as a column is called that in any case."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write a table below ``spark.checkpoint.dir`` and read it back.
 

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowsmith.llm.storage import stored
+from rowsmith.llm.storage import stored, unused_name
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: Everything up to the first ://, then the host, then the path.
@@ -64,32 +64,56 @@ def path_templates(paths: DataFrame, depth: int, share: float) -> DataFrame:
                                  .when(F.col("fixed"), F.concat(F.lit("/"), "segment"))
                                  .otherwise("/*"))).drop("fixed")
         tree = stored(tree, "url-tree")  # each level reads the one before several times
-    return tree.drop("segments", "segment")
+    return tree.drop("segment")
 
 
-def bad_templates(tree: DataFrame, purity: float, smoothing: float, evidence: int) -> DataFrame:
+def _evidence(depth: int) -> list[Column]:
+    """Sums of labels, and whether they all lie under one of the segments that a ``*`` stands for."""
+    known = F.col("labelled") > 0
+    narrow = F.lit(False)
+    for level in range(depth):
+        segment = F.when(known, F.get("segments", F.lit(level)))
+        wild = F.max(F.get(F.split("template", "/"), F.lit(level + 1)) == "*")
+        narrow = narrow | (F.coalesce(wild, F.lit(False)) & (F.min(segment) == F.max(segment)))
+    return [F.sum("blocked").alias("blocked"), F.sum("labelled").alias("labelled"),
+            F.coalesce(narrow, F.lit(False)).alias("narrow"),
+            F.coalesce(F.min("reason") < F.max("reason"), F.lit(False)).alias("agreed")]
+
+
+def bad_templates(tree: DataFrame, purity: float, smoothing: float, evidence: int, depth: int) -> DataFrame:
     """Host and template of branches whose labelled urls are blocked nearly always.
 
     ``tree`` counts the ``blocked`` and all ``labelled`` urls of each path. A template whose share
     of blocked urls is within two standard errors of its whole host's is merged with the host's
     other such templates, and they are judged together. A template of fewer than ``evidence``
     labelled urls is judged alone. Shares are smoothed towards that of all labelled urls.
+
+    Labels that all lie under one segment say nothing about the others that the same ``*`` stands
+    for, so such a template is left out. A template without labels on its own host is judged by
+    the same template on all other hosts, if it names a segment and its labels have at least two
+    different reasons: one rule that blocks whole hosts says nothing about their paths.
     """
+    branches = stored(tree.groupBy("host", "template").agg(*_evidence(depth)), "url-branches")
+    prior = branches.agg((F.sum("blocked") + 1) / (F.sum("labelled") + 2)).scalar()
+    share = (F.col("blocked") + smoothing * prior) / (F.col("labelled") + smoothing)
+    bad = (F.col("labelled") > 0) & (share >= purity)
+
     sums = [F.sum("blocked").alias("blocked"), F.sum("labelled").alias("labelled")]
-    branches = tree.groupBy("host", "template").agg(*sums)
-    hosts = branches.groupBy("host").agg(F.sum("blocked").alias("b"), F.sum("labelled").alias("l"))
-    overall = hosts.agg(((F.sum("b") + 1) / (F.sum("l") + 2)).alias("prior"))
+    own = branches.where("labelled > 0 and not narrow")
+    hosts = own.groupBy("host").agg(F.sum("blocked").alias("b"), F.sum("labelled").alias("l"))
     host_share = (F.col("b") + 1) / (F.col("l") + 2)
     away = F.abs(F.col("blocked") / F.col("labelled") - host_share)
     alike = (F.col("labelled") >= evidence) & (
         away <= 2 * F.sqrt(host_share * (1 - host_share) / F.col("labelled")))
-    grouped = branches.join(hosts, "host").withColumn(
+    grouped = own.join(hosts, "host").withColumn(
         "branch", F.when(alike, F.lit("")).otherwise(F.col("template")))
-    judged = grouped.groupBy("host", "branch").agg(*sums)
-    prior = overall.select("prior").scalar()
-    share = (F.col("blocked") + smoothing * prior) / (F.col("labelled") + smoothing)
-    bad = judged.where((F.col("labelled") > 0) & (share >= purity)).select("host", "branch")
-    return grouped.join(bad, ["host", "branch"], "left_semi").select("host", "template")
+    judged = grouped.groupBy("host", "branch").agg(*sums).where(bad).select("host", "branch")
+
+    named = F.exists(F.split("template", "/"), lambda s: (s != "") & (s != "*"))
+    shared = (tree.where(named).groupBy("template").agg(*_evidence(depth))
+              .where(bad & F.col("agreed") & ~F.col("narrow")).select("template"))
+    return (grouped.join(judged, ["host", "branch"], "left_semi").select("host", "template")
+            .union(branches.where("labelled = 0").join(shared, "template", "left_semi").select("host", "template")))
 
 
 def judge_urls(df: DataFrame, rules: Sequence[tuple[str, str]], url: str = "url",
@@ -99,8 +123,9 @@ def judge_urls(df: DataFrame, rules: Sequence[tuple[str, str]], url: str = "url"
     """Add ``host``, ``path``, ``rule`` and ``verdict`` of every url, as a struct ``found``.
 
     ``rules`` are pairs of ``block`` or ``allow`` and a rule; the longest that fits decides. Where
-    none fits, a url is blocked if its path has a template that is bad on its host. Templates
-    learn from the rules' verdicts and, if given, from the column ``label`` (1 blocked, 0 not).
+    none fits, a url is blocked if its path has a template that is bad on its host, or on other
+    hosts if its own has no labels for it. Templates learn from the rules' verdicts and, if given,
+    from the column ``label`` (1 blocked, 0 not).
     Urls that are null or have no ``://`` have an empty host and path and are allowed, unless
     labels speak against such urls. An existing column named ``found`` is replaced.
     """
@@ -109,15 +134,18 @@ def judge_urls(df: DataFrame, rules: Sequence[tuple[str, str]], url: str = "url"
     rule, verdict = rule_for(host, path, rules)
     known = F.when(verdict.isNotNull(), (verdict == "block").cast("int"))
     known = F.coalesce(known, F.col(f"`{label}`").cast("int")) if label else known
-    paths = (df.select(host.alias("host"), path.alias("path"), known.alias("known"))
+    reason = F.when(known.isNotNull(), F.coalesce(rule, host))  # a rule, or the host whose urls have labels
+    paths = (df.select(host.alias("host"), path.alias("path"), known.alias("known"), reason.alias("reason"))
              .groupBy("host", "path").agg(F.count("*").alias("n"), F.count("known").alias("labelled"),
+                                          F.min("reason").alias("reason"),
                                           F.coalesce(F.sum("known"), F.lit(0)).alias("blocked")))
     tree = path_templates(stored(paths, "url-paths"), depth, share)
-    bad = (tree.join(bad_templates(tree, purity, smoothing, evidence), ["host", "template"], "left_semi")
-           .select(F.struct("host", "path").alias("_bad")))
+    bad_path = unused_name(df, "bad")
+    bad = (tree.join(bad_templates(tree, purity, smoothing, evidence, depth), ["host", "template"], "left_semi")
+           .select(F.struct("host", "path").alias(bad_path)))
     place = F.struct(host.alias("host"), path.alias("path"))
-    judged = df.join(bad, place == F.col("_bad"), "left")
-    learned = F.when(F.col("_bad").isNotNull(), F.lit("block")).otherwise(F.lit("allow"))
+    judged = df.join(bad, place == F.col(bad_path), "left")
+    learned = F.when(F.col(bad_path).isNotNull(), F.lit("block")).otherwise(F.lit("allow"))
     return judged.withColumn(found, F.struct(
         host.alias("host"), path.alias("path"), rule.alias("rule"),
-        F.coalesce(verdict, learned).alias("verdict"))).drop("_bad")
+        F.coalesce(verdict, learned).alias("verdict"))).drop(bad_path)
