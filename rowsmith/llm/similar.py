@@ -76,10 +76,8 @@ def _whole_sets(docs: DataFrame, texts: DataFrame, words: int, percent: int) ->
 
 def _crowded_in(texts: DataFrame, crowded: DataFrame) -> DataFrame:
     """How many of the n-grams that a text shows are crowded; texts without any are left out."""
-    shown = texts.select("key", "i", "n", F.size("grams").alias("shown"),
-                         F.explode("grams").alias("gram"))
-    return (shown.join(crowded, "gram").groupBy("key", "i", "n", "shown")
-            .agg(F.count("*").alias("h")))
+    shown = texts.select("id", F.explode("grams").alias("gram"))
+    return shown.join(crowded, "gram").groupBy("id").agg(F.count("*").alias("h"))
 
 
 def _linked_in_tile(tile: pd.DataFrame, percent: int) -> pd.DataFrame:
@@ -113,15 +111,16 @@ def _dense_links(dense: DataFrame, crowded: DataFrame, percent: int, tile: int)
     """Links among texts that are nearly all crowded n-grams.
 
     Texts are gathered by the crowded n-grams in their prefixes. Each gathering is dealt into
-    blocks of about ``tile`` texts, and every two blocks are compared in one task.
+    blocks of about ``tile`` texts, or fewer if these are long: a block has about 1000 n-grams
+    for each text that it may hold. Every two blocks are compared in one task.
     """
     grams = dense.select("key", "n", F.explode("grams").alias("gram")).join(crowded, "gram")
     prefix = (grams.groupBy("key", "n").agg(F.sort_array(F.collect_list("gram")).alias("g"))
               .select("key", F.explode(F.slice("g", F.lit(1), prefix_length_column(percent)))
                       .alias("gram")))
     gathered = connected_components(dense.select("key"), prefix, "key", "gram")
-    blocks = gathered.groupBy("component").agg(
-        F.ceil(F.count("*") / tile).cast("int").alias("blocks"))
+    blocks = gathered.join(dense.select("key", "n"), "key").groupBy("component").agg(
+        F.ceil(F.greatest(F.count("*"), F.sum("n") / 1000) / tile).cast("int").alias("blocks"))
     own = F.pmod(F.hash("key"), F.col("blocks"))
     dealt = (dense.join(gathered, "key").join(blocks, "component").withColumn("own", own)
              .select("component", "key", "n", "grams", "own",
@@ -136,7 +135,7 @@ def prefix_length_column(percent: int, n: str = "n") -> Column:
 
 
 def similar_groups(df: DataFrame, words: int = 5, percent: int = 80, id: str = "doc_id",
-                   text: str = "text", crowd: int = 50, tile: int = 256) -> DataFrame:
+                   text: str = "text", crowd: int = 12, tile: int = 256) -> DataFrame:
     """One row for every row of ``df``: its id, number of distinct n-grams, and group.
 
     Two texts are linked if the n-grams (``words`` consecutive words, ASCII upper case lowered)
@@ -151,8 +150,10 @@ def similar_groups(df: DataFrame, words: int = 5, percent: int = 80, id: str = "
     docs = df.select(F.col(f"`{id}`").alias("i"), F.col(f"`{text}`").alias("t"))
     steps = Steps(df.sparkSession)
     rows = steps.store(_gram_sets(docs, words, percent, whole=False), "prefixes")
+    # From here on a text goes by a short number: its n-grams are shuffled with little else.
     texts = steps.store(rows.where("key is not null").groupBy("key").agg(
-        F.min("i").alias("i"), F.first("n").alias("n"), F.first("grams").alias("grams")), "texts")
+        F.min("i").alias("i"), F.first("n").alias("n"), F.first("grams").alias("grams"))
+        .withColumn("id", F.monotonically_increasing_id()), "texts")
     rows = steps.store(rows.select("i", "n", "key"), "rows")
     steps.remove("prefixes")
     prefix = prefix_length_column(percent)
@@ -166,28 +167,33 @@ def similar_groups(df: DataFrame, words: int = 5, percent: int = 80, id: str = "
     crowded = steps.store(crowded_of(texts), "crowded")
     while True:
         held = steps.store(_crowded_in(texts, crowded), "held")
-        short = steps.store(held.where((F.col("shown") - F.col("h") < prefix)
-                                       & (F.col("shown") < F.col("n"))).select("i", "key"), "short")
+        known = texts.select("id", "i", "key", "n", F.size("grams").alias("shown")).join(held, "id")
+        short = steps.store(known.where((F.col("shown") - F.col("h") < prefix)
+                                        & (F.col("shown") < F.col("n"))).select("id", "i", "key"), "short")
         if short.isEmpty():
             break
-        whole = steps.store(_whole_sets(docs, short, words, percent), "whole-sets")
+        whole = steps.store(_whole_sets(docs, short, words, percent)
+                            .join(short.select("id", "key"), "key"), "whole-sets")
         texts = steps.store(texts.join(short.select("key"), "key", "left_anti")
                             .unionByName(whole), "texts")
         crowded = steps.store(crowded.union(crowded_of(texts.where(F.size("grams") == F.col("n"))))
                               .distinct(), "crowded")
-    counted = steps.store(texts.join(held.select("key", "h"), "key", "left")
+    counted = steps.store(texts.join(held, "id", "left")
                           .withColumn("h", F.coalesce("h", F.lit(0))), "texts")
 
     shown = counted.withColumn("m", F.size("grams") - prefix + 1)
-    light = (shown.select("key", "n", "m", "h", F.explode("grams").alias("gram"))
+    light = (shown.select("id", "n", "m", "h", F.explode("grams").alias("gram"))
              .join(crowded, "gram", "left_anti"))
-    a, b = (light.select("gram", *[F.col(c).alias(c + s) for c in ("key", "n", "m", "h")])
+    a, b = (light.select("gram", *[F.col(c).alias(c + s) for c in ("id", "n", "m", "h")])
             for s in ("_a", "_b"))
     near = F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent
     needed = F.greatest(F.lit(1), F.least("m_a", "m_b") - F.least("h_a", "h_b"))
-    pairs = steps.store(a.join(b, "gram").where((F.col("key_a") < F.col("key_b")) & near)
-                        .groupBy("key_a", "key_b", needed.alias("needed")).count()
-                        .where("count >= needed").select("key_a", "key_b"), "pairs")
+    found = steps.store(a.join(b, "gram").where((F.col("id_a") < F.col("id_b")) & near)
+                        .groupBy("id_a", "id_b", needed.alias("needed")).count()
+                        .where("count >= needed").select("id_a", "id_b"), "found")
+    keys = counted.select("id", "key")
+    pairs = steps.store(found.join(keys.toDF("id_a", "key_a"), "id_a").join(keys.toDF("id_b", "key_b"), "id_b")
+                        .select("key_a", "key_b"), "pairs")
 
     ends = pairs.select(F.col("key_a").alias("key")).union(pairs.select("key_b")).distinct()
     paired = steps.store(counted.join(ends, "key", "left_semi").select("i", "key"), "paired")
@@ -201,7 +207,7 @@ def similar_groups(df: DataFrame, words: int = 5, percent: int = 80, id: str = "
     if not dense.isEmpty():
         links = links.union(_dense_links(dense, crowded, percent, tile))
     links = steps.store(links, "links")
-    steps.remove("texts", "crowded", "held", "short", "whole-sets", "pairs", "paired", "sets")
+    steps.remove("texts", "crowded", "held", "short", "whole-sets", "found", "pairs", "paired", "sets")
 
     link = F.sha2(F.concat("a", "b"), 256)
     ends = links.select(F.explode(F.array("a", "b")).alias("key"), link.alias("link"))
