@@ -26,6 +26,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rowsmith.llm.storage import unused_name
+
 #: How text is cut into pieces that are encoded separately.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
@@ -191,6 +193,23 @@ def encode(df: DataFrame, ranks: str | None = None, text: str = "text",
     return df.withColumn(ids, encoded(F.col(f"`{text}`")))
 
 
+def encode_and_decode(df: DataFrame, ranks: str | None = None, text: str = "text",
+                      ids: str = "token_ids", decoded: str = "decoded") -> DataFrame:
+    """As :func:`encode` and then :func:`decode`, with one vocabulary in one worker for both."""
+    shared = _shared_ranks(df, ranks)
+
+    @F.pandas_udf("ids binary, bytes binary")
+    def coded(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        codec = _codec(shared.value)
+        for batch in texts:
+            packed = [codec.encode(x) if x else b"" for x in batch]
+            yield pd.DataFrame({"ids": packed, "bytes": [codec.decode(x) for x in packed]}, dtype=object)
+
+    both = unused_name(df, "coded")
+    return (df.withColumn(both, coded(F.col(f"`{text}`")))
+            .withColumns({ids: F.col(f"{both}.ids"), decoded: F.col(f"{both}.bytes")}).drop(both))
+
+
 def decode(df: DataFrame, ranks: str | None = None, ids: str = "token_ids",
            decoded: str = "decoded") -> DataFrame:
     """Add the bytes that packed token ids stand for; cast them to string to read them.

@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowsmith.llm.tagger import Tagger, characters
@@ -96,8 +96,8 @@ def added_spans(texts: list[str], known: list[list[Span]], tagger: Tagger) -> li
     places = [(row, start) for row, text in enumerate(texts) for start in _windows(text)]
     tags: list[dict[int, np.ndarray]] = [{} for _ in texts]
     edge = (WINDOW - STRIDE) // 2
-    for first in range(0, len(places), 2048):
-        part = places[first:first + 2048]
+    for first in range(0, len(places), 512):
+        part = places[first:first + 512]
         decoded = tagger.decode(np.stack([_cut(texts[row], start) for row, start in part]))
         for (row, start), own in zip(part, decoded):
             if own[edge:edge + STRIDE].any():
@@ -135,22 +135,30 @@ def _examples(text: str) -> Iterator[tuple[np.ndarray, np.ndarray]]:
             tags[start:end] = kind + 1
             if plain and kind == 3:
                 shown[start], tags[start] = " ", 0
-        for start in _windows(text)[:8]:
+        for start in _windows(text):
             begin = start - (WINDOW - STRIDE) // 2
             if begin >= 0:
                 yield _cut("".join(shown), start), tags[begin:begin + WINDOW]
 
 
-def train(df: DataFrame, text: str = "text", sample: int = 2000) -> Tagger | None:
-    """Fit a tagger on at most ``sample`` texts with a digit or an @, those of least hash.
+def train(df: DataFrame, text: str = "text", sample: int = 2000, places: int = 4) -> Tagger | None:
+    """Fit a tagger on about ``sample`` different texts with a digit or an @.
 
-    Without any such text there is no tagger.
+    Texts are chosen by their hash, so copies count once, and of each about ``places`` places with
+    such a character are shown, chosen by hash from the whole text. Null texts are left out.
+    Without any text to learn from there is no tagger.
     """
     value = F.col(f"`{text}`")
-    around = F.regexp_extract_all(value, F.lit(r"((?s)[^0-9@]{0,40}[0-9@].{0,80})"), F.lit(1))
-    rows = (df.where(value.rlike("[0-9@]")).select(F.array_join(F.slice(around, 1, 4), " ").alias("t"))
-            .orderBy(F.xxhash64("t")).limit(sample).collect())
-    pairs = [pair for row in rows for pair in _examples(row["t"])]
+    texts = df.where(value.rlike("[0-9@]")).select(value.alias("t"), F.xxhash64(value).alias("h"))
+    # Only texts below a bound are looked at further and sent, however many tasks there are.
+    known = texts.agg(F.approx_count_distinct("h", 0.02)).first()[0]
+    bound = int(min(1, 1.2 * sample / max(1, known)) * (1 << 62))
+    near = texts.where(F.col("h").bitwiseAND(F.lit((1 << 62) - 1)) < bound)
+    around = F.regexp_extract_all("t", F.lit(r"((?s)[^0-9@]{0,40}[0-9@].{0,80})"), F.lit(1))
+    hashed = F.array_sort(F.transform(around, lambda c: F.struct(F.xxhash64(c).alias("h"), c.alias("c"))))
+    shown = F.array_join(F.slice(hashed, 1, places)["c"], " ").alias("t")
+    rows = near.groupBy("h").agg(F.min("t").alias("t")).select("h", shown).collect()
+    pairs = [pair for row in sorted(rows)[:sample] for pair in _examples(row["t"])]
     if not pairs:
         return None
     windows, tags = map(np.stack, zip(*pairs))
@@ -182,20 +190,19 @@ def find_personal(df: DataFrame, tagger: Tagger | None, text: str = "text",
 
 
 def mask_personal(df: DataFrame, text: str = "text", found: str = "personal") -> DataFrame:
-    """Replace every span found by :func:`find_personal` with its kind, as in ``<email>``."""
-
-    @F.pandas_udf("string")
-    def masked(texts: pd.Series, spans: pd.Series) -> pd.Series:
-        out = []
-        for value, own in zip(texts, spans):
-            parts, end = [], 0
-            for span in own:
-                if span["end"] > end:
-                    parts += [value[end:span["start"]], f"<{span['kind']}>" * (span["start"] >= end)]
-                    end = span["end"]
-            out.append("".join(parts) + value[end:])
-        return pd.Series(out, dtype=object)
+    """Replace every span found by :func:`find_personal` with its kind, as in ``<email>``.
 
+    Spans that overlap become one, under the kind of the first. Other texts stay as they are.
+    """
     value, spans = F.col(f"`{text}`"), F.col(f"`{found}`.spans")
-    return df.withColumn(text, F.when(F.size(spans) > 0, masked(F.coalesce(value, F.lit("")), spans))
-                         .otherwise(value))
+    before = F.struct(F.array().cast("array<string>").alias("parts"), F.lit(0).alias("end"))
+
+    def mask(done: Column, span: Column) -> Column:
+        gap = value.substr(done["end"] + 1, F.greatest(span["start"] - done["end"], F.lit(0)))
+        kind = F.when(span["start"] >= done["end"], F.concat(F.lit("<"), span["kind"], F.lit(">"))).otherwise("")
+        return F.when(span["end"] > done["end"], F.struct(
+            F.concat(done["parts"], F.array(gap, kind)).alias("parts"), span["end"].alias("end"))).otherwise(done)
+
+    masked = F.aggregate(spans, before, mask, lambda done: F.concat(
+        F.array_join(done["parts"], ""), value.substr(done["end"] + 1, F.length(value))))
+    return df.withColumn(text, F.when(F.size(spans) > 0, masked).otherwise(value))

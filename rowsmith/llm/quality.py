@@ -54,7 +54,10 @@ def statistics(text: str | None) -> np.ndarray:
 
 
 def add_statistics(df: DataFrame, text: str = "text", statistic: str = "statistics") -> DataFrame:
-    """Add the statistics of every whole text; a null text counts as empty."""
+    """Add the statistics of every whole text; a null text counts as empty.
+
+    An existing column named ``statistic`` is replaced, all others stay.
+    """
 
     @F.pandas_udf("array<double>")
     def of(texts: pd.Series) -> pd.Series:
@@ -127,7 +130,10 @@ def fit(df: DataFrame, statistic: str = "statistics", label: str = "label",
 
 def add_score(df: DataFrame, model: QuadraticDiscriminant, statistic: str = "statistics",
               score: str = "score") -> DataFrame:
-    """Add the probability, 0 to 1, that a text belongs to class 1."""
+    """Add the probability, 0 to 1, that a text belongs to class 1.
+
+    An existing column named ``score`` is replaced, all others stay.
+    """
 
     @F.pandas_udf("double")
     def of(rows: pd.Series) -> pd.Series:

@@ -32,7 +32,7 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tokens of every document: how many, and digests of the ids and of the decoded bytes."""
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
-    coded = bpe.decode(bpe.encode(docs).drop("text"))
+    coded = bpe.encode_and_decode(docs)
     return coded.select("doc_id", (F.length("token_ids") / 4).cast("long").alias("n_tokens"),
                         F.sha2("token_ids", 256).alias("ids_sha256"),
                         F.sha2("decoded", 256).alias("decoded_sha256"))

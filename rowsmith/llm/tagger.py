@@ -37,8 +37,8 @@ class Tagger:
             "step": np.zeros((n_tags, n_tags)),
         }
 
-    def _read(self, windows: np.ndarray) -> tuple[np.ndarray, list]:
-        """Hidden states of both directions at every character, and what learning needs."""
+    def _read(self, windows: np.ndarray, learns: bool = False) -> tuple[np.ndarray, list]:
+        """Hidden states of both directions at every character, and what learning needs, if it does."""
         both = np.stack((windows, windows[:, ::-1]))
         n, length = windows.shape
         h = c = np.zeros((2, n, self.hidden))
@@ -52,7 +52,8 @@ class Tagger:
             c = f * old + i * g
             h = o * np.tanh(c)
             states[t] = h
-            kept.append((i, f, o, g, c, old, before))
+            if learns:
+                kept.append((i, f, o, g, c, old, before))
         return states, kept
 
     def scores(self, windows: np.ndarray) -> np.ndarray:
@@ -81,7 +82,7 @@ class Tagger:
     def _slopes(self, windows: np.ndarray, tags: np.ndarray) -> dict[str, np.ndarray]:
         """Gradient of the mean negative log likelihood of the given tags."""
         n, length = windows.shape
-        states, kept = self._read(windows)
+        states, kept = self._read(windows, learns=True)
         joined = self._joined(states)
         scores, step = joined @ self.weights["output"], self.weights["step"]
         ahead, behind = np.empty_like(scores), np.zeros_like(scores)

@@ -21,7 +21,9 @@ def test_ids_match_and_bytes_return(rows):
     texts += ["", "=" * 20_000, "thing" * 5_000, "<|endoftext|>", " ", "x\n"]
     docs = rows([*enumerate(texts), (-1, None)], "doc_id long, text string")
     plain = reference_encoder()
-    for row in bpe.decode(bpe.encode(docs)).collect():
+    separate = bpe.decode(bpe.encode(docs)).collect()
+    assert bpe.encode_and_decode(docs).collect() == separate
+    for row in separate:
         ids = np.frombuffer(bytes(row.token_ids), "<u4").tolist()
         assert ids == plain.encode_ordinary(row.text or "")
         assert bytes(row.decoded) == (row.text or "").encode()

@@ -78,3 +78,17 @@ def test_spans_are_found_and_masked_in_a_table(rows):
         assert set(row.personal.base) <= set(row.personal.spans)
     assert personal.train(docs.limit(0)) is None
     assert personal.find_personal(docs.limit(0), None).count() == 0
+
+
+def test_training_sees_more_than_copies(rows, monkeypatch):
+    shown = []
+    monkeypatch.setattr(personal.Tagger, "learn", lambda self, windows, tags: shown.append(windows) or self)
+    copies = ["the same call to +1 (803) 555-5351 every time"] * 3000
+    others = [f"text {i:04} of mail{i}@mail.example.com" for i in range(500)]
+    docs = rows([*enumerate(copies + others)], "doc_id long, text string")
+    personal.train(docs, sample=300)
+    assert len({tuple(w) for w in shown[0].tolist()}) > 250
+    # The last place of a long text counts as much as the first.
+    late = [f"{'1 ' * 300}{'word ' * 30}{i}@mail.example.com" for i in range(40)]
+    personal.train(rows([*enumerate(late)], "doc_id long, text string"))
+    assert any(ord("@") in w for w in shown[1].tolist())
