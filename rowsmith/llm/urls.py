@@ -47,7 +47,7 @@ def path_templates(paths: DataFrame, depth: int, share: float) -> DataFrame:
     """Add ``template`` to rows of host, path and count ``n``.
 
     From the host down, a segment stays as it is if at least ``share`` of the urls below its
-    parent have it, and is variable, written ``*``, otherwise. Segments beyond ``depth`` belong
+    parent have it, and at least three, and is variable, written ``*``, otherwise. Segments beyond ``depth`` belong
     to the last one.
     """
     segments = F.split(F.regexp_replace("path", "^/", ""), "/", depth)
@@ -57,7 +57,7 @@ def path_templates(paths: DataFrame, depth: int, share: float) -> DataFrame:
         branches = tree.groupBy("host", "template", "segment").agg(F.sum("n").alias("own"))
         parents = branches.groupBy("host", "template").agg(F.sum("own").alias("all"))
         fixed = (branches.join(parents, ["host", "template"])
-                 .where((F.col("own") >= F.col("all") * share) & F.col("segment").isNotNull())
+                 .where((F.col("own") >= F.greatest(F.lit(3), F.col("all") * share)) & F.col("segment").isNotNull())
                  .select("host", "template", "segment", F.lit(True).alias("fixed")))
         tree = tree.join(fixed, ["host", "template", "segment"], "left").withColumn(
             "template", F.concat("template", F.when(F.col("segment").isNull(), "")

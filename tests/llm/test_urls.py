@@ -65,7 +65,7 @@ def plain_verdicts(urls, depth=4, share=0.05, purity=0.8, smoothing=5.0, evidenc
             below = counts[url[0], old]
             if level < len(url[1]):
                 part = url[1][level]
-                template[url] = old + (part if below[part] >= share * below.total() else "*",)
+                template[url] = old + (part if below[part] >= max(3, share * below.total()) else "*",)
 
     def judge(group):
         known = [(url, label, reason) for url, (label, reason) in group if label is not None]
