@@ -12,7 +12,6 @@ show up in the pair as well.
 from __future__ import annotations
 
 import base64
-import functools
 import heapq
 import math
 import os
@@ -163,11 +162,6 @@ class Codec:
             return None
 
 
-@functools.lru_cache(maxsize=1)
-def _codec(rank_file: bytes) -> Codec:
-    return Codec(rank_file)
-
-
 def _shared_ranks(df: DataFrame, ranks: str | None):
     with open(ranks or default_ranks(), "rb") as file:  # a vocabulary: about a megabyte
         return df.sparkSession.sparkContext.broadcast(file.read())
@@ -186,7 +180,7 @@ def encode(df: DataFrame, ranks: str | None = None, text: str = "text",
 
     @F.pandas_udf("binary")
     def encoded(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        codec = _codec(shared.value)
+        codec = Codec(shared.value)
         for batch in texts:
             yield pd.Series([codec.encode(x) if x else b"" for x in batch], dtype=object)
 
@@ -200,7 +194,7 @@ def encode_and_decode(df: DataFrame, ranks: str | None = None, text: str = "text
 
     @F.pandas_udf("ids binary, bytes binary")
     def coded(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        codec = _codec(shared.value)
+        codec = Codec(shared.value)
         for batch in texts:
             packed = [codec.encode(x) if x else b"" for x in batch]
             yield pd.DataFrame({"ids": packed, "bytes": [codec.decode(x) for x in packed]}, dtype=object)
@@ -221,7 +215,7 @@ def decode(df: DataFrame, ranks: str | None = None, ids: str = "token_ids",
 
     @F.pandas_udf("binary")
     def bytes_of(packed: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        codec = _codec(shared.value)
+        codec = Codec(shared.value)
         for batch in packed:
             yield pd.Series([None if x is None else codec.decode(x) for x in batch], dtype=object)
 

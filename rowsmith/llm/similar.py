@@ -74,10 +74,14 @@ def _whole_sets(docs: DataFrame, texts: DataFrame, words: int, percent: int) ->
     return sets.join(texts.select("key"), "key", "left_semi").dropDuplicates(["key"])
 
 
-def _crowded_in(texts: DataFrame, crowded: DataFrame) -> DataFrame:
-    """How many of the n-grams that a text shows are crowded; texts without any are left out."""
-    shown = texts.select("id", F.explode("grams").alias("gram"))
-    return shown.join(crowded, "gram").groupBy("id").agg(F.count("*").alias("h"))
+def _grams_of(texts: DataFrame) -> DataFrame:
+    """Every n-gram that a text shows, but for the first ``shown``, which it showed before."""
+    first = (F.coalesce("shown", F.lit(0)) + 1).cast("int")
+    return texts.select("id", F.explode(F.slice("grams", first, F.size("grams"))).alias("gram"))
+
+
+def _crowded_of(grams: DataFrame, crowd: int) -> DataFrame:
+    return grams.groupBy("gram").count().where(F.col("count") > crowd).select("gram")
 
 
 def _linked_in_tile(tile: pd.DataFrame, percent: int) -> pd.DataFrame:
@@ -150,7 +154,7 @@ def similar_groups(df: DataFrame, words: int = 5, percent: int = 80, id: str = "
     docs = df.select(F.col(f"`{id}`").alias("i"), F.col(f"`{text}`").alias("t"))
     steps = Steps(df.sparkSession)
     rows = steps.store(_gram_sets(docs, words, percent, whole=False), "prefixes")
-    # From here on a text goes by a short number: its n-grams are shuffled with little else.
+    # From here on a text goes by a short number, and its n-grams are shuffled with little else.
     texts = steps.store(rows.where("key is not null").groupBy("key").agg(
         F.min("i").alias("i"), F.first("n").alias("n"), F.first("grams").alias("grams"))
         .withColumn("id", F.monotonically_increasing_id()), "texts")
@@ -158,56 +162,61 @@ def similar_groups(df: DataFrame, words: int = 5, percent: int = 80, id: str = "
     steps.remove("prefixes")
     prefix = prefix_length_column(percent)
 
-    def crowded_of(some: DataFrame) -> DataFrame:
-        counts = some.select(F.explode("grams").alias("gram")).groupBy("gram").count()
-        return counts.where(F.col("count") > crowd).select("gram")
-
     # Texts with too many crowded n-grams in their prefix show all they have. This can make
     # further n-grams crowded, and so further texts run short.
-    crowded = steps.store(crowded_of(texts), "crowded")
+    sets, marked = ["texts"], ["crowded"]
+    read = lambda purposes: steps.together("id long, key binary, n long, grams array<long>, shown long", purposes)
+    grams = _grams_of(read(sets))
+    crowded = steps.store(_crowded_of(grams, crowd), "crowded")
+    held = grams.join(crowded, "gram").groupBy("id").agg(F.count("*").alias("h"))
+    known = texts.select("id", "i", "key", "n", F.size("grams").cast("long").alias("shown"))
+    known = steps.store(known.join(held, "id", "left").fillna(0, ["h"]), "known")
     while True:
-        held = steps.store(_crowded_in(texts, crowded), "held")
-        known = texts.select("id", "i", "key", "n", F.size("grams").alias("shown")).join(held, "id")
         short = steps.store(known.where((F.col("shown") - F.col("h") < prefix)
-                                        & (F.col("shown") < F.col("n"))).select("id", "i", "key"), "short")
+                                        & (F.col("shown") < F.col("n"))), "short")
         if short.isEmpty():
             break
-        whole = steps.store(_whole_sets(docs, short, words, percent)
-                            .join(short.select("id", "key"), "key"), "whole-sets")
-        texts = steps.store(texts.join(short.select("key"), "key", "left_anti")
-                            .unionByName(whole), "texts")
-        crowded = steps.store(crowded.union(crowded_of(texts.where(F.size("grams") == F.col("n"))))
-                              .distinct(), "crowded")
-    counted = steps.store(texts.join(held, "id", "left")
-                          .withColumn("h", F.coalesce("h", F.lit(0))), "texts")
-
-    shown = counted.withColumn("m", F.size("grams") - prefix + 1)
-    light = (shown.select("id", "n", "m", "h", F.explode("grams").alias("gram"))
-             .join(crowded, "gram", "left_anti"))
-    a, b = (light.select("gram", *[F.col(c).alias(c + s) for c in ("id", "n", "m", "h")])
-            for s in ("_a", "_b"))
+        sets.append(f"whole-{len(sets)}")
+        rest = _grams_of(steps.store(_whole_sets(docs, short, words, percent)
+                                     .join(short.select("id", "key", "shown"), "key"), sets[-1]))
+        marked.append(f"crowded-{len(marked)}")
+        added = steps.store(_crowded_of(_grams_of(read(sets[1:])), crowd)
+                            .join(crowded, "gram", "left_anti"), marked[-1])
+        crowded = steps.together("gram long", marked)
+        hits = grams.join(added, "gram").select("id").union(rest.join(crowded, "gram").select("id"))
+        held = steps.store(hits.groupBy("id").agg(F.count("*").alias("more")), "held")
+        full = short.select("id", F.lit(True).alias("full"))
+        known = steps.store(known.join(held, "id", "left").join(full, "id", "left").select(
+            "id", "i", "key", "n", F.when(F.col("full"), F.col("n")).otherwise(F.col("shown")).alias("shown"),
+            (F.col("h") + F.coalesce("more", F.lit(0))).alias("h")), "known")
+        grams = _grams_of(read(sets))
+
+    light = grams.join(crowded, "gram", "left_anti")
+    pairs = (light.select("gram", F.col("id").alias("id_a"))
+             .join(light.select("gram", F.col("id").alias("id_b")), "gram")
+             .where("id_a < id_b").groupBy("id_a", "id_b").count())
+    sizes = known.select("id", "key", "n", (F.col("shown") - prefix + 1).alias("m"), "h")
+    for s in ("_a", "_b"):
+        pairs = pairs.join(sizes.select(*[F.col(c).alias(c + s) for c in sizes.columns]), "id" + s)
     near = F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent
     needed = F.greatest(F.lit(1), F.least("m_a", "m_b") - F.least("h_a", "h_b"))
-    found = steps.store(a.join(b, "gram").where((F.col("id_a") < F.col("id_b")) & near)
-                        .groupBy("id_a", "id_b", needed.alias("needed")).count()
-                        .where("count >= needed").select("id_a", "id_b"), "found")
-    keys = counted.select("id", "key")
-    pairs = steps.store(found.join(keys.toDF("id_a", "key_a"), "id_a").join(keys.toDF("id_b", "key_b"), "id_b")
-                        .select("key_a", "key_b"), "pairs")
+    pairs = steps.store(pairs.where(near & (F.col("count") >= needed)).select("key_a", "key_b"), "pairs")
 
     ends = pairs.select(F.col("key_a").alias("key")).union(pairs.select("key_b")).distinct()
-    paired = steps.store(counted.join(ends, "key", "left_semi").select("i", "key"), "paired")
-    sets = steps.store(_whole_sets(docs, paired, words, percent), "sets")
-    a, b = (sets.select(*[F.col(c).alias(c + s) for c in ("key", "n", "grams")]) for s in ("_a", "_b"))
+    paired = steps.store(known.join(ends, "key", "left_semi").select("i", "key"), "paired")
+    compared = steps.store(_whole_sets(docs, paired, words, percent), "compared")
+    a, b = (compared.select(*[F.col(c).alias(c + s) for c in ("key", "n", "grams")]) for s in ("_a", "_b"))
     shared = F.size(F.array_intersect("grams_a", "grams_b"))
     links = (pairs.join(a, "key_a").join(b, "key_b")
              .where(shared * 100 >= (F.col("n_a") + F.col("n_b") - shared) * percent)
              .select(F.col("key_a").alias("a"), F.col("key_b").alias("b")))
-    dense = counted.where(F.size("grams") - F.col("h") < prefix).select("key", "n", "grams")
+    dense = steps.store(known.where(F.col("shown") - F.col("h") < prefix).select("id"), "dense")
     if not dense.isEmpty():
+        whole = read(sets).where(F.size("grams") == F.col("n"))
+        dense = whole.join(dense, "id", "left_semi").select("key", "n", "grams")
         links = links.union(_dense_links(dense, crowded, percent, tile))
     links = steps.store(links, "links")
-    steps.remove("texts", "crowded", "held", "short", "whole-sets", "found", "pairs", "paired", "sets")
+    steps.remove(*[purpose for purpose in steps.paths if purpose not in ("rows", "links")])
 
     link = F.sha2(F.concat("a", "b"), 256)
     ends = links.select(F.explode(F.array("a", "b")).alias("key"), link.alias("link"))

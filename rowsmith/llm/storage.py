@@ -7,11 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from rowsmith.session import scratch_path
 
 
-def small_batches(spark: SparkSession, rows: int = 1000) -> None:
-    """Hand Python workers at most ``rows`` rows at a time from now on, as texts can be long."""
-    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    if not 0 < int(spark.conf.get(name)) <= rows:
-        spark.conf.set(name, str(rows))
+def small_batches(spark: SparkSession, rows: int = 1000, megabytes: int = 4) -> None:
+    """Hand Python workers at most so many rows and so much at a time from now on, as texts can be long.
+
+    A single text that is longer still goes as a whole.
+    """
+    for name, most in (("maxRecordsPerBatch", rows), ("maxBytesPerBatch", megabytes << 20)):
+        name = f"spark.sql.execution.arrow.{name}"
+        set_to = spark.conf.get(name).lower().removesuffix("b")
+        if not set_to.isdigit() or not 0 < int(set_to) <= most:
+            spark.conf.set(name, str(most))
 
 
 def unused_name(df: DataFrame, name: str) -> str:
@@ -51,6 +56,10 @@ class Steps:
         self.paths[purpose] = path
         return self.spark.read.schema(df.schema).parquet(path)
 
+    def together(self, schema: str, purposes: list[str]) -> DataFrame:
+        """Read several of the tables as one; a column that a table lacks is null there."""
+        return self.spark.read.schema(schema).parquet(*[self.paths[p] for p in purposes])
+
     def remove(self, *purposes: str) -> None:
         """Remove these tables, if written; whatever was computed from them must be stored."""
         for path in [self.paths.pop(p) for p in purposes if p in self.paths]:
