@@ -4,8 +4,9 @@ A text's n-grams are ordered by their hash. Two texts that are similar enough sh
 the first few of each, and at least ``m`` of them once both prefixes are ``m - 1`` longer. An
 n-gram of many texts would make many candidates, so a text lengthens its prefix by the crowded
 n-grams in it and then needs correspondingly more matches; at least one of these is then an
-n-gram of few texts, and only those are joined on. Texts that consist almost only of crowded
-n-grams, as large groups of near copies do, are compared in square tiles instead.
+n-gram of few texts, and only those are joined on. A text whose prefix would grow too long shows
+its whole set. Texts that consist almost only of crowded n-grams, as large groups of near copies
+do, are compared in square tiles instead.
 """
 
 from __future__ import annotations
@@ -74,14 +75,18 @@ def _whole_sets(docs: DataFrame, texts: DataFrame, words: int, percent: int) ->
     return sets.join(texts.select("key"), "key", "left_semi").dropDuplicates(["key"])
 
 
-def _grams_of(texts: DataFrame) -> DataFrame:
-    """Every n-gram that a text shows, but for the first ``shown``, which it showed before."""
-    first = (F.coalesce("shown", F.lit(0)) + 1).cast("int")
-    return texts.select("id", F.explode(F.slice("grams", first, F.size("grams"))).alias("gram"))
-
-
-def _crowded_of(grams: DataFrame, crowd: int) -> DataFrame:
-    return grams.groupBy("gram").count().where(F.col("count") > crowd).select("gram")
+def _candidates(a: DataFrame, b: DataFrame, sizes_a: DataFrame, sizes_b: DataFrame,
+                needed: Column, percent: int) -> DataFrame:
+    """Keys of texts of similar size that share at least ``needed`` of the given n-grams."""
+    pairs = (a.select("gram", F.col("id").alias("id_a"))
+             .join(b.select("gram", F.col("id").alias("id_b")), "gram"))
+    if a is b:
+        pairs = pairs.where("id_a < id_b")
+    pairs = pairs.groupBy("id_a", "id_b").count()
+    for s, sizes in (("_a", sizes_a), ("_b", sizes_b)):
+        pairs = pairs.join(sizes.select(*[F.col(c).alias(c + s) for c in sizes.columns]), "id" + s)
+    near = F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent
+    return pairs.where(near & (F.col("count") >= needed)).select("key_a", "key_b")
 
 
 def _linked_in_tile(tile: pd.DataFrame, percent: int) -> pd.DataFrame:
@@ -162,45 +167,40 @@ def similar_groups(df: DataFrame, words: int = 5, percent: int = 80, id: str = "
     steps.remove("prefixes")
     prefix = prefix_length_column(percent)
 
-    # Texts with too many crowded n-grams in their prefix show all they have. This can make
-    # further n-grams crowded, and so further texts run short.
-    sets, marked = ["texts"], ["crowded"]
-    read = lambda purposes: steps.together("id long, key binary, n long, grams array<long>, shown long", purposes)
-    grams = _grams_of(read(sets))
-    crowded = steps.store(_crowded_of(grams, crowd), "crowded")
-    held = grams.join(crowded, "gram").groupBy("id").agg(F.count("*").alias("h"))
-    known = texts.select("id", "i", "key", "n", F.size("grams").cast("long").alias("shown"))
-    known = steps.store(known.join(held, "id", "left").fillna(0, ["h"]), "known")
-    while True:
-        short = steps.store(known.where((F.col("shown") - F.col("h") < prefix)
-                                        & (F.col("shown") < F.col("n"))), "short")
-        if short.isEmpty():
-            break
-        sets.append(f"whole-{len(sets)}")
-        rest = _grams_of(steps.store(_whole_sets(docs, short, words, percent)
-                                     .join(short.select("id", "key", "shown"), "key"), sets[-1]))
-        marked.append(f"crowded-{len(marked)}")
-        added = steps.store(_crowded_of(_grams_of(read(sets[1:])), crowd)
-                            .join(crowded, "gram", "left_anti"), marked[-1])
-        crowded = steps.together("gram long", marked)
-        hits = grams.join(added, "gram").select("id").union(rest.join(crowded, "gram").select("id"))
-        held = steps.store(hits.groupBy("id").agg(F.count("*").alias("more")), "held")
-        full = short.select("id", F.lit(True).alias("full"))
-        known = steps.store(known.join(held, "id", "left").join(full, "id", "left").select(
-            "id", "i", "key", "n", F.when(F.col("full"), F.col("n")).otherwise(F.col("shown")).alias("shown"),
-            (F.col("h") + F.coalesce("more", F.lit(0))).alias("h")), "known")
-        grams = _grams_of(read(sets))
-
-    light = grams.join(crowded, "gram", "left_anti")
-    pairs = (light.select("gram", F.col("id").alias("id_a"))
-             .join(light.select("gram", F.col("id").alias("id_b")), "gram")
-             .where("id_a < id_b").groupBy("id_a", "id_b").count())
-    sizes = known.select("id", "key", "n", (F.col("shown") - prefix + 1).alias("m"), "h")
-    for s in ("_a", "_b"):
-        pairs = pairs.join(sizes.select(*[F.col(c).alias(c + s) for c in sizes.columns]), "id" + s)
-    near = F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent
-    needed = F.greatest(F.lit(1), F.least("m_a", "m_b") - F.least("h_a", "h_b"))
-    pairs = steps.store(pairs.where(near & (F.col("count") >= needed)).select("key_a", "key_b"), "pairs")
+    # An n-gram that a single text shows links nothing, so most are dropped after one count.
+    grams = texts.select("id", F.explode("grams").alias("gram"))
+    common = steps.store(grams.groupBy("gram").agg(F.count("*").alias("texts")).where("texts > 1"), "common")
+    hits = steps.store(grams.join(common, "gram").select(
+        "id", "gram", (F.col("texts") > crowd).alias("crowded")), "hits")
+    held = hits.where("crowded").groupBy("id").agg(F.count("*").alias("h"))
+    known = steps.store(
+        texts.select("id", "i", "key", "n", (F.size("grams") - prefix + 1).alias("m"))
+        .join(held, "id", "left").fillna(0, ["h"]), "known")
+    light = hits.where("not crowded")
+    sizes = known.where("m > h").select("id", "key", "n", "m", "h")
+    needed = F.least("m_a", "m_b") - F.least("h_a", "h_b")
+    steps.store(_candidates(light, light, sizes, sizes, needed, percent), "pairs-1")
+
+    # Texts with too many crowded n-grams in their prefix show all they have. Whatever other
+    # texts show besides crowded n-grams is then enough to meet them.
+    short = steps.store(known.where("m <= h").select("id", "i", "key"), "short")
+    whole = steps.store(_whole_sets(docs, short, words, percent).join(short.select("id", "key"), "key")
+                        .select("id", "key", "n", "grams"), "whole")
+    own = whole.select("id", F.explode("grams").alias("gram"))
+    marks = (own.groupBy("gram").agg(F.count("*").alias("own")).join(common, "gram", "left")
+             .select("gram", (F.coalesce("texts", F.lit(0)) > crowd).alias("crowded"),
+                     (F.greatest("texts", "own") > crowd).alias("busy")))
+    own = steps.store(own.join(marks, "gram"), "own")
+    steps.store(_candidates(grams, own.where("not crowded"), sizes, whole.select("id", "key", "n"),
+                            F.col("m_a") - F.col("h_a"), percent), "pairs-2")
+    held = own.where("busy").groupBy("id").agg(F.count("*").alias("h"))
+    spare = (F.col("n") - F.coalesce("h", F.lit(0)) - prefix + 1).alias("spare")
+    sizes = steps.store(whole.select("id", "key", "n").join(held, "id", "left")
+                        .select("id", "key", "n", spare), "spare")
+    light = own.where("not busy")
+    needed = F.greatest(F.lit(1), "spare_a", "spare_b")
+    steps.store(_candidates(light, light, sizes, sizes, needed, percent), "pairs-3")
+    pairs = steps.together("key_a binary, key_b binary", ["pairs-1", "pairs-2", "pairs-3"])
 
     ends = pairs.select(F.col("key_a").alias("key")).union(pairs.select("key_b")).distinct()
     paired = steps.store(known.join(ends, "key", "left_semi").select("i", "key"), "paired")
@@ -210,11 +210,11 @@ def similar_groups(df: DataFrame, words: int = 5, percent: int = 80, id: str = "
     links = (pairs.join(a, "key_a").join(b, "key_b")
              .where(shared * 100 >= (F.col("n_a") + F.col("n_b") - shared) * percent)
              .select(F.col("key_a").alias("a"), F.col("key_b").alias("b")))
-    dense = steps.store(known.where(F.col("shown") - F.col("h") < prefix).select("id"), "dense")
+    dense = steps.store(whole.join(sizes.where("spare < 1").select("id"), "id", "left_semi")
+                        .select("key", "n", "grams"), "dense")
     if not dense.isEmpty():
-        whole = read(sets).where(F.size("grams") == F.col("n"))
-        dense = whole.join(dense, "id", "left_semi").select("key", "n", "grams")
-        links = links.union(_dense_links(dense, crowded, percent, tile))
+        busy = own.where("busy").select("gram").distinct()
+        links = links.union(_dense_links(dense, busy, percent, tile))
     links = steps.store(links, "links")
     steps.remove(*[purpose for purpose in steps.paths if purpose not in ("rows", "links")])
 
