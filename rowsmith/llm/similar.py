@@ -44,6 +44,11 @@ def prefix_length(n, percent: int):
     return n - (n * percent + 99) // 100 + 1
 
 
+def extra_length(prefix):
+    """How many n-grams a text shows beyond its prefix, if it has them; also for columns."""
+    return (prefix - prefix % 2) / 2 + 8
+
+
 def _gram_sets(df: DataFrame, words: int, percent: int, whole: bool) -> DataFrame:
     """Key (a digest of the whole set), size, and the first or all n-grams of every ``t``."""
 
@@ -54,7 +59,7 @@ def _gram_sets(df: DataFrame, words: int, percent: int, whole: bool) -> DataFram
             for text in texts:
                 grams = gram_set(text, words)
                 prefix = prefix_length(len(grams), percent)
-                shown = len(grams) if whole else prefix + prefix // 2 + 8
+                shown = len(grams) if whole else prefix + int(extra_length(prefix))
                 key = xxhash.xxh3_128_digest(grams.tobytes()) if len(grams) else None
                 out.append((key, len(grams), grams[:shown].view(np.int64).copy()))
             yield pd.DataFrame(out, columns=["key", "n", "grams"])
@@ -75,18 +80,19 @@ def _whole_sets(docs: DataFrame, texts: DataFrame, words: int, percent: int) ->
     return sets.join(texts.select("key"), "key", "left_semi").dropDuplicates(["key"])
 
 
-def _candidates(a: DataFrame, b: DataFrame, sizes_a: DataFrame, sizes_b: DataFrame,
-                needed: Column, percent: int) -> DataFrame:
-    """Keys of texts of similar size that share at least ``needed`` of the given n-grams."""
-    pairs = (a.select("gram", F.col("id").alias("id_a"))
-             .join(b.select("gram", F.col("id").alias("id_b")), "gram"))
-    if a is b:
-        pairs = pairs.where("id_a < id_b")
-    pairs = pairs.groupBy("id_a", "id_b").count()
-    for s, sizes in (("_a", sizes_a), ("_b", sizes_b)):
+def _candidates(grams: DataFrame, sizes: DataFrame, needed: Column, percent: int) -> DataFrame:
+    """Pairs of texts of similar size that share at least ``needed`` of the given n-grams.
+
+    Each of these n-grams is in few texts, so the list of its texts is short.
+    """
+    lists = grams.groupBy("gram").agg(F.array_sort(F.collect_list("id")).alias("ids")).where(F.size("ids") > 1)
+    pairs = (lists.select("ids", F.posexplode("ids").alias("at", "id_a"))
+             .select("id_a", F.explode(F.slice("ids", F.col("at") + 2, F.size("ids"))).alias("id_b"))
+             .groupBy("id_a", "id_b").count())
+    for s in ("_a", "_b"):
         pairs = pairs.join(sizes.select(*[F.col(c).alias(c + s) for c in sizes.columns]), "id" + s)
     near = F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent
-    return pairs.where(near & (F.col("count") >= needed)).select("key_a", "key_b")
+    return pairs.where(near & (F.col("count") >= needed))
 
 
 def _linked_in_tile(tile: pd.DataFrame, percent: int) -> pd.DataFrame:
@@ -173,34 +179,30 @@ def similar_groups(df: DataFrame, words: int = 5, percent: int = 80, id: str = "
     hits = steps.store(grams.join(common, "gram").select(
         "id", "gram", (F.col("texts") > crowd).alias("crowded")), "hits")
     held = hits.where("crowded").groupBy("id").agg(F.count("*").alias("h"))
-    known = steps.store(
-        texts.select("id", "i", "key", "n", (F.size("grams") - prefix + 1).alias("m"))
-        .join(held, "id", "left").fillna(0, ["h"]), "known")
-    light = hits.where("not crowded")
-    sizes = known.where("m > h").select("id", "key", "n", "m", "h")
-    needed = F.least("m_a", "m_b") - F.least("h_a", "h_b")
-    steps.store(_candidates(light, light, sizes, sizes, needed, percent), "pairs-1")
-
-    # Texts with too many crowded n-grams in their prefix show all they have. Whatever other
-    # texts show besides crowded n-grams is then enough to meet them.
+    # Similar texts share at least ``m`` of what both show, whichever of the possible sizes the other has.
+    known = texts.withColumn("least", F.floor((F.col("n") * percent + 99) / 100))
+    m = F.least(F.size("grams") - prefix + 1, extra_length(prefix_length_column(percent, "least")) + 1)
+    known = steps.store(known.select("id", "i", "key", "n", m.cast("long").alias("m"))
+                        .join(held, "id", "left").fillna(0, ["h"]), "known")
+    needed = F.greatest("m_a", "m_b") - F.least("h_a", "h_b")
+    met = _candidates(hits.where("not crowded"), known.select("id", "key", "n", "m", "h"), needed, percent)
+    steps.store(met.where("m_a > h_a or m_b > h_b").select("key_a", "key_b"), "pairs-1")
+
+    # Texts with too many crowded n-grams in their prefix show each other all they have.
     short = steps.store(known.where("m <= h").select("id", "i", "key"), "short")
     whole = steps.store(_whole_sets(docs, short, words, percent).join(short.select("id", "key"), "key")
                         .select("id", "key", "n", "grams"), "whole")
     own = whole.select("id", F.explode("grams").alias("gram"))
-    marks = (own.groupBy("gram").agg(F.count("*").alias("own")).join(common, "gram", "left")
-             .select("gram", (F.coalesce("texts", F.lit(0)) > crowd).alias("crowded"),
-                     (F.greatest("texts", "own") > crowd).alias("busy")))
-    own = steps.store(own.join(marks, "gram"), "own")
-    steps.store(_candidates(grams, own.where("not crowded"), sizes, whole.select("id", "key", "n"),
-                            F.col("m_a") - F.col("h_a"), percent), "pairs-2")
+    busy = own.groupBy("gram").agg((F.count("*") > crowd).alias("busy"))
+    own = steps.store(own.join(busy, "gram"), "own")
     held = own.where("busy").groupBy("id").agg(F.count("*").alias("h"))
     spare = (F.col("n") - F.coalesce("h", F.lit(0)) - prefix + 1).alias("spare")
     sizes = steps.store(whole.select("id", "key", "n").join(held, "id", "left")
                         .select("id", "key", "n", spare), "spare")
-    light = own.where("not busy")
     needed = F.greatest(F.lit(1), "spare_a", "spare_b")
-    steps.store(_candidates(light, light, sizes, sizes, needed, percent), "pairs-3")
-    pairs = steps.together("key_a binary, key_b binary", ["pairs-1", "pairs-2", "pairs-3"])
+    met = _candidates(own.where("not busy"), sizes, needed, percent)
+    steps.store(met.select("key_a", "key_b"), "pairs-2")
+    pairs = steps.together("key_a binary, key_b binary", ["pairs-1", "pairs-2"])
 
     ends = pairs.select(F.col("key_a").alias("key")).union(pairs.select("key_b")).distinct()
     paired = steps.store(known.join(ends, "key", "left_semi").select("i", "key"), "paired")
