@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from rowsmith.llm.similar import similar_groups
+from rowsmith.llm.similar import gram_set, similar_groups
 
 
 def plain(docs, words, percent):
@@ -50,3 +50,11 @@ def test_groups_match_all_pairs(rows, words, percent, crowd):
 
 def test_no_documents(rows):
     assert similar_groups(rows([], "doc_id long, text string")).count() == 0
+
+
+def test_long_ngrams_come_first():
+    common, rare = "it is of the in an to as by", "remarkable unmistakable circumstances"
+    for text in (f"{common} {rare} {common}", f"{rare} {common}"):
+        assert gram_set(text, 3)[0] == gram_set(rare, 3)[0]
+    grams = gram_set(f"{common} {rare} {common}", 3)
+    assert len(grams) == 7 + 5 and len(set(gram_set(common, 3)) & set(grams[-7:])) == 7
