@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.sql import GroupedData
 
 from rowsmith.llm.similar import gram_set, similar_groups
 
@@ -58,3 +59,15 @@ def test_long_ngrams_come_first():
         assert gram_set(text, 3)[0] == gram_set(rare, 3)[0]
     grams = gram_set(f"{common} {rare} {common}", 3)
     assert len(grams) == 7 + 5 and len(set(gram_set(common, 3)) & set(grams[-7:])) == 7
+
+
+def test_large_groups_of_near_copies_are_not_compared_pair_by_pair(rows, monkeypatch):
+    r = random.Random(5)
+    base = [str(r.random()) for _ in range(200)]
+    texts = [" ".join(base[:i] + ["changed", str(i)] + base[i + 1:]) for i in range(0, 200)]
+    compared, apply = [], GroupedData.applyInPandas
+    monkeypatch.setattr(GroupedData, "applyInPandas",
+                        lambda self, *how: compared.append(self._df.count()) or apply(self, *how))
+    found = similar_groups(rows(list(enumerate(texts)), "doc_id long, text string"), tile=8)
+    assert {g.component_id for g in found.collect()} == {0}
+    assert 200 <= sum(compared) < 3 * 200
